@@ -110,6 +110,17 @@ def avg_sql(column: str) -> str:
     return f"CASE WHEN {column}_n > 0 THEN CAST({column}_sum AS DOUBLE) / {column}_n END"
 
 
+def quantile_decimals(p: float) -> int:
+    """Decimal places of an exact quantile of integers at level ``p``.
+
+    The interpolation position ``p * (n - 1)`` has no more decimals than
+    ``p``, so neither has the interpolated value; rounding to them removes
+    only floating-point noise (884.9999999999999 becomes 885.0).
+    """
+    text = repr(float(p))
+    return len(text.split(".")[1].rstrip("0")) if "." in text and "e" not in text else 10
+
+
 def histogram_quantile_sql(hist: str, p: float) -> str:
     """Exact quantile at level ``p`` of a value histogram, by linear interpolation.
 
@@ -130,7 +141,7 @@ def histogram_quantile_sql(hist: str, p: float) -> str:
         f"'hi', IF(a.hi IS NULL AND a.c + x.n > CAST(ceil({pos}) AS BIGINT), x.v, a.hi)), "
         f"a -> CASE WHEN a.t IS NULL OR a.t = 0 THEN CAST(NULL AS DOUBLE) "
         f"WHEN floor({pos}) = ceil({pos}) OR a.lo = a.hi THEN CAST(a.lo AS DOUBLE) "
-        f"ELSE (ceil({pos}) - {pos}) * a.lo + ({pos} - floor({pos})) * a.hi END)"
+        f"ELSE round((ceil({pos}) - {pos}) * a.lo + ({pos} - floor({pos})) * a.hi, {quantile_decimals(p)}) END)"
     )
 
 

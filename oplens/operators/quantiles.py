@@ -18,6 +18,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from oplens.functions.states import quantile_decimals
+
 
 def value_histogram_stats(df: DataFrame, keys: Sequence[str], value: str,
                           probs: Sequence[float] = (), *, with_errors: bool = True,
@@ -59,6 +61,7 @@ def value_histogram_stats(df: DataFrame, keys: Sequence[str], value: str,
         F.when(F.col("_n") > 0, F.col("sum").cast("double") / F.col("_n")).alias("avg"),
         F.col("max"),
     ]
-    for i, _ in enumerate(probs):
-        cols.append(F.when(F.col("_n") > 0, F.col("_q")[i]).alias(f"q{i}"))
+    for i, p in enumerate(probs):
+        # Integer inputs give multiples of 10^-d at level p; rounding drops float noise.
+        cols.append(F.when(F.col("_n") > 0, F.round(F.col("_q")[i], quantile_decimals(p))).alias(f"q{i}"))
     return out.select(*cols)

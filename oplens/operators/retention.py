@@ -95,9 +95,11 @@ def downsample_by_age(points: DataFrame, as_of: str,
         if r.reducer == "max":
             red = F.max(F.when(F.col("_rule") == i, F.col("value")))
         elif r.reducer == "any":
-            # Deterministic "any": the earliest non-null value of the bucket.
+            # Deterministic "any": the earliest non-null value of the bucket
+            # (the smallest one among points sharing that instant).
             red = F.min_by(F.when(F.col("_rule") == i, F.col("value")),
-                           F.when((F.col("_rule") == i) & F.col("value").isNotNull(), F.col("ts")))
+                           F.when((F.col("_rule") == i) & F.col("value").isNotNull(),
+                                  F.struct(F.col("ts"), F.col("value"))))
         else:
             raise ValueError(f"unknown reducer {r.reducer!r}")
         value = red if value is None else F.coalesce(value, red)
