@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from oplens.schema import LOG_COLUMNS, LOG_SCHEMA
 
-# The tenant with the most rows in the reference data sets; lookups that
-# need one tenant use it unless told otherwise.
+# The tenant that the single-tenant lookups (range reads, request and
+# connection lookups, operation history) are run for by default.
 HOT_TENANT = "3f6b2c1e-8d4a-4b7e-9c21-6a0d5e7f9b13"
 
 
