@@ -9,6 +9,8 @@ they mean.
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -429,6 +431,22 @@ def legacy_hourly_rollup(spark, data_dir):
                         F.col("max").alias("latency_max"), F.col("q0").alias("latency_p99"))
 
 
+def generate_logs(spark, data_dir):
+    """Synthetic log rows shaped like the raw table: as many rows and tenants, same start.
+
+    Operations are drawn from the query catalog table; two rows per
+    event-time second, seed 0.
+    """
+    from oplens.operators.synthetic import generate_logs as generate
+    shape = logs(spark, data_dir).agg(F.count(F.lit(1)).alias("rows"),
+                                      F.count_distinct("project_id").alias("projects"),
+                                      F.min("timestamp").alias("start")).collect()[0]
+    start = (shape.start or datetime(2040, 1, 1)).strftime("%Y-%m-%d %H:%M:%S")
+    catalog = table(spark, data_dir, "query_catalog")
+    return generate(spark, catalog, rows=shape.rows, projects=max(shape.projects, 1), rows_per_second=2,
+                    start=start, seed=0)
+
+
 def downsample_metrics(spark, data_dir):
     return T.downsample_by_age(table(spark, data_dir, "metric_points"), DOWNSAMPLE_AS_OF)
 
