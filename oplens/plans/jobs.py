@@ -490,9 +490,9 @@ def retention_maintenance(spark, data_dir):
     parts = [raw]
     for spec in ROLLUPS:
         st = store.read_states(spec)
-        keys = st.select(*spec.keys).distinct().agg(F.count(F.lit(1)).alias("rows_kept"))
-        rows = st.agg(F.count(F.lit(1)).alias("state_rows"))
-        parts.append(keys.crossJoin(rows).select(F.lit(spec.name).alias("table_name"), "rows_kept", "state_rows"))
+        per_key = st.groupBy(*spec.keys).agg(F.count(F.lit(1)).alias("_n"))
+        counts = per_key.agg(F.count(F.lit(1)).alias("rows_kept"), F.coalesce(F.sum("_n"), F.lit(0)).alias("state_rows"))
+        parts.append(counts.select(F.lit(spec.name).alias("table_name"), "rows_kept", "state_rows"))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
