@@ -10,7 +10,12 @@ Layout under ``root``::
     load_reports/batch=<id>/...                           per-file load reports
 
 * ``tenant_bucket`` (a hash of ``project_id``) and ``period`` let readers of
-  one tenant and time range prune whole directories.
+  one tenant and time range prune whole directories. State tables are far
+  smaller than the raw table (one row per key and bucket, not per
+  operation), so they get their own, smaller bucket count
+  (``state_buckets``, one by default): their files are sorted by tenant,
+  and Parquet row-group statistics skip the other tenants inside a file.
+  Raise it when a state table's day holds many gigabytes.
 * A batch is written with dynamic partition overwrite, so writing the same
   batch id again replaces its partitions instead of adding a second copy:
   stream replays and re-run loads are idempotent.
@@ -73,13 +78,15 @@ def _state_schema(spec: RollupSpec, mode: str) -> T.StructType:
 class Store:
     """A root folder with the raw log table and its four rollup state tables.
 
-    ``buckets`` is the number of tenant buckets, ``mode`` the quantile state
+    ``buckets`` is the number of tenant buckets of the raw table,
+    ``state_buckets`` that of the state tables, ``mode`` the quantile state
     kind ('exact' histograms or bounded 'sketch'), ``k`` the sketch size.
     """
 
     spark: SparkSession
     root: str
     buckets: int = 16
+    state_buckets: int = 1
     mode: str = S.EXACT
     k: int = S.DEFAULT_SKETCH_K
     max_records_per_file: int = 1_000_000
@@ -110,7 +117,8 @@ class Store:
 
     # -- writing ---------------------------------------------------------------
 
-    def _write(self, df: DataFrame, path: str, batch_id: str | None, period_of, sort_cols: Sequence[str]) -> None:
+    def _write(self, df: DataFrame, path: str, batch_id: str | None, period_of, sort_cols: Sequence[str],
+               buckets: int) -> None:
         """Write rows as batch ``batch_id``, or as the batches named by their ``batch`` column."""
         if batch_id is None:
             retired = {p.split("/", 1)[0] for p in self._retired(path)}
@@ -126,7 +134,7 @@ class Store:
                 return
             df = df.withColumn("batch", F.lit(batch_id))
         out = df.select("*", period_of.alias("period"),
-                        C.tenant_bucket("project_id", self.buckets).alias("tenant_bucket"))
+                        C.tenant_bucket("project_id", buckets).alias("tenant_bucket"))
         # REBALANCE lets AQE split a partition that one large tenant makes
         # skewed and merge small ones, so files stay evenly sized.
         (out.hint("rebalance", "period", "tenant_bucket")
@@ -140,12 +148,12 @@ class Store:
     def append_raw(self, logs: DataFrame, batch_id: str) -> None:
         """Write one batch of raw rows (25 columns); replaces an earlier write of the same id."""
         self._write(logs.select(*LOG_COLUMNS), self.raw_path, batch_id, C.month_of("timestamp"),
-                    ["project_id", "timestamp"])
+                    ["project_id", "timestamp"], self.buckets)
 
     def append_raw_batches(self, logs: DataFrame) -> None:
         """Write raw rows of many batches in one job; ``logs`` has a ``batch`` column."""
         self._write(logs.select("batch", *LOG_COLUMNS), self.raw_path, None, C.month_of("timestamp"),
-                    ["project_id", "timestamp"])
+                    ["project_id", "timestamp"], self.buckets)
 
     def append_states(self, spec: RollupSpec, states: DataFrame, batch_id: str | None) -> None:
         """Write the state rows one batch adds to a rollup.
@@ -154,7 +162,7 @@ class Store:
         rows of every batch are written in one job.
         """
         self._write(states, self.state_path(spec), batch_id, C.period_of("time_bucket", spec.period_unit),
-                    spec.keys)
+                    spec.keys, self.state_buckets)
 
     def ingest_batch(self, logs: DataFrame, batch_id: str) -> None:
         """One insert: raw rows plus the states it adds to all four rollups.
@@ -258,7 +266,8 @@ class Store:
         compacted = R.compact_states(states, spec, self.mode, self.k)
         gen = f"gen-{int(time.time())}-{uuid.uuid4().hex[:8]}"
         path = self.state_path(spec)
-        self._write(compacted, f"{path}/_gen/{gen}", gen, C.period_of("time_bucket", spec.period_unit), spec.keys)
+        self._write(compacted, f"{path}/_gen/{gen}", gen, C.period_of("time_bucket", spec.period_unit), spec.keys,
+                    self.state_buckets)
         self._switch(path, "compact", f"_gen/{gen}", folded_parts)
         return gen
 
@@ -285,7 +294,8 @@ class Store:
         if edge_parts:
             gen = f"gen-{int(time.time())}-{uuid.uuid4().hex[:8]}"
             kept = edge_rows.where(C.is_kept("timestamp", RAW_TTL, as_of)).select(*LOG_COLUMNS)
-            self._write(kept, f"{self.raw_path}/_gen/{gen}", gen, C.month_of("timestamp"), ["project_id", "timestamp"])
+            self._write(kept, f"{self.raw_path}/_gen/{gen}", gen, C.month_of("timestamp"), ["project_id", "timestamp"],
+                        self.buckets)
         self._switch(self.raw_path, "expire", f"_gen/{gen}" if gen else None, expired_whole + edge_parts)
         return gen
 

@@ -38,6 +38,23 @@ def test_project_range_prunes_partitions(spark, work_dir):
     assert "PushedFilters" in plan
 
 
+
+def test_state_tables_use_their_own_bucket_count(spark, work_dir):
+    rows = [log_row(A, "2040-03-01 10:00:00", latency=1), log_row(B, "2040-03-01 10:01:00", latency=5),
+            log_row(A, "2040-03-02 00:00:00", latency=2)]
+    store = Store(spark, work_dir, buckets=4)
+    store.ingest_batch(frame(spark, rows), "load-1")
+    st = store.read_states(ROLLUP_5M)
+    # One tenant bucket per period: the small state table is not split into many tiny files.
+    assert {r.tenant_bucket for r in st.select("tenant_bucket").distinct().collect()} == {0}
+    one = st.where(F.col("project_id") == A)
+    plan = one._jdf.queryExecution().executedPlan().toString()
+    assert "PushedFilters" in plan and "project_id" in plan
+    wide = Store(spark, f"{work_dir}-wide", buckets=4, state_buckets=4)
+    wide.ingest_batch(frame(spark, rows), "load-1")
+    for spec in ROLLUPS:
+        assert sorted(map(tuple, wide.rollup(spec).collect())) == sorted(map(tuple, store.rollup(spec).collect()))
+
 def test_compaction_switches_and_keeps_answers(spark, work_dir):
     store = Store(spark, work_dir, buckets=4)
     for i, b in enumerate(golden_batches()):
