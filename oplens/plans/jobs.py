@@ -27,7 +27,7 @@ from oplens.schema import (LOG_COLUMNS, ROLLUP_1H, ROLLUP_1H_PER_OP, ROLLUP_5M,
                            ROLLUPS_BY_NAME, RollupSpec)
 from oplens.session import new_work_dir
 from oplens.sources import csv_lines as L
-from oplens.sources.store import Store
+from oplens.sources.store import Store, run_concurrently
 
 # Fixed parameters of the jobs.
 RANGE_START = "2040-03-01 00:00:00"          # project_range
@@ -150,8 +150,8 @@ def backfill_rollups(spark, data_dir):
     store = _store(spark, "backfill")
     raw = logs(spark, data_dir)
     for _ in range(2):
-        for spec in ROLLUPS:
-            store.append_states(spec, R.build_states(raw, spec), "backfill")
+        run_concurrently([lambda spec=spec: store.append_states(spec, R.build_states(raw, spec), "backfill")
+                          for spec in ROLLUPS])
     parts = []
     for spec in ROLLUPS:
         merged = R.merge_states(store.read_states(spec), spec)

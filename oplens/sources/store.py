@@ -34,7 +34,7 @@ from __future__ import annotations
 
 import time
 import uuid
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -74,6 +74,19 @@ def _state_schema(spec: RollupSpec, mode: str) -> T.StructType:
     return T.StructType(fields)
 
 
+def run_concurrently(writes: Sequence[Callable[[], object]]) -> None:
+    """Run independent Spark jobs (writes to separate folders) from concurrent threads.
+
+    Spark schedules the jobs side by side; the first failure is raised
+    after all have finished.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+    with ThreadPoolExecutor(max_workers=max(len(writes), 1)) as pool:
+        futures = [pool.submit(w) for w in writes]
+    for f in futures:
+        f.result()
+
+
 @dataclass
 class Store:
     """A root folder with the raw log table and its four rollup state tables.
@@ -168,15 +181,18 @@ class Store:
         """One insert: raw rows plus the states it adds to all four rollups.
 
         The batch is materialized once (checkpointed to the shared folder,
-        which also cuts its lineage) and feeds five writes. Late rows
-        simply add states to their old buckets; nothing is filtered by age.
+        which also cuts its lineage) and feeds five writes. They touch
+        separate folders, so they are submitted as concurrent Spark jobs:
+        a small batch overlaps the fixed cost of five jobs, a large one
+        fills the cluster with the tasks of all five. Late rows simply add
+        states to their old buckets; nothing is filtered by age.
         """
         from oplens.session import ensure_checkpoint_dir
         ensure_checkpoint_dir(self.spark)
         batch = logs.select(*LOG_COLUMNS).checkpoint(eager=True)
-        self.append_raw(batch, batch_id)
-        for spec in ROLLUPS:
-            self.append_states(spec, R.build_states(batch, spec, self.mode, self.k), batch_id)
+        run_concurrently([lambda: self.append_raw(batch, batch_id)] + [
+            lambda spec=spec: self.append_states(spec, R.build_states(batch, spec, self.mode, self.k), batch_id)
+            for spec in ROLLUPS])
 
     def append_quarantine(self, lines: DataFrame, batch_id: str) -> None:
         """Keep malformed lines (with origin and reason) under their load's batch id."""
@@ -300,10 +316,12 @@ class Store:
         return gen
 
     def maintain(self, as_of: str, keep_batches: Sequence[str] = ()) -> None:
-        """Periodic maintenance: expire raw rows, then expire and compact every rollup."""
-        self.expire_raw(as_of, keep_batches)
-        for spec in ROLLUPS:
-            self.compact(spec, as_of=as_of, keep_batches=keep_batches)
+        """Periodic maintenance: expire raw rows, and expire and compact every rollup.
+
+        The five tables are independent, so their jobs run concurrently.
+        """
+        run_concurrently([lambda: self.expire_raw(as_of, keep_batches)] + [
+            lambda spec=spec: self.compact(spec, as_of=as_of, keep_batches=keep_batches) for spec in ROLLUPS])
 
     # -- SQL surface --------------------------------------------------------------------
 
