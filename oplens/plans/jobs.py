@@ -150,8 +150,8 @@ def backfill_rollups(spark, data_dir):
     store = _store(spark, "backfill")
     raw = logs(spark, data_dir)
     for _ in range(2):
-        run_concurrently([lambda spec=spec: store.append_states(spec, R.build_states(raw, spec), "backfill")
-                          for spec in ROLLUPS])
+        run_concurrently(spark, [lambda spec=spec: store.append_states(spec, R.build_states(raw, spec), "backfill")
+                                 for spec in ROLLUPS])
     parts = []
     for spec in ROLLUPS:
         merged = R.merge_states(store.read_states(spec), spec)

@@ -74,15 +74,19 @@ def _state_schema(spec: RollupSpec, mode: str) -> T.StructType:
     return T.StructType(fields)
 
 
-def run_concurrently(writes: Sequence[Callable[[], object]]) -> None:
+def run_concurrently(spark: SparkSession, writes: Sequence[Callable[[], object]]) -> None:
     """Run independent Spark jobs (writes to separate folders) from concurrent threads.
 
     Spark schedules the jobs side by side; the first failure is raised
-    after all have finished.
+    after all have finished. Threads inherit the caller's local properties
+    and job tags (job group, description, scheduler pool), so cancelling
+    the caller's job group cancels these jobs too.
     """
     from concurrent.futures import ThreadPoolExecutor
+
+    from pyspark.util import inheritable_thread_target
     with ThreadPoolExecutor(max_workers=max(len(writes), 1)) as pool:
-        futures = [pool.submit(w) for w in writes]
+        futures = [pool.submit(inheritable_thread_target(spark)(w)) for w in writes]
     for f in futures:
         f.result()
 
@@ -190,7 +194,7 @@ class Store:
         from oplens.session import ensure_checkpoint_dir
         ensure_checkpoint_dir(self.spark)
         batch = logs.select(*LOG_COLUMNS).checkpoint(eager=True)
-        run_concurrently([lambda: self.append_raw(batch, batch_id)] + [
+        run_concurrently(self.spark, [lambda: self.append_raw(batch, batch_id)] + [
             lambda spec=spec: self.append_states(spec, R.build_states(batch, spec, self.mode, self.k), batch_id)
             for spec in ROLLUPS])
 
@@ -320,7 +324,7 @@ class Store:
 
         The five tables are independent, so their jobs run concurrently.
         """
-        run_concurrently([lambda: self.expire_raw(as_of, keep_batches)] + [
+        run_concurrently(self.spark, [lambda: self.expire_raw(as_of, keep_batches)] + [
             lambda spec=spec: self.compact(spec, as_of=as_of, keep_batches=keep_batches) for spec in ROLLUPS])
 
     # -- SQL surface --------------------------------------------------------------------
