@@ -143,26 +143,41 @@ def compact_states(states: DataFrame, spec: RollupSpec, mode: str = S.EXACT,
                    k: int = S.DEFAULT_SKETCH_K) -> DataFrame:
     """One state row per key, equivalent to all its partial rows.
 
-    In exact mode repeated values of the concatenated histograms are folded,
-    through a (key, value) aggregation that keeps a hot key spread out, so
-    compacted histograms stay as small as the key's distinct values.
+    In exact mode repeated values of the histograms are folded, in one scan
+    and two aggregations: each state row expands into one entry for its
+    scalar states (tag 0) and one per histogram value (tag ``i`` for the
+    i-th histogram). The first aggregation groups by (key, tag, value),
+    which keeps a hot key spread out and folds repeated values; the second
+    rebuilds each key's row, so compacted histograms stay as small as the
+    key's distinct values.
     """
-    merged = merge_states(states, spec, mode, k=k)
     if mode == S.SKETCH:
-        return merged
-    out = merged
-    for m in S.measures(spec):
-        if not m.quantiles:
-            continue
-        col = f"{m.column}_q"
-        folded = (states.select(*spec.keys, F.inline(F.col(col)))
-                  .groupBy(*spec.keys, "v").agg(F.sum("n").alias("n"))
-                  .groupBy(*spec.keys)
-                  .agg(F.collect_list(F.struct("v", "n")).alias(col)))
-        out = out.drop(col).join(folded, spec.keys, "left")
-    return out.select(*spec.keys, *[
-        F.coalesce(F.col(c), F.array().cast("array<struct<v:bigint,n:bigint>>")).alias(c)
-        if c.endswith("_q") else F.col(c) for c in S.state_columns(spec)])
+        return merge_states(states, spec, mode, k=k)
+    keys = list(spec.keys)
+    hists = [f"{m.column}_q" for m in S.measures(spec) if m.quantiles]
+    scalars = [c for c in S.state_columns(spec) if c not in hists]
+    entry = "struct<m:int,v:bigint,n:bigint>"
+    parts = [f"array(CAST(named_struct('m', 0, 'v', NULL, 'n', NULL) AS {entry}))"]
+    parts += [f"transform(coalesce(`{h}`, array()), x -> CAST(named_struct('m', {i}, 'v', x.v, 'n', x.n) AS {entry}))"
+              for i, h in enumerate(hists, start=1)]
+    exploded = states.select(*keys, *scalars, F.inline(F.expr(f"concat({', '.join(parts)})")))
+    tag = F.col("m")
+
+    def first_only(c: str) -> Column:
+        return F.when(tag == 0, F.col(c))
+
+    def merge_scalar(c: str, values: Column) -> Column:
+        return (F.max(values) if c.endswith("_max") else F.sum(values)).alias(c)
+
+    stage1 = exploded.groupBy(*keys, "m", "v").agg(F.sum("n").alias("n"),
+                                                  *[merge_scalar(c, first_only(c)) for c in scalars])
+    folded = stage1.groupBy(*keys).agg(
+        *[merge_scalar(c, first_only(c)) for c in scalars],
+        *[F.collect_list(F.when(tag == i, F.struct(F.col("v"), F.col("n")))).alias(h)
+          for i, h in enumerate(hists, start=1)])
+    return folded.select(*keys, *[
+        F.coalesce(F.col(c), F.lit(0).cast("bigint")).alias(c) if c.endswith("_n") or c in ("err_count", "count")
+        else F.col(c) for c in S.state_columns(spec)])
 
 
 def rollup(logs: DataFrame, name: str, mode: str = S.EXACT, k: int = S.DEFAULT_SKETCH_K) -> DataFrame:

@@ -87,6 +87,19 @@ def test_compaction_changes_no_answer_and_is_idempotent(spark):
     assert _as_tuples(R.finalize_rollup(twice, spec)) == before
 
 
+
+@pytest.mark.parametrize("name", ["5m", "1h", "5m_per_op", "1h_per_op"])
+def test_compaction_folds_repeated_values(spark, name):
+    spec = ROLLUPS_BY_NAME[name]
+    rows = [r for b in golden_batches() for r in b]
+    states = _batched_states(spark, spec, S.EXACT, [[r] for r in rows] + [rows])
+    once = R.compact_states(states, spec)
+    for h in [c for c in S.state_columns(spec) if c.endswith("_q")]:
+        sizes = once.select(F.size(h).alias("k"), F.size(F.array_distinct(F.col(h).getField("v"))).alias("d"))
+        assert sizes.where("k != d").count() == 0
+    # Every row is in the states twice: once alone and once in the full batch.
+    assert _as_tuples(R.finalize_rollup(once, spec)) == _as_tuples(R.rollup(frame(spark, rows + rows), name))
+
 def test_five_minute_states_merged_to_hours_equal_hourly_rollup(spark):
     rows = [r for b in golden_batches() for r in b]
     df = frame(spark, rows)
