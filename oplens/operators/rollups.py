@@ -156,11 +156,15 @@ def compact_states(states: DataFrame, spec: RollupSpec, mode: str = S.EXACT,
     keys = list(spec.keys)
     hists = [f"{m.column}_q" for m in S.measures(spec) if m.quantiles]
     scalars = [c for c in S.state_columns(spec) if c not in hists]
-    entry = "struct<m:int,v:bigint,n:bigint>"
-    parts = [f"array(CAST(named_struct('m', 0, 'v', NULL, 'n', NULL) AS {entry}))"]
-    parts += [f"transform(coalesce(`{h}`, array()), x -> CAST(named_struct('m', {i}, 'v', x.v, 'n', x.n) AS {entry}))"
-              for i, h in enumerate(hists, start=1)]
-    exploded = states.select(*keys, *scalars, F.inline(F.expr(f"concat({', '.join(parts)})")))
+    # Two chained generators (no per-element lambdas): one (tag, entries) pair
+    # per histogram plus tag 0 with a single empty entry, then the entries.
+    hist_type = "array<struct<v:bigint,n:bigint>>"
+    scalar_entry = F.array(F.struct(F.lit(None).cast("bigint").alias("v"), F.lit(None).cast("bigint").alias("n")))
+    tagged = [F.struct(F.lit(0).alias("m"), scalar_entry.cast(hist_type).alias("h"))]
+    tagged += [F.struct(F.lit(i).alias("m"), F.col(h).cast(hist_type).alias("h")) for i, h in enumerate(hists, start=1)]
+    exploded = (states.select(*keys, *scalars, F.inline(F.array(*tagged)))
+                .select(*keys, *scalars, "m", F.inline_outer("h"))
+                .where((F.col("m") == 0) | F.col("n").isNotNull()))
     tag = F.col("m")
 
     def first_only(c: str) -> Column:
