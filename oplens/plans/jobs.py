@@ -168,10 +168,11 @@ def late_rows_by_bucket(spark, data_dir):
     """Rows that arrived after their five-minute bucket was closed, per project and bucket.
 
     A bucket is closed (rolled up) once a row of a later bucket has arrived:
-    the event-time high-water mark of a stream with no allowed delay. The
-    mark before each row is a running maximum in arrival order, computed
-    per arrival chunk and combined with the maxima of earlier chunks, so
-    no task scans the whole table.
+    the event-time high-water mark of a stream with no allowed delay. Rows
+    arrive file by file (in name order), each file in row order. The mark
+    before a row combines three running maxima, so no task scans the whole
+    table: within the row's arrival chunk, over earlier chunks of its file,
+    and over earlier files (one row per file).
     """
     df = logs_in_arrival_order(spark, data_dir).select(
         "project_id", "file_name", "row_index", C.bucket_5m().alias("time_bucket"), "timestamp")
@@ -181,7 +182,12 @@ def late_rows_by_bucket(spark, data_dir):
     df = df.withColumn("_mark_in_chunk", F.max("timestamp").over(within))
     chunk_max = df.groupBy("file_name", "_chunk").agg(F.max("timestamp").alias("_cmax"))
     earlier = Window.partitionBy("file_name").orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
-    chunk_marks = chunk_max.select("file_name", "_chunk", F.max("_cmax").over(earlier).alias("_mark_before"))
+    earlier_files = Window.orderBy("file_name").rowsBetween(Window.unboundedPreceding, -1)
+    file_marks = (chunk_max.groupBy("file_name").agg(F.max("_cmax").alias("_fmax"))
+                  .select("file_name", F.max("_fmax").over(earlier_files).alias("_mark_files")))
+    chunk_marks = (chunk_max.select("file_name", "_chunk", F.max("_cmax").over(earlier).alias("_mark_chunks"))
+                   .join(file_marks, "file_name")
+                   .select("file_name", "_chunk", F.greatest("_mark_chunks", "_mark_files").alias("_mark_before")))
     marked = df.join(chunk_marks, ["file_name", "_chunk"])
     mark = F.greatest(F.col("_mark_in_chunk"), F.col("_mark_before"))
     late = C.bucket_5m(mark) > F.col("time_bucket")
