@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from oplens.llm import fingerprints as fp
-from oplens.llm import mixing
+from oplens.llm import mixing, quality, token_files
 from oplens.llm.frames import range_buckets, table
+from oplens.session import new_work_dir
 
 
 def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,3 +56,28 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     sizes = plan.groupBy("source").agg(F.sum("size").alias("source_size"))
     return (plan.alias("p").join(sizes.alias("s"), F.expr("p.source <=> s.source"))
             .select("doc_id", "size", "source_size", "target", "taken", "p.source", "shard"))
+
+
+def held_out(doc_id: str = "doc_id"):
+    """True for the quarter of all documents whose labels are never learnt from."""
+    return F.crc32(F.col(doc_id).cast("string").cast("binary")) % 4 == 2
+
+
+def quality_model(docs: DataFrame, labels: DataFrame) -> quality.Quality:
+    """Fit the quality classifier on the labelled documents that are not held out."""
+    known = labels.where(~held_out()).select("doc_id", F.col("quality").alias("label"))
+    return quality.fit(docs.select("doc_id", "text").join(known, "doc_id").select("text", "label"))
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document with a quality classifier learnt from labelled ones; keep those at 0.7 or more."""
+    docs = table(spark, data_dir, "documents")
+    scored = quality.score(docs, quality_model(docs, table(spark, data_dir, "labels")))
+    return scored.select("doc_id", held_out().alias("held_out"), "score",
+                         F.when(F.col("score") >= 0.7, 1).otherwise(0).alias("predicted"))
+
+
+def token_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all documents as token files and report, from the files, where each lies."""
+    return token_files.token_table(spark, table(spark, data_dir, "documents"), new_work_dir(spark, "tokens"),
+                                   token_files.tokenizer_path())
