@@ -12,13 +12,16 @@ from __future__ import annotations
 import random
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from oplens.llm.frames import stored
+
 PIECE = 384
 DICTIONARY_BYTES = 112 * 1024
 
@@ -69,41 +72,45 @@ def _map_texts(df: DataFrame, value, out: str, kind: str) -> DataFrame:
     return df.mapInArrow(apply, f"{fields}, `{out}` {kind}")
 
 
-def fit(labelled: DataFrame, *, sample_pieces: int = 20_000, sample_rows: int = 8_000) -> Quality:
-    """Fit on rows of (text, label), label being 1 for good text and 0 for bad.
+def fit(docs: DataFrame, labels: DataFrame, *, sample_rows: int = 8_000, sample_pieces: int = 20_000) -> Quality:
+    """Fit on documents (doc_id, text) with labels (doc_id, label), label being 1 for good text and 0 for bad.
 
-    The driver sees at most ``sample_pieces`` pieces of PIECE bytes and the
-    measures of at most ``sample_rows`` texts for each label, drawn evenly
-    from all rows by a hash of the text. Other labels and nulls are ignored.
-    Raises ValueError if either label has no text.
+    Learns from about ``sample_rows`` documents of each label, drawn evenly
+    from all labelled ones by a hash of their id. The driver sees their
+    measures and about ``sample_pieces`` pieces of PIECE bytes of each label.
+    Other labels and nulls are ignored. Raises ValueError if a label has no text.
     """
-    rows = labelled.where("label IN (0, 1)").select(
-        F.col("label").cast("int").alias("label"), F.coalesce("text", F.lit("")).alias("text"))
-
-    def drawn(df: DataFrame, label: int, n: int) -> DataFrame:
-        return df.where(F.col("label") == label).orderBy("draw").limit(n)
-
-    # A piece is drawn by a hash of its text's hash and its number, so long texts give more pieces.
+    known = labels.where("label IN (0, 1)").select("doc_id", F.col("label").cast("int").alias("label"))
+    shares = {r.label: r["count"] for r in known.groupBy("label").count().collect()}
+    sample = known.where(reduce(Column.__or__, [
+        (F.col("label") == label) & _drawn(F.xxhash64("doc_id"), sample_rows, n) for label, n in shares.items()], F.lit(False)))
+    # The sample's size is bounded, whatever the number of labels.
+    rows = stored(docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+                  .join(F.broadcast(sample), "doc_id"), "quality-sample")
     size = F.ceil(F.octet_length("text") / PIECE).cast("int")
-    cut = (rows.where("text <> ''").withColumn("raw", F.encode("text", "UTF-8"))
-           .select("label", "raw", F.xxhash64("text").alias("h"), F.explode(F.sequence(F.lit(0), size - 1)).alias("k"))
-           .select("label", F.xxhash64("h", "k").alias("draw"),
+    cut = (rows.where("text <> ''").select("doc_id", "label", F.encode("text", "UTF-8").alias("raw"),
+                                           F.explode(F.sequence(F.lit(0), size - 1)).alias("k"))
+           .select("label", F.xxhash64("doc_id", "k").alias("draw"),
                    F.expr(f"substring(raw, k * {PIECE} + 1, {PIECE})").alias("piece")))
+    counts = {r.label: r.n for r in rows.groupBy("label").agg(F.sum(size).alias("n")).collect()}
     dictionaries = []
     for label in (1, 0):
-        samples = [bytes(r.piece) for r in drawn(cut, label, sample_pieces).select("draw", "piece").collect()]
-        if not samples:
+        if not counts.get(label):
             raise ValueError(f"no text with label {label}")
-        dictionaries.append(_dictionary(samples))
+        samples = cut.where((F.col("label") == label) & _drawn(F.col("draw"), sample_pieces, counts[label]))
+        dictionaries.append(_dictionary(sorted(bytes(r.piece) for r in samples.select("piece").collect())))
     untuned = Quality(*dictionaries)
-    chosen = drawn(rows.withColumn("draw", F.xxhash64("text", F.lit(1))), 0, sample_rows).unionAll(
-        drawn(rows.withColumn("draw", F.xxhash64("text", F.lit(1))), 1, sample_rows)).select("label", "text")
-    measured = _map_texts(chosen, lambda texts: untuned.measures(texts).tolist(), "measures", "array<double>").collect()
-    shares = {r.label: r["count"] for r in rows.groupBy("label").count().collect()}
+    measured = _map_texts(rows.select("label", "text"), lambda texts: untuned.measures(texts).tolist(), "measures",
+                          "array<double>").collect()
     return Quality(*dictionaries, _logistic(np.array([r.measures for r in measured]), np.array(
         [r.label for r in measured]), shares))
 
 
+def _drawn(hashed: Column, wanted: int, of: int) -> Column:
+    """True for about ``wanted`` of ``of`` hash values."""
+    return F.pmod(hashed, F.lit(1 << 30)) < int((1 << 30) * min(1.0, wanted / of))
+
+
 def _dictionary(samples: list[bytes]) -> bytes:
     """Train a dictionary, or, if there is too little text for that, use the text itself."""
     random.Random(0).shuffle(samples)

@@ -15,8 +15,13 @@ def texts(n, seed):
         yield (" ".join(line) + ".", 1) if i % 3 else (" ".join(w.upper() + "!!" for w in line), 0)
 
 
+def fitted(spark, rows):
+    df = spark.createDataFrame([(i, *r) for i, r in enumerate(rows)], "doc_id long, text string, label int")
+    return quality.fit(df.drop("label"), df.drop("text"))
+
+
 def test_scores_separate_held_out_texts(spark):
-    model = quality.fit(spark.createDataFrame([*texts(900, 1), (None, 1), ("x", None)], "text string, label int"))
+    model = fitted(spark, [*texts(900, 1), (None, 1), ("x", None), ("y", 7)])
     rows = [(i, t, y) for i, (t, y) in enumerate(texts(300, 2))]
     odd = [(1000, None, 9), (1001, "", 9), (1002, "long " * 200_000, 9), (None, "no id", 9)]
     got = quality.score(spark.createDataFrame(rows + odd, "doc_id int, text string, score int"), model).collect()
@@ -28,7 +33,7 @@ def test_scores_separate_held_out_texts(spark):
 
 def test_both_labels_are_needed(spark):
     with pytest.raises(ValueError):
-        quality.fit(spark.createDataFrame([("a", 1)], "text string, label int"))
+        fitted(spark, [("a", 1)])
 
 
 def test_held_out_accuracy_on_documents(spark, data_root):
