@@ -11,6 +11,7 @@ reader that wants a few documents fetches only their frames.
 from __future__ import annotations
 
 import os
+import re
 import struct
 from collections.abc import Iterator
 from functools import cache
@@ -30,41 +31,46 @@ SEEK_MAGIC, TABLE_MAGIC, SEEKABLE = 0x184D2A5E, 0x184D2A5D, 0x8F92EAB1
 CHECKSUMS = 0x80
 #: Ids after which a frame ends, and a file.
 FRAME_IDS, FILE_IDS = 1 << 17, 1 << 28
+#: Letters, numbers and white space of Latin-1, and how a byte-level tokenizer splits such text into words.
+L, N, S = "A-Za-z\xaa\xb5\xba\xc0-\xd6\xd8-\xf6\xf8-\xff", "0-9\xb2\xb3\xb9\xbc-\xbe", " \t-\r\x85\xa0"
+WORDS = re.compile(rf" ?[{L}]+|'(?:[stmd]|re|ve|ll)| ?[{N}]+| ?[^{L}{N}{S}]+|[{S}]+(?![^{S}])|[{S}]+")
 #: Distinct words whose ids a task remembers.
-REMEMBERED = 400_000
+REMEMBERED = 1_000_000
 NO_ID = np.iinfo(np.int64).min
 
 
 class Encoder:
-    """Turns texts into ids exactly as the tokenizer does, but encodes each distinct word once.
+    """Turns texts into ids exactly as a byte-level tokenizer does, but encodes each distinct word once.
 
-    A byte-level tokenizer never joins text across a single space between two
-    other characters: the space begins the next piece. So such texts are cut
-    there, and the ids of the words are put together. Texts with other white
-    space around a space are encoded whole.
+    Such a tokenizer splits a text into words and encodes each on its own. So
+    a text can be split first, and the ids of its words be put together.
+    Texts that hold a special token or characters beyond Latin-1 are encoded whole.
     """
 
     def __init__(self, tokenizer_file: str) -> None:
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
-        self.known: dict[str, bytes | None] = {}
+        self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self.known: dict[str, bytes] = {}
 
     def _ids(self, texts: list[str]) -> list[bytes]:
         return [np.array(e.ids, "<u4").tobytes()
                 for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
     def __call__(self, text: str) -> bytes:
-        first, *words = text.split(" ")
-        if not first or first[-1].isspace():
+        try:
+            text.encode("latin-1")
+        except UnicodeEncodeError:
             return self._ids([text])[0]
-        new = list({w for w in words if w not in self.known})
+        if any(token in text for token in self.special):
+            return self._ids([text])[0]
+        words = WORDS.findall(text)
+        new = set(words).difference(self.known)
         if len(self.known) + len(new) > REMEMBERED:
             self.known.clear()
-            new = list(set(words))
-        safe = [w for w in new if w and not w[0].isspace() and not w[-1].isspace()]
-        self.known.update(dict.fromkeys(new))
-        self.known.update(zip(safe, self._ids([" " + w for w in safe])))
-        found = [self.known[w] for w in words]
-        return self._ids([text])[0] if None in found else self._ids([first])[0] + b"".join(found)
+            new = set(words)
+        if new:
+            self.known.update(zip(new, self._ids(list(new))))
+        return b"".join(map(self.known.__getitem__, words))
 
 
 @cache
