@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from oplens.llm import fingerprints as fp
-from oplens.llm import chat, mixing, quality, sharding, token_files, warc
+from oplens.llm import chat, mixing, quality, repeats, sharding, token_files, warc
 from oplens.llm.frames import range_buckets, table
 from oplens.session import new_work_dir
 
@@ -106,3 +106,9 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     return sharding.assign(table(spark, data_dir, "documents")).select(
         "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", F.col("slot").cast("long").alias("slot"),
         F.lit(None).cast("int").alias("grown_shard"))
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cut every passage of 400 bytes or more that occurs twice from all documents, and digest what is left."""
+    return repeats.without_repeats(table(spark, data_dir, "documents")).select(
+        "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
