@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from oplens.llm import fingerprints as fp
-from oplens.llm import chat, mixing, quality, repeats, sharding, token_files, warc
+from oplens.llm import chat, jaccard_join, mixing, quality, repeats, sharding, token_files, warc
 from oplens.llm.frames import range_buckets, table
 from oplens.session import new_work_dir
 
@@ -112,3 +112,8 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cut every passage of 400 bytes or more that occurs twice from all documents, and digest what is left."""
     return repeats.without_repeats(table(spark, data_dir, "documents")).select(
         "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Class and number of links of every document, linked by 0.8 of their five-word shingles."""
+    return jaccard_join.near_duplicates(table(spark, data_dir, "documents"))
