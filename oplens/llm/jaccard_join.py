@@ -34,6 +34,8 @@ FACTORS, SHIFTS = (_draw.integers(0, 1 << 64, PLACES, np.uint64) | np.uint64(1)
 SMALL, DEPTH = 64, 6
 #: Sets of a group that are checked against each other in one go; larger groups are checked block by block.
 BLOCK = 1000
+#: Size of the filter that tells which texts are needed a second time.
+FILTER_BITS = 1 << 26
 
 
 def shingles(text: str | None, words: int) -> np.ndarray:
@@ -179,18 +181,24 @@ def _checked(docs: DataFrame, groups: DataFrame, words: int, similarity: float)
     a linked set, or the key itself, and how many documents of other sets it is linked with. A key may have several rows.
     """
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in (b.slice(i, 256) for b in batches for i in range(0, b.num_rows, 256)):
-            sets = [shingles(t, words).tobytes() for t in batch["text"].to_pylist()]
-            yield pa.RecordBatch.from_arrays(
-                [*(batch[c] for c in ("key", "copies", "group", "blocks", "block")), pa.array(sets, pa.binary())],
-                ["key", "copies", "group", "blocks", "block", "set"])
-
+        for batch in batches:
+            places = batch["place"].to_numpy() - 1
+            batch = batch.filter(pa.array(wanted[places >> 3] >> (places & 7).astype(np.uint8) & 1 == 1))
+            for part in (batch.slice(i, 256) for i in range(0, batch.num_rows, 256)):
+                sets = [shingles(t, words).tobytes() for t in part["text"].to_pylist()]
+                yield pa.RecordBatch.from_arrays([part["row"], pa.array(sets, pa.binary())], ["row", "set"])
+
+    # Only texts that are probably in a group are read again; the filter has a fixed size.
+    place = (F.pmod("row", F.lit(FILTER_BITS)) + 1).alias("place")
+    wanted = np.zeros(FILTER_BITS // 8, np.uint8)
+    for bits in groups.select(place).groupBy(F.bitmap_bucket_number("place").alias("n")).agg(
+            F.bitmap_construct_agg(F.bitmap_bit_position("place")).alias("bits")).toLocalIterator():
+        wanted[(bits.n - 1) * len(bits.bits):bits.n * len(bits.bits)] = np.frombuffer(bits.bits, np.uint8)
+    full = docs.select("row", place, "text").mapInArrow(read, "row long, set binary")
     sizes = groups.groupBy("group").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks")).where("blocks > 0")
     blocked = groups.join(sizes, "group").withColumn("block", F.pmod(F.hash("key"), F.col("blocks")))
-    full = docs.join(blocked, "row").select("key", "text", "copies", "group", "blocks", "block").mapInArrow(
-        read, "key long, copies long, group long, blocks int, block int, set binary")
     # Every two blocks of a group meet once, and each block meets itself.
-    pairs = full.withColumn("with", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).select(
+    pairs = full.join(blocked, "row").withColumn("with", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).select(
         "key", "copies", "set", "block", "group", F.least("block", "with").alias("x"), F.greatest("block", "with").alias("y"))
 
     def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
