@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from oplens.llm.components import components
 from oplens.llm.frames import stored
 from oplens.llm.hashing import Stretches
+from oplens.llm.membership import place, places, present
 
 PLACES = 64
 _draw = np.random.default_rng(11)
@@ -34,8 +35,6 @@ FACTORS, SHIFTS = (_draw.integers(0, 1 << 64, PLACES, np.uint64) | np.uint64(1)
 SMALL, DEPTH = 64, 6
 #: Sets of a group that are checked against each other in one go; larger groups are checked block by block.
 BLOCK = 1000
-#: Size of the filter that tells which texts are needed a second time.
-FILTER_BITS = 1 << 26
 
 
 def shingles(text: str | None, words: int) -> np.ndarray:
@@ -182,19 +181,14 @@ def _checked(docs: DataFrame, groups: DataFrame, words: int, similarity: float)
     """
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            places = batch["place"].to_numpy() - 1
-            batch = batch.filter(pa.array(wanted[places >> 3] >> (places & 7).astype(np.uint8) & 1 == 1))
+            batch = batch.filter(pa.array(present(wanted, batch["place"])))
             for part in (batch.slice(i, 256) for i in range(0, batch.num_rows, 256)):
                 sets = [shingles(t, words).tobytes() for t in part["text"].to_pylist()]
                 yield pa.RecordBatch.from_arrays([part["row"], pa.array(sets, pa.binary())], ["row", "set"])
 
     # Only texts that are probably in a group are read again; the filter has a fixed size.
-    place = (F.pmod("row", F.lit(FILTER_BITS)) + 1).alias("place")
-    wanted = np.zeros(FILTER_BITS // 8, np.uint8)
-    for bits in groups.select(place).groupBy(F.bitmap_bucket_number("place").alias("n")).agg(
-            F.bitmap_construct_agg(F.bitmap_bit_position("place")).alias("bits")).toLocalIterator():
-        wanted[(bits.n - 1) * len(bits.bits):bits.n * len(bits.bits)] = np.frombuffer(bits.bits, np.uint8)
-    full = docs.select("row", place, "text").mapInArrow(read, "row long, set binary")
+    wanted = places(groups, "row")
+    full = docs.select("row", place("row").alias("place"), "text").mapInArrow(read, "row long, set binary")
     sizes = groups.groupBy("group").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks")).where("blocks > 0")
     blocked = groups.join(sizes, "group").withColumn("block", F.pmod(F.hash("key"), F.col("blocks")))
     # Every two blocks of a group meet once, and each block meets itself.

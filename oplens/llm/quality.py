@@ -143,3 +143,13 @@ def score(docs: DataFrame, model: Quality, *, doc_id: str = "doc_id", text: str
     Null texts count as empty. Empty texts get the curve's value for no evidence. Repeated rows stay repeated.
     """
     return _map_texts(docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text")), model.scores, "score", "double")
+
+
+def good_documents(docs: DataFrame, model: Quality, *, text: str = "text", least: float = 0.5) -> DataFrame:
+    """The rows of ``docs``, with all their columns, that score at least ``least``."""
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in (batch.slice(i, 256) for i in range(0, batch.num_rows, 256)):
+                yield part.filter(pa.array(model.scores(part[text].to_pylist()) >= least))
+
+    return docs.mapInArrow(keep, docs.schema)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from oplens.llm import fingerprints as fp
-from oplens.llm import chat, jaccard_join, mixing, quality, repeats, sharding, token_files, warc
+from oplens.llm import chat, decontaminate, jaccard_join, mixing, quality, repeats, sharding, token_files, warc
 from oplens.llm.frames import range_buckets, table
 from oplens.session import new_work_dir
 
@@ -117,3 +117,8 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Class and number of links of every document, linked by 0.8 of their five-word shingles."""
     return jaccard_join.near_duplicates(table(spark, data_dir, "documents"))
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every benchmark item found, whole or edited, in every document."""
+    return decontaminate.leaks(table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark"))
