@@ -19,17 +19,16 @@ def components(links: DataFrame) -> DataFrame:
     links = links.where("a IS NOT NULL AND b IS NOT NULL")
     alone = links.where("a = b").select(F.col("a").alias("node"))
     edges = stored(links.where("a <> b").select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).distinct(), "links")
-    state = None
-    while True:
+    while not edges.isEmpty():
         both = edges.unionAll(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
         least = both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
         outer = both.join(least, "u").where("v > u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
         least = outer.groupBy("u").agg(F.min("v").alias("m"))
         inner = outer.join(least, "u").where("v <> m").select(F.col("v").alias("u"), F.col("m").alias("v"))
         edges = stored(inner.unionAll(least.select("u", F.col("m").alias("v"))).distinct(), "links")
-        now = edges.agg(F.count("*"), F.sum(F.shiftright(F.xxhash64("u", "v"), 24))).first()
-        if now == state or not now[0]:
+        # Stars are all that is left once every node has one link at most to a lesser one, and that one has none.
+        lesser = edges.groupBy("u").agg(F.count("*").alias("n"))
+        if lesser.where("n > 1").isEmpty() and edges.join(lesser.select(F.col("u").alias("v")), "v", "left_semi").isEmpty():
             break
-        state = now
     members = edges.select(F.col("u").alias("node"), F.col("v").alias("component")).unionAll(edges.select("v", "v"))
     return members.unionAll(alone.select("node", "node")).groupBy("node").agg(F.min("component").alias("component"))

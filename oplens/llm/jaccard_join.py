@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from oplens.llm.components import components
 from oplens.llm.frames import stored
 from oplens.llm.hashing import Stretches
-from oplens.llm.membership import place, places, present
+from oplens.llm.membership import members as filter_of
 
 PLACES = 64
 _draw = np.random.default_rng(11)
@@ -181,14 +181,14 @@ def _checked(docs: DataFrame, groups: DataFrame, words: int, similarity: float)
     """
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            batch = batch.filter(pa.array(present(wanted, batch["place"])))
+            batch = batch.filter(pa.array(wanted.present(batch["place"])))
             for part in (batch.slice(i, 256) for i in range(0, batch.num_rows, 256)):
                 sets = [shingles(t, words).tobytes() for t in part["text"].to_pylist()]
                 yield pa.RecordBatch.from_arrays([part["row"], pa.array(sets, pa.binary())], ["row", "set"])
 
-    # Only texts that are probably in a group are read again; the filter has a fixed size.
-    wanted = places(groups, "row")
-    full = docs.select("row", place("row").alias("place"), "text").mapInArrow(read, "row long, set binary")
+    # Only texts that are probably in a group are read again; the filter's size is bounded.
+    wanted = filter_of(groups, "row")
+    full = docs.select("row", wanted.place("row").alias("place"), "text").mapInArrow(read, "row long, set binary")
     sizes = groups.groupBy("group").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks")).where("blocks > 0")
     blocked = groups.join(sizes, "group").withColumn("block", F.pmod(F.hash("key"), F.col("blocks")))
     # Every two blocks of a group meet once, and each block meets itself.

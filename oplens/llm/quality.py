@@ -98,12 +98,12 @@ def fit(docs: DataFrame, labels: DataFrame, *, sample_rows: int = 8_000, sample_
         if not counts.get(label):
             raise ValueError(f"no text with label {label}")
         samples = cut.where((F.col("label") == label) & _drawn(F.col("draw"), sample_pieces, counts[label]))
-        dictionaries.append(_dictionary(sorted(bytes(r.piece) for r in samples.select("piece").collect())))
+        dictionaries.append(_dictionary(sorted(samples.select("piece").toArrow()["piece"].to_pylist())))
     untuned = Quality(*dictionaries)
     measured = _map_texts(rows.select("label", "text"), lambda texts: untuned.measures(texts).tolist(), "measures",
-                          "array<double>").collect()
-    return Quality(*dictionaries, _logistic(np.array([r.measures for r in measured]), np.array(
-        [r.label for r in measured]), shares))
+                          "array<double>").toArrow()
+    inputs = measured["measures"].combine_chunks().flatten().to_numpy().reshape(measured.num_rows, -1)
+    return Quality(*dictionaries, _logistic(inputs, measured["label"].to_numpy(), shares))
 
 
 def _drawn(hashed: Column, wanted: int, of: int) -> Column:
