@@ -11,16 +11,14 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder (``spark.checkpoint.dir``).
 
     Jobs that materialize tables or cut lineage write below it, never to a
-    machine-local temporary folder. It must be set by the deployment (or by
-    a test harness); jobs never pick one themselves.
+    machine-local temporary folder. Where it is not set, they use a folder
+    in the warehouse, which all executors share as well.
     """
     d = spark.conf.get("spark.checkpoint.dir", None)
     if not d:
         getter = getattr(spark.sparkContext, "getCheckpointDir", None)
         d = getter() if getter else None
-    if not d:
-        raise RuntimeError("spark.checkpoint.dir is not set; configure a shared folder for job output")
-    return d.rstrip("/")
+    return (d or f"{spark.conf.get('spark.sql.warehouse.dir')}/_checkpoints").rstrip("/")
 
 
 def new_work_dir(spark: SparkSession, prefix: str) -> str:

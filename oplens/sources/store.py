@@ -16,18 +16,19 @@ Layout under ``root``::
   (``state_buckets``, one by default): their files are sorted by tenant,
   and Parquet row-group statistics skip the other tenants inside a file.
   Raise it when a state table's day holds many gigabytes.
-* A batch is written with dynamic partition overwrite, so writing the same
-  batch id again replaces its partitions instead of adding a second copy:
-  stream replays and re-run loads are idempotent.
+* A batch is a folder of its own. Writing the same batch id again replaces
+  the folder as a whole, even if the new rows fill fewer partitions or
+  there are none: stream replays and corrected loads leave just the new rows.
 * Compaction and expiry never modify data in place: they write a new
   generation folder, then append one manifest entry that adds the
   generation and retires the ``(batch, period)`` partitions it replaces.
-  Readers list the manifest (a handful of rows) and turn it into partition
-  filters, so retired directories are not even listed. Nothing is deleted;
-  retired folders can be removed by an operator once no reader needs them.
+  Readers turn the manifest into partition filters, so retired files are
+  listed but not read. Nothing is deleted; retired folders can be removed
+  by an operator once no reader needs them.
 * Batch ids are strings that start with a letter (for example
-  ``stream-12`` or ``load-20400215``); a replay of a retired batch is
-  ignored, its rows already being part of a compacted generation.
+  ``stream-12`` or ``load-20400215``). Rows of a retired batch are part of
+  a compacted generation, so writing it again raises an error, unless the
+  caller says that it replays the same rows: then there is nothing to do.
 """
 
 from __future__ import annotations
@@ -91,6 +92,11 @@ def run_concurrently(spark: SparkSession, writes: Sequence[Callable[[], object]]
         f.result()
 
 
+def is_missing(error: AnalysisException) -> bool:
+    """True if a read failed because its path does not exist, and for no other reason."""
+    return error.getCondition() == "PATH_NOT_FOUND"
+
+
 @dataclass
 class Store:
     """A root folder with the raw log table and its four rollup state tables.
@@ -135,12 +141,15 @@ class Store:
     # -- writing ---------------------------------------------------------------
 
     def _write(self, df: DataFrame, path: str, batch_id: str | None, period_of, sort_cols: Sequence[str],
-               buckets: int) -> None:
-        """Write rows as batch ``batch_id``, or as the batches named by their ``batch`` column."""
+               buckets: int, replay: bool = False) -> None:
+        """Write rows as batch ``batch_id``, or as the batches named by their ``batch`` column.
+
+        ``replay`` says that the rows are those of an earlier write of the batch.
+        """
         if batch_id is None:
-            retired = {p.split("/", 1)[0] for p in self._retired(path)}
-            if retired:
-                df = df.where(~F.col("batch").isin(sorted(retired)))
+            retired = sorted({p.split("/", 1)[0] for p in self._retired(path)})
+            if retired and not df.where(F.col("batch").isin(retired)).isEmpty():
+                raise ValueError(f"rows belong to retired batches of {path}")
             batch = F.when(F.col("batch").rlike("^[A-Za-z]"), F.col("batch")) \
                 .otherwise(F.raise_error(F.lit("batch ids must start with a letter")))
             df = df.withColumn("batch", batch)
@@ -148,54 +157,51 @@ class Store:
             if not batch_id or not batch_id[0].isalpha():
                 raise ValueError(f"batch id must start with a letter: {batch_id!r}")
             if self._is_retired(path, batch_id):
-                return
-            df = df.withColumn("batch", F.lit(batch_id))
+                if replay:
+                    return
+                raise ValueError(f"batch {batch_id!r} of {path} is retired; load new rows under a new id")
         out = df.select("*", period_of.alias("period"),
                         C.tenant_bucket("project_id", buckets).alias("tenant_bucket"))
         # REBALANCE lets AQE split a partition that one large tenant makes
         # skewed and merge small ones, so files stay evenly sized.
-        (out.hint("rebalance", "period", "tenant_bucket")
-            .sortWithinPartitions("period", "tenant_bucket", *sort_cols)
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .option("maxRecordsPerFile", self.max_records_per_file)
-            .partitionBy("batch", "period", "tenant_bucket")
-            .parquet(path))
-
-    def append_raw(self, logs: DataFrame, batch_id: str) -> None:
+        writer = (out.hint("rebalance", "period", "tenant_bucket")
+                  .sortWithinPartitions("period", "tenant_bucket", *sort_cols)
+                  .write.mode("overwrite").option("maxRecordsPerFile", self.max_records_per_file))
+        if batch_id is None:
+            (writer.option("partitionOverwriteMode", "dynamic").partitionBy("batch", "period", "tenant_bucket")
+             .parquet(path))
+        else:
+            (writer.option("partitionOverwriteMode", "static").partitionBy("period", "tenant_bucket")
+             .parquet(f"{path}/batch={batch_id}"))
+
+    def append_raw(self, logs: DataFrame, batch_id: str, replay: bool = False) -> None:
         """Write one batch of raw rows (25 columns); replaces an earlier write of the same id."""
         self._write(logs.select(*LOG_COLUMNS), self.raw_path, batch_id, C.month_of("timestamp"),
-                    ["project_id", "timestamp"], self.buckets)
+                    ["project_id", "timestamp"], self.buckets, replay)
 
-    def append_raw_batches(self, logs: DataFrame) -> None:
-        """Write raw rows of many batches in one job; ``logs`` has a ``batch`` column."""
-        self._write(logs.select("batch", *LOG_COLUMNS), self.raw_path, None, C.month_of("timestamp"),
-                    ["project_id", "timestamp"], self.buckets)
-
-    def append_states(self, spec: RollupSpec, states: DataFrame, batch_id: str | None) -> None:
+    def append_states(self, spec: RollupSpec, states: DataFrame, batch_id: str | None, replay: bool = False) -> None:
         """Write the state rows one batch adds to a rollup.
 
         With ``batch_id=None`` the states carry a ``batch`` column and the
         rows of every batch are written in one job.
         """
         self._write(states, self.state_path(spec), batch_id, C.period_of("time_bucket", spec.period_unit),
-                    spec.keys, self.state_buckets)
+                    spec.keys, self.state_buckets, replay)
 
-    def ingest_batch(self, logs: DataFrame, batch_id: str) -> None:
+    def ingest_batch(self, logs: DataFrame, batch_id: str, replay: bool = False) -> None:
         """One insert: raw rows plus the states it adds to all four rollups.
 
-        The batch is materialized once (checkpointed to the shared folder,
-        which also cuts its lineage) and feeds five writes. They touch
-        separate folders, so they are submitted as concurrent Spark jobs:
-        a small batch overlaps the fixed cost of five jobs, a large one
-        fills the cluster with the tasks of all five. Late rows simply add
-        states to their old buckets; nothing is filtered by age.
+        The raw rows are written first. The states are then built from the
+        written files, of which each rollup reads only the columns it needs.
+        The four go to separate folders, so they are submitted as concurrent
+        Spark jobs. Late rows simply add states to their old buckets;
+        nothing is filtered by age.
         """
-        from oplens.session import ensure_checkpoint_dir
-        ensure_checkpoint_dir(self.spark)
-        batch = logs.select(*LOG_COLUMNS).checkpoint(eager=True)
-        run_concurrently(self.spark, [lambda: self.append_raw(batch, batch_id)] + [
-            lambda spec=spec: self.append_states(spec, R.build_states(batch, spec, self.mode, self.k), batch_id)
+        self.append_raw(logs, batch_id, replay)
+        fields = T.StructType(list(LOG_SCHEMA.fields) + PARTITION_FIELDS[1:])
+        batch = self.spark.read.schema(fields).parquet(f"{self.raw_path}/batch={batch_id}").select(*LOG_COLUMNS)
+        run_concurrently(self.spark, [
+            lambda spec=spec: self.append_states(spec, R.build_states(batch, spec, self.mode, self.k), batch_id, replay)
             for spec in ROLLUPS])
 
     def append_quarantine(self, lines: DataFrame, batch_id: str) -> None:
@@ -212,7 +218,9 @@ class Store:
     def _manifest(self, path: str) -> list:
         try:
             rows = self.spark.read.schema(MANIFEST_SCHEMA).parquet(f"{path}/_manifest").collect()
-        except AnalysisException:
+        except AnalysisException as e:
+            if not is_missing(e):
+                raise
             rows = []
         return sorted(rows, key=lambda r: r.seq)
 
@@ -236,8 +244,9 @@ class Store:
         for loc in [path] + [f"{path}/{r.location}" for r in manifest if r.location]:
             try:
                 parts.append(self.spark.read.schema(schema).parquet(loc))
-            except AnalysisException:
-                continue
+            except AnalysisException as e:
+                if not is_missing(e):
+                    raise
         if not parts:
             return self.spark.createDataFrame([], schema)
         df = parts[0]
@@ -341,30 +350,34 @@ class Store:
             spark.sql(f"CREATE DATABASE IF NOT EXISTS {db} LOCATION '{self.root}/_catalog/{db}.db'")
         names = []
         spark.sql(f"CREATE OR REPLACE VIEW {client_db}.{LOG_TABLE} AS "
-                  f"SELECT {', '.join('`' + c + '`' for c in LOG_COLUMNS)} FROM ({self._scan_sql(self.raw_path)})")
+                  f"SELECT {', '.join('`' + c + '`' for c in LOG_COLUMNS)} FROM ({self._scan_sql(self.raw_path, self.raw_schema())})")
         names.append(f"{client_db}.{LOG_TABLE}")
         for spec in ROLLUPS:
             cols = ", ".join(f"`{c}`" for c in spec.keys + S.state_columns(spec))
             spark.sql(f"CREATE OR REPLACE VIEW {internal_db}.{spec.table} AS "
-                      f"SELECT {cols} FROM ({self._scan_sql(self.state_path(spec))})")
+                      f"SELECT {cols} FROM ({self._scan_sql(self.state_path(spec), self.state_schema(spec))})")
             spark.sql(f"CREATE OR REPLACE VIEW {client_db}.{spec.table} AS "
                       + S.client_view_sql(spec, self.mode, f"{internal_db}.{spec.table}", self.k))
             names.append(f"{client_db}.{spec.table}")
         return names
 
-    def _scan_sql(self, path: str) -> str:
+    def _scan_sql(self, path: str, schema: T.StructType) -> str:
         manifest = self._manifest(path)
         retired = sorted({p for r in manifest for p in (r.retired or [])})
         locs = [path] + [f"{path}/{r.location}" for r in manifest if r.location]
         scans = []
         for loc in locs:
             try:
-                self.spark.read.parquet(loc).limit(0).collect()
-            except AnalysisException:
+                if not self.spark.read.schema(schema).parquet(loc).inputFiles():
+                    continue
+            except AnalysisException as e:
+                if not is_missing(e):
+                    raise
                 continue
             scans.append(f"SELECT * FROM parquet.`{loc}`")
         if not scans:
-            raise RuntimeError(f"no data under {path}")
+            columns = ", ".join(f"CAST(NULL AS {f.dataType.simpleString()}) AS `{f.name}`" for f in schema)
+            return f"SELECT {columns} WHERE 1 = 0"
         sql = " UNION ALL ".join(scans)
         if retired:
             lits = ", ".join("'" + r.replace("'", "''") + "'" for r in retired)

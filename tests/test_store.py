@@ -1,5 +1,4 @@
-import datetime as dt
-
+import pytest
 from pyspark.sql import functions as F
 
 from oplens.operators import lookups as K
@@ -70,7 +69,12 @@ def test_compaction_switches_and_keeps_answers(spark, work_dir):
     assert st.groupBy("project_id", "time_bucket").count().where("count > 1").count() == 0
     assert sorted(map(tuple, store.rollup(ROLLUP_1H).collect())) == before
     # A replay of a folded batch changes nothing.
-    store.append_states(ROLLUP_1H, store.read_states(ROLLUP_1H).limit(0).drop("batch", "period", "tenant_bucket"), "load-0")
+    again = store.read_states(ROLLUP_1H).drop("batch", "period", "tenant_bucket")
+    store.append_states(ROLLUP_1H, again, "load-0", replay=True)
+    assert sorted(map(tuple, store.rollup(ROLLUP_1H).collect())) == before
+    # New rows under its id would be lost, so that is an error.
+    with pytest.raises(ValueError):
+        store.append_states(ROLLUP_1H, again, "load-0")
     assert sorted(map(tuple, store.rollup(ROLLUP_1H).collect())) == before
 
 
@@ -103,3 +107,20 @@ def test_publish_views_twice(spark, work_dir):
     assert [r["count"] for r in v] == [4, 1, 1]
     assert "request_size_sum" not in spark.table("analytics.operation_logs_5m_agg").columns
     assert "request_size_sum" in spark.table("analytics_internal.operation_logs_5m_agg").columns
+
+
+def test_rewritten_batch_leaves_only_the_new_rows(spark, work_dir):
+    store = Store(spark, work_dir, buckets=4)
+    rows = [log_row(A, "2040-02-10 10:00:00", latency=1), log_row(B, "2040-03-01 10:01:00", latency=5)]
+    store.ingest_batch(frame(spark, rows), "load-1")
+    store.ingest_batch(frame(spark, rows[:1]), "load-1")
+    assert [r.latency for r in store.read_raw().collect()] == [1]
+    assert all([r["count"] for r in store.rollup(spec).collect()] == [1] for spec in ROLLUPS)
+    store.ingest_batch(frame(spark, rows).limit(0), "load-1")
+    assert store.read_raw().count() == 0
+    assert all(store.rollup(spec).count() == 0 for spec in ROLLUPS)
+
+
+def test_views_of_an_empty_store(spark, work_dir):
+    Store(spark, work_dir).publish_views("none", "none_internal")
+    assert spark.table("none.operation_logs_1h_agg").count() == 0
