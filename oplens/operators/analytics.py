@@ -160,18 +160,20 @@ def transport_consistency(logs: DataFrame) -> DataFrame:
 def duplicate_requests(logs: DataFrame) -> DataFrame:
     """Request ids seen more than once per tenant: copies, distinct rows, first and last seen.
 
-    Distinct rows are counted by a hash-free two-level aggregation: first
-    collapse identical rows (NULLs equal), then count per request. Both
-    levels aggregate partially, so a request repeated very often is no
-    burden on one task.
+    The ids alone are counted first. Only rows of repeated ids are compared
+    in full: identical rows (NULLs equal) are collapsed, then counted per
+    request. Every step aggregates partially, so a request repeated very
+    often is no burden on one task.
     """
     from oplens.schema import LOG_COLUMNS
-    per_row = (logs.groupBy(*LOG_COLUMNS)
-               .agg(F.count(F.lit(1)).alias("_copies")))
+    repeated = (logs.groupBy("project_id", "request_id").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1)
+                .select(F.col("project_id").alias("_p"), F.col("request_id").alias("_r")))
+    rows = logs.join(repeated, F.col("project_id").eqNullSafe(F.col("_p")) & F.col("request_id").eqNullSafe(F.col("_r")),
+                     "left_semi")
+    per_row = rows.groupBy(*LOG_COLUMNS).agg(F.count(F.lit(1)).alias("_copies"))
     return (per_row.groupBy("project_id", "request_id")
             .agg(F.sum("_copies").alias("copies"), F.count(F.lit(1)).alias("distinct_rows"),
-                 F.min("timestamp").alias("first_seen"), F.max("timestamp").alias("last_seen"))
-            .where(F.col("copies") > 1))
+                 F.min("timestamp").alias("first_seen"), F.max("timestamp").alias("last_seen")))
 
 
 def slowest_requests(logs: DataFrame, n: int = 10) -> DataFrame:
@@ -277,3 +279,25 @@ def operation_catalog_stats(logs: DataFrame, catalog: DataFrame) -> DataFrame:
                     F.coalesce(F.col("projects"), F.lit(0)).alias("projects"),
                     F.coalesce(F.col("err_count"), F.lit(0)).alias("err_count"),
                     F.col("q0").alias("latency_p99")))
+
+
+def error_incidents(logs: DataFrame, threshold: float = 0.1) -> DataFrame:
+    """Runs of neighbouring hours in which more than ``threshold`` of a project's operations failed.
+
+    Operations are counted per project, hour and key before hours are put in
+    order, so the window holds one row per failing hour, never single requests.
+    """
+    per_key = (logs.groupBy("project_id", C.bucket_1h().alias("hour"), C.operation_key().alias("operation"))
+               .agg(F.count(F.lit(1)).alias("n"), F.count_if(C.is_error()).alias("failed")))
+    hours = (per_key.groupBy("project_id", "hour").agg(F.sum("n").alias("n"), F.sum("failed").alias("failed"))
+             .where(F.col("failed") > F.lit(threshold) * F.col("n")))
+    order = Window.partitionBy("project_id").orderBy("hour")
+    # Within a run, the hour moves on as fast as the row number; their difference names the run.
+    run = F.col("hour") - F.make_dt_interval(hours=F.row_number().over(order))
+    runs = hours.withColumn("run", run)
+    incidents = runs.groupBy("project_id", "run").agg(
+        F.min("hour").alias("started"), (F.max("hour") + F.expr("INTERVAL 1 HOUR")).alias("ended"),
+        F.count(F.lit(1)).alias("hours"), F.sum("n").alias("count"), F.sum("failed").alias("err_count"))
+    operations = (per_key.where(F.col("failed") > 0).join(runs.select("project_id", "hour", "run"), ["project_id", "hour"])
+                  .groupBy("project_id", "run").agg(F.count_distinct("operation").alias("operations")))
+    return incidents.join(operations, ["project_id", "run"]).drop("run")

@@ -44,13 +44,19 @@ class DownsampleRule:
 
     ``tiers`` lists ``(min_age_seconds, precision_seconds)``; a point takes
     the precision of the largest ``min_age`` not above its age.
-    ``contains`` is matched case-sensitively against the metric name;
-    ``None`` matches every name.
+    ``contains`` is matched case-sensitively against the metric name, as a
+    regular expression if ``pattern`` is true; ``None`` matches every name.
     """
 
     contains: str | None
-    reducer: str  # 'max' or 'any'
+    reducer: str  # 'max', 'min' or 'any'
     tiers: tuple[tuple[int, int], ...]
+    pattern: bool = False
+
+    def matches(self) -> Column:
+        if self.contains is None:
+            return F.lit(True)
+        return F.col("metric").rlike(self.contains) if self.pattern else F.col("metric").contains(self.contains)
 
 
 # Downsampling rules, checked in order; the first match applies.
@@ -84,7 +90,7 @@ def downsample_by_age(points: DataFrame, as_of: str,
     rule_idx = None
     precision = None
     for i, r in enumerate(rules):
-        match = F.lit(True) if r.contains is None else F.col("metric").contains(r.contains)
+        match = r.matches()
         rule_idx = F.when(match, F.lit(i)) if rule_idx is None else rule_idx.when(match, F.lit(i))
         precision = (F.when(match, _precision(r, age)) if precision is None
                      else precision.when(match, _precision(r, age)))
@@ -92,8 +98,8 @@ def downsample_by_age(points: DataFrame, as_of: str,
     tagged = tagged.withColumn("bucket", C.bucket_start("ts", F.col("precision_s")))
     value = None
     for i, r in enumerate(rules):
-        if r.reducer == "max":
-            red = F.max(F.when(F.col("_rule") == i, F.col("value")))
+        if r.reducer in ("max", "min"):
+            red = (F.max if r.reducer == "max" else F.min)(F.when(F.col("_rule") == i, F.col("value")))
         elif r.reducer == "any":
             # Deterministic "any": the earliest non-null value of the bucket
             # (the smallest one among points sharing that instant).
@@ -105,3 +111,8 @@ def downsample_by_age(points: DataFrame, as_of: str,
         value = red if value is None else F.coalesce(value, red)
     return (tagged.groupBy("metric", "precision_s", "bucket")
             .agg(value.alias("value"), F.count(F.lit(1)).alias("points")))
+
+
+def applied_rule(rules: tuple[DownsampleRule, ...]) -> Column:
+    """Number, from 1, of the first rule that matches a metric; NULL if none does."""
+    return F.coalesce(*[F.when(r.matches(), F.lit(i)) for i, r in enumerate(rules, start=1)])

@@ -10,6 +10,7 @@ bucket; readers merge before finalizing.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -201,6 +202,17 @@ def rebucket(states: DataFrame, spec: RollupSpec, grain: str | int) -> DataFrame
     return states.withColumn("time_bucket", C.bucket_start("time_bucket", int(grain)))
 
 
+def in_range(states: DataFrame, spec: RollupSpec, start: str, end: str) -> DataFrame:
+    """State rows of ``[start, end)``; bounds within a bucket are refused, as a state cannot be split."""
+    width = 3600 if spec.name.startswith("1h") else 300
+    for bound in (start, end):
+        at = datetime.fromisoformat(bound)
+        if (at - datetime.min).total_seconds() % width:
+            raise ValueError(f"{bound} is not a bucket bound of {spec.table}")
+    return states.where((F.col("time_bucket") >= F.lit(start).cast("timestamp_ntz"))
+                        & (F.col("time_bucket") < F.lit(end).cast("timestamp_ntz")))
+
+
 def summarize_range(states: DataFrame, spec: RollupSpec, start: str, end: str,
                     mode: str = S.EXACT, grain: str | int | None = None,
                     k: int = S.DEFAULT_SKETCH_K) -> DataFrame:
@@ -210,9 +222,7 @@ def summarize_range(states: DataFrame, spec: RollupSpec, start: str, end: str,
     whole range into one row per project (and operation). Sums are widened
     to decimal so that long ranges cannot overflow.
     """
-    lo = F.lit(start).cast("timestamp_ntz")
-    hi = F.lit(end).cast("timestamp_ntz")
-    picked = states.where((F.col("time_bucket") >= lo) & (F.col("time_bucket") < hi))
+    picked = in_range(states, spec, start, end)
     base = [c for c in spec.keys if c != "time_bucket"]
     if grain is None:
         keys = base

@@ -38,7 +38,15 @@ RAW_EXPIRY_AS_OF = "2040-03-20 00:00:00"     # expire_logs
 MAINTENANCE_AS_OF = "2040-03-15 12:00:00"    # expire_rollups, retention_maintenance
 DOWNSAMPLE_AS_OF = "2040-03-16 00:00:00"     # downsample_metrics
 EXPORT_BATCH_SIZE = 100_000                  # export_csv_batches
-ARRIVAL_BATCH_ROWS = 20_000                  # rows per arrival batch when replaying a table as batches
+ARRIVAL_BATCHES = 31                         # most batches when a table is replayed as it arrived, one a day
+ARRIVAL_BATCH_ROWS = 20_000                  # least rows of such a batch
+STATES_START = "2040-02-29 22:00:00"         # rollup_range_from_states
+STATES_END = "2040-03-10 05:00:00"
+PATTERN_RULES = (                            # downsample_by_patterns
+    T.DownsampleRule("^(ads[.])?click_cost", "min", ((0, 3600), (86400, 60)), pattern=True),
+    T.DownsampleRule("[.](latency_ms|queue_depth)", "max", ((0, 60), (86400, 300)), pattern=True),
+    T.DownsampleRule(None, "max", ((0, 60), (3600, 300), (86400, 3600))),
+)
 TOP_N = 10
 
 
@@ -46,16 +54,18 @@ def _store(spark: SparkSession, name: str, mode: str = S.EXACT) -> Store:
     return Store(spark, new_work_dir(spark, name), buckets=16, mode=mode)
 
 
-def _arrival_batches(spark: SparkSession, data_dir: str, rows_per_batch: int = ARRIVAL_BATCH_ROWS) -> DataFrame:
-    """Raw rows tagged with an arrival batch: consecutive runs of rows in load order.
+def _arrival_batches(spark: SparkSession, data_dir: str, name: str = "operation_logs") -> DataFrame:
+    """Raw rows tagged with an arrival batch: runs of rows in load order, at most ARRIVAL_BATCHES of them.
 
     Later batches carry the late rows that file order mixes in, so their
     states land in buckets that earlier batches already wrote.
     """
-    df = logs_in_arrival_order(spark, data_dir)
-    batch = F.format_string("arrival-%s-%06d", F.col("file_name"),
-                            (F.col("row_index") / F.lit(rows_per_batch)).cast("long"))
-    return df.select(batch.alias("batch"), *LOG_COLUMNS)
+    df = logs_in_arrival_order(spark, data_dir, name)
+    rows = df.agg(F.count(F.lit(1))).first()[0]
+    per_batch = max(ARRIVAL_BATCH_ROWS, -(-rows // ARRIVAL_BATCHES))
+    # Every file starts at a batch of its own, so that many files spread over all batches.
+    run = F.xxhash64("file_name") + (F.col("row_index") / F.lit(per_batch)).cast("long")
+    return df.select(F.format_string("arrival-%02d", F.pmod(run, F.lit(ARRIVAL_BATCHES))).alias("batch"), *LOG_COLUMNS)
 
 
 # ---------------------------------------------------------------------------
@@ -63,11 +73,12 @@ def _arrival_batches(spark: SparkSession, data_dir: str, rows_per_batch: int = A
 # ---------------------------------------------------------------------------
 
 def _rollup_job(spark: SparkSession, data_dir: str, spec: RollupSpec, mode: str) -> DataFrame:
-    """Store each arrival batch's states in the rollup's state table; read final numbers."""
+    """Store each arrival batch's states in the rollup's state table; read final numbers through its client view."""
     store = _store(spark, f"rollup-{spec.name}-{mode}", mode)
     batches = _arrival_batches(spark, data_dir)
     store.append_states(spec, R.build_states(batches, spec, mode, store.k, extra_keys=["batch"]), None)
-    return store.rollup(spec)
+    store.publish_views()
+    return spark.table(f"analytics.{spec.table}")
 
 
 def rollup_5m(spark, data_dir):
@@ -114,7 +125,9 @@ def project_daily_summary(spark, data_dir):
 
 def reroll_5m_to_hourly(spark, data_dir):
     """Hourly project figures merged from five-minute states."""
-    states = R.build_states(logs(spark, data_dir), ROLLUP_5M)
+    store = _store(spark, "reroll")
+    store.append_states(ROLLUP_5M, R.build_states(logs(spark, data_dir), ROLLUP_5M), "load-1")
+    states = store.read_states(ROLLUP_5M)
     hourly = R.merge_states(R.rebucket(states, ROLLUP_5M, 3600), ROLLUP_5M)
     return R.finalize_states(hourly, ROLLUP_5M).select(
         "project_id", "time_bucket", "request_size_avg", "response_size_avg", "response_size_max",
@@ -211,6 +224,47 @@ def rollup_from_sql(spark, data_dir):
         f"  FROM analytics_internal.{spec.table} GROUP BY project_id, operation_name, to_date(time_bucket))")
 
 
+def rollup_range_from_states(spark, data_dir):
+    """Latency and errors over a range of whole hours in four groupings, from the published hourly states."""
+    store = _store(spark, "range")
+    spec = ROLLUP_1H_PER_OP
+    store.append_states(spec, R.build_states(logs(spark, data_dir), spec), "load-1")
+    store.publish_views()
+    states = R.in_range(spark.table(f"analytics_internal.{spec.table}"), spec, STATES_START, STATES_END)
+    states = R.rebucket(states, spec, "day").withColumn("grouping", F.lit(""))
+    columns = {"project_id": "string", "operation_name": "string", "day": "date"}
+    out = None
+    for name, keys in {"all": [], "project": ["project_id"], "operation": ["operation_name"],
+                       "project_day": ["project_id", "day"]}.items():
+        keys = ["grouping", *keys]
+        figures = R.finalize_states(R.merge_states(states, spec, keys=keys, wide_sums=True), spec, keys=keys)
+        part = figures.select(
+            F.lit(name).alias("grouping"), *[F.col(c) if c in keys else F.lit(None).cast(kind).alias(c) for c, kind in columns.items()],
+            "latency_avg", "latency_p90", "latency_p99", "err_count", "count")
+        out = part if out is None else out.unionByName(part)
+    return out
+
+
+def hot_tenant_rollup_skew(spark, data_dir):
+    """All four rollups of a log table that one tenant dominates, merged from partial states of many batches."""
+    store = _store(spark, "hot-tenant")
+    batches = _arrival_batches(spark, data_dir, "hot_tenant_logs")
+    run_concurrently(spark, [lambda spec=spec: store.append_states(
+        spec, R.build_states(batches, spec, extra_keys=["batch"]), None) for spec in ROLLUPS])
+    columns = {"request_size_avg": "double", "response_size_avg": "double", "response_size_max": "bigint",
+               "response_size_p90": "double", "response_size_p99": "double", "latency_avg": "double",
+               "latency_max": "bigint", "latency_p90": "double", "latency_p99": "double", "err_count": "bigint",
+               "count": "bigint"}
+    out = None
+    for spec in ROLLUPS:
+        figures = store.rollup(spec)
+        known = {"operation_name": "string"} | columns
+        part = figures.select(F.lit(spec.name).alias("rollup"), "project_id", "time_bucket", *[
+            F.col(c) if c in figures.columns else F.lit(None).cast(kind).alias(c) for c, kind in known.items()])
+        out = part if out is None else out.unionByName(part)
+    return out
+
+
 def publish_sql_views(spark, data_dir):
     """Publish the client views (twice, to show it is repeatable) and count their rows."""
     store = _store(spark, "publish")
@@ -232,6 +286,10 @@ def error_rate_hourly(spark, data_dir):
     return A.error_rate_hourly(logs(spark, data_dir))
 
 
+def error_incidents(spark, data_dir):
+    return A.error_incidents(logs(spark, data_dir))
+
+
 def error_code_breakdown(spark, data_dir):
     return A.error_code_breakdown(logs(spark, data_dir))
 
@@ -453,6 +511,12 @@ def generate_logs(spark, data_dir):
                     start=start, seed=0)
 
 
+def downsample_by_patterns(spark, data_dir):
+    """Metric points downsampled by age, with rules chosen by regular expressions on the name."""
+    points = T.downsample_by_age(table(spark, data_dir, "metric_points"), DOWNSAMPLE_AS_OF, PATTERN_RULES)
+    return points.select("metric", "precision_s", "bucket", T.applied_rule(PATTERN_RULES).alias("rule"), "value", "points")
+
+
 def downsample_metrics(spark, data_dir):
     return T.downsample_by_age(table(spark, data_dir, "metric_points"), DOWNSAMPLE_AS_OF)
 
@@ -514,30 +578,30 @@ def _stream_twice(start) -> None:
 
 def stream_ingest_logs(spark, data_dir):
     """Stream the raw table into the store (stopped and restarted); read the store back."""
-    from oplens.streaming.ingest import ingest_raw, read_log_stream
+    from oplens.streaming.ingest import ingest_raw, read_log_table_stream
     store = _store(spark, "stream-raw")
     ckpt = f"{store.root}/_checkpoints/raw"
-    _stream_twice(lambda: ingest_raw(read_log_stream(spark, data_dir, "operation_logs.parquet"), store, ckpt,
+    _stream_twice(lambda: ingest_raw(read_log_table_stream(spark, f"{data_dir}/operation_logs.parquet"), store, ckpt,
                                      available_now=True))
     return store.read_raw().select(*LOG_COLUMNS)
 
 
 def stream_maintain_rollups(spark, data_dir):
     """Stream raw rows into the store and all four rollups; the hourly project rollup."""
-    from oplens.streaming.ingest import maintain_rollups, read_log_stream
+    from oplens.streaming.ingest import maintain_rollups, read_log_table_stream
     store = _store(spark, "stream-rollups")
     ckpt = f"{store.root}/_checkpoints/rollups"
-    _stream_twice(lambda: maintain_rollups(read_log_stream(spark, data_dir, "operation_logs.parquet"), store,
+    _stream_twice(lambda: maintain_rollups(read_log_table_stream(spark, f"{data_dir}/operation_logs.parquet"), store,
                                            ckpt, available_now=True))
     return store.rollup(ROLLUP_1H)
 
 
 def stream_per_op_rollups(spark, data_dir):
     """Stream raw rows into the five-minute per-operation rollup only; its final figures."""
-    from oplens.streaming.ingest import maintain_rollups, read_log_stream
+    from oplens.streaming.ingest import maintain_rollups, read_log_table_stream
     store = _store(spark, "stream-per-op")
     ckpt = f"{store.root}/_checkpoints/per-op"
-    _stream_twice(lambda: maintain_rollups(read_log_stream(spark, data_dir, "operation_logs.parquet"), store,
+    _stream_twice(lambda: maintain_rollups(read_log_table_stream(spark, f"{data_dir}/operation_logs.parquet"), store,
                                            ckpt, rollups=[ROLLUP_5M_PER_OP], with_raw=False, available_now=True))
     return store.rollup(ROLLUP_5M_PER_OP)
 

@@ -21,7 +21,7 @@ def logs(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema(LOG_SCHEMA).parquet(f"{data_dir.rstrip('/')}/operation_logs.parquet").select(*LOG_COLUMNS)
 
 
-def logs_in_arrival_order(spark: SparkSession, data_dir: str) -> DataFrame:
+def logs_in_arrival_order(spark: SparkSession, data_dir: str, name: str = "operation_logs") -> DataFrame:
     """The raw log table with ``arrival``: (file, row position) order in which rows were loaded."""
-    df = spark.read.schema(LOG_SCHEMA).parquet(f"{data_dir.rstrip('/')}/operation_logs.parquet")
+    df = spark.read.schema(LOG_SCHEMA).parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
     return df.select(*LOG_COLUMNS, "_metadata.file_name", "_metadata.row_index")

@@ -8,7 +8,7 @@ from oplens.plans.reference_sql import reference_sql
 from oplens.testing import multiset_diff
 
 TABLES = ["operation_logs", "log_csv_lines", "generator_csv_lines", "legacy_operation_logs", "metric_points",
-          "query_catalog"]
+          "query_catalog", "hot_tenant_logs"]
 # Jobs that write a store or run streams are slower; they run on the smallest scale.
 NAMES = sorted(reference_sql())
 
