@@ -9,5 +9,5 @@ precise AS (
   FROM tagged)
 SELECT metric, precision_s::INT AS precision_s, bucket, rule,
        CASE WHEN rule = 1 THEN min(value) ELSE max(value) END AS value, count(*) AS points
-FROM (SELECT *, make_timestamp((epoch_us(ts) // (precision_s * 1000000)) * precision_s * 1000000) AS bucket FROM precise)
+FROM (SELECT *, make_timestamp((epoch_us(ts) // (precision_s::BIGINT * 1000000)) * precision_s::BIGINT * 1000000) AS bucket FROM precise)
 GROUP BY metric, precision_s, bucket, rule
