@@ -35,7 +35,7 @@ FRAME_IDS, FILE_IDS = 1 << 17, 1 << 28
 L, N, S = "A-Za-z\xaa\xb5\xba\xc0-\xd6\xd8-\xf6\xf8-\xff", "0-9\xb2\xb3\xb9\xbc-\xbe", " \t-\r\x85\xa0"
 WORDS = re.compile(rf" ?[{L}]+|'(?:[stmd]|re|ve|ll)| ?[{N}]+| ?[^{L}{N}{S}]+|[{S}]+(?![^{S}])|[{S}]+")
 #: Distinct words whose ids a task remembers.
-REMEMBERED = 1_000_000
+REMEMBERED = 500_000
 NO_ID = np.iinfo(np.int64).min
 
 
@@ -129,8 +129,8 @@ def write(docs: DataFrame, path: str, tokenizer_file: str, *, doc_id: str = "doc
 
     def files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = encoder(tokenizer_file)
-        rows = ((b, NO_ID if i is None else i, t or "") for batch in batches
-                for b, i, t in zip(*(column.to_pylist() for column in batch.columns)))
+        rows = ((b, NO_ID if i is None else i, t or "") for batch in batches for at in range(0, batch.num_rows, 128)
+                for b, i, t in zip(*(column.to_pylist() for column in batch.slice(at, 128).columns)))
         row = next(rows, None)
         while row is not None:
             bucket, part, more = row[0], 0, True
