@@ -35,7 +35,7 @@ FRAME_IDS, FILE_IDS = 1 << 17, 1 << 28
 L, N, S = "A-Za-z\xaa\xb5\xba\xc0-\xd6\xd8-\xf6\xf8-\xff", "0-9\xb2\xb3\xb9\xbc-\xbe", " \t-\r\x85\xa0"
 WORDS = re.compile(rf" ?[{L}]+|'(?:[stmd]|re|ve|ll)| ?[{N}]+| ?[^{L}{N}{S}]+|[{S}]+(?![^{S}])|[{S}]+")
 #: Distinct words whose ids a task remembers.
-REMEMBERED = 500_000
+REMEMBERED = 700_000
 NO_ID = np.iinfo(np.int64).min
 
 
@@ -53,8 +53,7 @@ class Encoder:
         self.known: dict[str, bytes] = {}
 
     def _ids(self, texts: list[str]) -> list[bytes]:
-        return [np.array(e.ids, "<u4").tobytes()
-                for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        return [struct.pack(f"<{len(e)}I", *e.ids) for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
     def __call__(self, text: str) -> bytes:
         try:
