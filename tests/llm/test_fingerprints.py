@@ -1,9 +1,6 @@
-import hashlib
-
 from pyspark.sql import functions as F
 
 from oplens.llm import fingerprints as fp
-from oplens.llm.queries import document_fingerprints
 
 
 def prints(spark, texts):
@@ -33,33 +30,3 @@ def test_likeness_follows_the_share_of_common_word_pairs(spark):
     df = spark.createDataFrame([(got[0], got[i]) for i in range(5)], "a array<long>, b array<long>")
     same, half, none, empty, long = [r[0] for r in df.select(fp.likeness("a", "b")).collect()]
     assert same == 1 and abs(half - 0.5) < 0.3 and none < 0.35 and half > none and empty < 0.35 and long < 0.35
-
-
-def test_edited_documents_match_a_plain_loop(spark, tmp_path):
-    texts = ["first line\nsecond é line", "", None, "x", "long " * 50, "Ünïcode 𝒳 text", "x"]
-    ids = [3, 5, 8, 13, 21, 34, 55]
-    spark.createDataFrame(list(zip(ids, texts)), "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
-    got = {r.doc_id: r for r in document_fingerprints(spark, str(tmp_path)).collect()}
-    assert sorted(got) == ids
-    plain = [t or "" for t in texts]
-    for i, t in enumerate(plain):
-        half = len(t) // 2
-        edited = t[:len(t) - half] + plain[(i + 1) % len(plain)][:half]
-        row = got[ids[i]]
-        assert row.n_chars == len(t) and row.edited_sha256 == hashlib.sha256(edited.encode()).hexdigest()
-        assert (row.fingerprint == row.edited_fingerprint) == (t == edited)
-        assert 0 <= row.near_edited <= 1 and 0 <= row.near_next <= 1
-    assert got[13].fingerprint == got[55].fingerprint
-
-
-def test_neighbours_are_found_across_buckets(spark, data_root):
-    rows = spark.read.parquet(f"{data_root}/sf0.1/documents.parquet").select("doc_id", "text").orderBy("doc_id").collect()
-    got = {r.doc_id: r for r in document_fingerprints(spark, f"{data_root}/sf0.1").select(
-        "doc_id", "edited_sha256", "near_edited", "near_next").collect()}
-    assert len(got) == len(rows)
-    for i, r in enumerate(rows):
-        text, after = r.text or "", rows[(i + 1) % len(rows)].text or ""
-        half = len(text) // 2
-        edited = text[:len(text) - half] + after[:half]
-        assert got[r.doc_id].edited_sha256 == hashlib.sha256(edited.encode()).hexdigest()
-    assert sum(g.near_edited > g.near_next for g in got.values()) > 0.95 * len(got)
