@@ -2,23 +2,28 @@
 
 A rollup stores *partial* states: each batch appends its own state rows, and
 readers merge the rows of a key before turning them into numbers. The
-expressions are kept as SQL text so that one definition serves DataFrame
-code (through ``F.expr``) and the published catalog views.
+statements are kept as SQL text so that one definition serves DataFrame
+code and the published catalog views.
 
 State columns per measured column ``x``:
 
 * average: ``x_sum`` and ``x_n`` (sum and count of non-null values)
 * maximum: ``x_max``
-* quantiles: ``x_q``, either an exact value histogram
-  ``array<struct<v:bigint,n:bigint>>`` or a KLL sketch (``binary``)
+* quantiles, in sketch mode: ``x_q``, a KLL sketch (``binary``)
 
-plus ``err_count`` and ``count``.
+plus ``err_count`` and ``count``. In exact mode, a key has one such row and
+beside it one row per distinct value: ``measure`` names the column, ``value``
+is the value and ``n`` how often it occurred. On these value rows the counts
+are 0 and the sums NULL, so plain ``sum`` and ``max`` over all rows of a key
+are right, and so is ``percentile(value, 0.99, n)`` over those of a measure.
 """
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
+from oplens.functions.quantiles import quantile_of, ranked_values_sql, value_at
 from oplens.schema import RollupSpec
 
 EXACT = "exact"
@@ -29,6 +34,8 @@ QUANTILE_MODES = (EXACT, SKETCH)
 # sketch stays far below 1%, while a sketch stays a few kilobytes.
 DEFAULT_SKETCH_K = 800
 
+VALUE_COLUMNS = ["measure", "value", "n"]
+
 
 @dataclass(frozen=True)
 class Measure:
@@ -51,98 +58,84 @@ def measures(spec: RollupSpec) -> list[Measure]:
     ]
 
 
-def state_columns(spec: RollupSpec) -> list[str]:
-    """Names of the state columns of a rollup, after its keys."""
+def scalar_columns(spec: RollupSpec) -> list[str]:
+    """Names of the sums, counts and maxima of a rollup."""
     cols: list[str] = []
     for m in measures(spec):
         if m.avg:
             cols += [f"{m.column}_sum", f"{m.column}_n"]
         if m.max:
             cols.append(f"{m.column}_max")
-        if m.quantiles:
-            cols.append(f"{m.column}_q")
     return cols + ["err_count", "count"]
 
 
-def _pct(p: float) -> str:
-    """Column suffix of a quantile level: 0.9 -> p90, 0.99 -> p99, 0.5 -> p50."""
-    s = f"{p:.4f}".split(".")[1].rstrip("0")
-    return "p" + (s if len(s) >= 2 else s.ljust(2, "0"))
+def state_columns(spec: RollupSpec, mode: str = EXACT) -> list[str]:
+    """Names of the state columns of a rollup, after its keys."""
+    sketches = [f"{m.column}_q" for m in measures(spec) if m.quantiles]
+    return scalar_columns(spec) + (sketches if mode == SKETCH else VALUE_COLUMNS)
+
 
+def quantile_column(column: str, p: float) -> str:
+    """Name of a quantile column: latency at 0.9 -> latency_p90, at 0.5 -> latency_p50."""
+    return f"{column}_p" + f"{p:.4f}".split(".")[1].rstrip("0").ljust(2, "0")
 
-# ---------------------------------------------------------------------------
-# Merge: many state rows of a key -> one state row (SQL aggregate expressions)
-# ---------------------------------------------------------------------------
 
-def merge_exprs(spec: RollupSpec, mode: str, k: int = DEFAULT_SKETCH_K,
-                wide_sums: bool = False) -> list[tuple[str, str]]:
-    """Aggregate expressions that fold state rows, as (sql, alias) pairs.
+def _levels(spec: RollupSpec) -> dict[str, tuple[float, ...]]:
+    return {m.column: m.quantiles for m in measures(spec) if m.quantiles}
+
+
+def merge_exprs(spec: RollupSpec, wide_sums: bool = False) -> list[tuple[str, str]]:
+    """Aggregate expressions that fold the scalar states of a key, as (sql, alias) pairs.
 
     ``wide_sums`` widens sums to ``decimal(38,0)`` for merges over long
     ranges, where a ``bigint`` sum of maximal 32-bit values could overflow.
-    In exact mode the histograms are concatenated; the finalizer tolerates
-    repeated values, and :func:`oplens.operators.rollups.compact_states`
-    folds them when a table is compacted.
     """
-    out: list[tuple[str, str]] = []
-    for m in measures(spec):
-        c = m.column
-        if m.avg:
-            s = f"CAST({c}_sum AS DECIMAL(38,0))" if wide_sums else f"{c}_sum"
-            out += [(f"sum({s})", f"{c}_sum"), (f"sum({c}_n)", f"{c}_n")]
-        if m.max:
-            out.append((f"max({c}_max)", f"{c}_max"))
-        if m.quantiles:
-            if mode == SKETCH:
-                out.append((f"kll_merge_agg_bigint({c}_q, {k})", f"{c}_q"))
-            else:
-                out.append((f"flatten(collect_list({c}_q))", f"{c}_q"))
-    out += [("sum(err_count)", "err_count"), ("sum(`count`)", "count")]
+    out = []
+    for c in scalar_columns(spec):
+        if c.endswith("_max"):
+            out.append((f"max({c})", c))
+        elif c.endswith("_sum") and wide_sums:
+            out.append((f"sum(CAST({c} AS DECIMAL(38,0)))", c))
+        else:
+            out.append((f"sum(`{c}`)", c))
     return out
 
 
-# ---------------------------------------------------------------------------
-# Finalize: one merged state row -> numbers (SQL scalar expressions)
-# ---------------------------------------------------------------------------
+def merged_sql(spec: RollupSpec, mode: str, source: str, keys: Sequence[str], k: int = DEFAULT_SKETCH_K,
+               wide_sums: bool = False, levels: Mapping[str, Sequence[float]] | None = None) -> str:
+    """Query that merges all state rows of ``source`` with equal ``keys`` into one row.
 
-def avg_sql(column: str) -> str:
-    """Mean from an average state; NULL when no value was seen."""
-    return f"CASE WHEN {column}_n > 0 THEN CAST({column}_sum AS DOUBLE) / {column}_n END"
-
-
-def quantile_decimals(p: float) -> int:
-    """Decimal places of an exact quantile of integers at level ``p``.
-
-    The interpolation position ``p * (n - 1)`` has no more decimals than
-    ``p``, so neither has the interpolated value; rounding to them removes
-    only floating-point noise (884.9999999999999 becomes 885.0).
+    Its columns are the keys, the scalar states and one ``<column>_p<level>``
+    per quantile: those of the rollup, or ``levels`` by measured column.
     """
-    text = repr(float(p))
-    return len(text.split(".")[1].rstrip("0")) if "." in text and "e" not in text else 10
-
+    levels = _levels(spec) if levels is None else levels
+    names = ", ".join(f"`{c}`" for c in keys)
+    scalars = ", ".join(f"{e} AS `{a}`" for e, a in merge_exprs(spec, wide_sums))
+    kept = ", ".join(f"`{c}`" for c in scalar_columns(spec))
+    if mode == SKETCH:
+        sketches = ", ".join(f"kll_merge_agg_bigint({c}_q, {k}) AS {c}_q" for c in levels)
+        figures = ", ".join(f"{sketch_quantile_sql(f'{c}_q', p)} AS {quantile_column(c, p)}"
+                            for c, ps in levels.items() for p in ps)
+        return f"SELECT {names}, {kept}, {figures} FROM (SELECT {names}, {scalars}, {sketches} FROM {source} GROUP BY {names})"
+    ranked = ranked_values_sql(source, [*keys, "measure"], sorted({p for ps in levels.values() for p in ps}))
+    none = ", ".join(f"NULL AS `{c}`" for c in scalar_columns(spec))
+    parts, figures = [], []
+    for c, ps in levels.items():
+        here = f"measure = '{c}'"
+        parts.append(f"max(total) FILTER (WHERE {here}) AS {c}_total")
+        for p in ps:
+            q = quantile_column(c, p)
+            parts += [f"{value_at(p, 'floor')} FILTER (WHERE {here}) AS {q}_lo",
+                      f"{value_at(p, 'ceil')} FILTER (WHERE {here}) AS {q}_hi"]
+            figures.append(f"{quantile_of(p, f'{q}_lo', f'{q}_hi', f'{c}_total')} AS {q}")
+    return (f"SELECT {names}, {kept}, {', '.join(figures)} FROM (SELECT {names}, {scalars}, {', '.join(parts)} FROM ("
+            f"SELECT {names}, {kept}, NULL AS measure, NULL AS value, NULL AS total, NULL AS upto FROM {source} WHERE measure IS NULL "
+            f"UNION ALL SELECT {names}, {none}, measure, value, total, upto FROM ({ranked})) GROUP BY {names})")
 
-def histogram_quantile_sql(hist: str, p: float) -> str:
-    """Exact quantile at level ``p`` of a value histogram, by linear interpolation.
 
-    Position ``p * (n - 1)`` in the sorted multiset, counted from 0, as
-    Spark's ``percentile``: the values at the floor and the ceiling of the
-    position are interpolated. One pass over the sorted histogram; the total
-    is computed once and carried in the accumulator. Repeated values in the
-    histogram are allowed. NULL for an empty histogram.
-    """
-    pd = f"CAST({p!r} AS DOUBLE)"
-    pos = f"({pd} * (a.t - 1))"
-    return (
-        f"aggregate(array_sort({hist}), "
-        f"named_struct('t', aggregate({hist}, 0L, (s, x) -> s + x.n), 'c', 0L, "
-        f"'lo', CAST(NULL AS BIGINT), 'hi', CAST(NULL AS BIGINT)), "
-        f"(a, x) -> named_struct('t', a.t, 'c', a.c + x.n, "
-        f"'lo', IF(a.lo IS NULL AND a.c + x.n > CAST(floor({pos}) AS BIGINT), x.v, a.lo), "
-        f"'hi', IF(a.hi IS NULL AND a.c + x.n > CAST(ceil({pos}) AS BIGINT), x.v, a.hi)), "
-        f"a -> CASE WHEN a.t IS NULL OR a.t = 0 THEN CAST(NULL AS DOUBLE) "
-        f"WHEN floor({pos}) = ceil({pos}) OR a.lo = a.hi THEN CAST(a.lo AS DOUBLE) "
-        f"ELSE round((ceil({pos}) - {pos}) * a.lo + ({pos} - floor({pos})) * a.hi, {quantile_decimals(p)}) END)"
-    )
+def avg_sql(column: str) -> str:
+    """Mean from an average state; NULL when no value was seen."""
+    return f"CASE WHEN {column}_n > 0 THEN CAST({column}_sum AS DOUBLE) / {column}_n END"
 
 
 def sketch_quantile_sql(sketch: str, p: float) -> str:
@@ -154,12 +147,8 @@ def sketch_quantile_sql(sketch: str, p: float) -> str:
             f"THEN CAST(kll_sketch_get_quantile_bigint({sketch}, CAST({p!r} AS DOUBLE)) AS DOUBLE) END")
 
 
-def quantile_sql(state: str, p: float, mode: str) -> str:
-    return sketch_quantile_sql(state, p) if mode == SKETCH else histogram_quantile_sql(state, p)
-
-
-def finalize_exprs(spec: RollupSpec, mode: str) -> list[tuple[str, str]]:
-    """Scalar expressions turning a merged state row into the client columns.
+def finalize_exprs(spec: RollupSpec) -> list[tuple[str, str]]:
+    """Scalar expressions turning a merged row into the client columns.
 
     Output order follows the client table: averages, maximum and quantiles
     per measured column, then ``err_count`` and ``count``.
@@ -171,20 +160,12 @@ def finalize_exprs(spec: RollupSpec, mode: str) -> list[tuple[str, str]]:
             out.append((avg_sql(c), f"{c}_avg"))
         if m.max:
             out.append((f"{c}_max", f"{c}_max"))
-        for p in m.quantiles:
-            out.append((quantile_sql(f"{c}_q", p, mode), f"{c}_{_pct(p)}"))
-    out += [("coalesce(err_count, 0L)", "err_count"), ("coalesce(`count`, 0L)", "count")]
-    return out
-
-
-def quantile_column_name(column: str, p: float) -> str:
-    return f"{column}_{_pct(p)}"
+        out += [(quantile_column(c, p), quantile_column(c, p)) for p in m.quantiles]
+    return out + [("err_count", "err_count"), ("`count`", "count")]
 
 
 def client_view_sql(spec: RollupSpec, mode: str, source: str, k: int = DEFAULT_SKETCH_K) -> str:
     """SQL of a client view: merge the state rows of each key, then finalize."""
-    keys = ", ".join(f"`{k_}`" for k_ in spec.keys)
-    merged = ", ".join(f"{e} AS `{a}`" for e, a in merge_exprs(spec, mode, k))
-    final = ", ".join(f"{e} AS `{a}`" for e, a in finalize_exprs(spec, mode))
-    return (f"SELECT {keys}, {final} FROM "
-            f"(SELECT {keys}, {merged} FROM {source} GROUP BY {keys})")
+    keys = ", ".join(f"`{c}`" for c in spec.keys)
+    final = ", ".join(f"{e} AS `{a}`" for e, a in finalize_exprs(spec))
+    return f"SELECT {keys}, {final} FROM ({merged_sql(spec, mode, source, spec.keys, k)})"

@@ -148,7 +148,7 @@ def project_daily_summary_from_states(merged_daily: DataFrame) -> DataFrame:
         F.coalesce(F.col("request_size_sum"), F.lit(0)).cast("decimal(38,0)").alias("request_bytes"),
         F.coalesce(F.col("response_size_sum"), F.lit(0)).cast("decimal(38,0)").alias("response_bytes"),
         F.expr(S.avg_sql("latency")).alias("latency_avg"), "latency_max",
-        F.expr(S.histogram_quantile_sql("latency_q", 0.99)).alias("latency_p99"))
+        "latency_p99")
 
 
 def transport_consistency(logs: DataFrame) -> DataFrame:

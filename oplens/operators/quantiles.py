@@ -1,67 +1,42 @@
-"""Exact quantiles over large groups, distributed.
-
-Exact percentiles need every value of a group. Shipping raw rows of a large
-tenant to one task would not scale, so values are first pre-aggregated into
-``(keys, value) -> count`` rows. That first shuffle is keyed by the value
-too, so a hot group is spread over many tasks, and map-side partial
-aggregation collapses repeated values before anything moves. The second
-stage folds at most *distinct values* per group with Spark's ``percentile``
-(which accepts a frequency column and itself aggregates partially).
-Counts, error counts, sums and maxima ride along in the same two stages, so
-no join is needed.
-"""
+"""Exact quantiles and simple statistics of one column per group of raw rows."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from oplens.functions.states import quantile_decimals
+from oplens.functions.quantiles import quantile_of, ranked_values_sql, value_at
 
 
 def value_histogram_stats(df: DataFrame, keys: Sequence[str], value: str,
-                          probs: Sequence[float] = (), *, with_errors: bool = True,
-                          wide_sum: bool = True) -> DataFrame:
-    """Per group of ``keys``: exact quantiles and simple statistics of ``value``.
+                          probs: Sequence[float], *, with_errors: bool = True) -> DataFrame:
+    """Per group of ``keys``: exact quantiles and simple statistics of ``value``, a whole number.
 
     Output columns: ``keys``, ``count`` (rows), ``err_count`` (rows with a
     non-null ``error``, when ``with_errors``), ``n`` (non-null values),
-    ``sum`` (``decimal(38,0)`` when ``wide_sum``), ``avg``, ``max`` and one
-    ``q{i}`` column per level in ``probs`` (NULL when ``n = 0``). The
-    quantiles interpolate linearly at position ``p * (n - 1)``.
+    ``sum`` (``decimal(38,0)``), ``avg``, ``max`` and one ``q{i}`` column per
+    level in ``probs`` (NULL when ``n = 0``). The quantiles interpolate
+    linearly at position ``p * (n - 1)``. Every aggregation starts before its
+    shuffle, and no task holds all values of a group.
     """
-    keys = list(keys)
-    partial = [F.count(F.lit(1)).alias("_rows")]
-    if with_errors:
-        partial.append(F.count_if(F.col("error").isNotNull()).alias("_errs"))
-    stage1 = df.groupBy(*keys, value).agg(*partial)
-
-    v = F.col(value)
-    nn = F.when(v.isNotNull(), F.col("_rows"))
-    s = v.cast("decimal(38,0)") if wide_sum else v
-    aggs: list[Column] = [
-        F.sum("_rows").alias("count"),
-        F.sum(nn).alias("_n"),
-        F.sum(s * nn).alias("sum"),
-        F.max(v).alias("max"),
-    ]
-    if with_errors:
-        aggs.append(F.sum("_errs").alias("err_count"))
-    if probs:
-        aggs.append(F.percentile(v, F.array(*[F.lit(float(p)) for p in probs]), F.col("_rows")).alias("_q"))
-    out = stage1.groupBy(*keys).agg(*aggs)
-    cols = [F.col(k) for k in keys] + [F.col("count")]
-    if with_errors:
-        cols.append(F.col("err_count"))
-    cols += [
-        F.coalesce(F.col("_n"), F.lit(0)).alias("n"),
-        F.coalesce(F.col("sum"), F.lit(0).cast("decimal(38,0)" if wide_sum else "bigint")).alias("sum"),
-        F.when(F.col("_n") > 0, F.col("sum").cast("double") / F.col("_n")).alias("avg"),
-        F.col("max"),
-    ]
-    for i, p in enumerate(probs):
-        # Integer inputs give multiples of 10^-d at level p; rounding drops float noise.
-        cols.append(F.when(F.col("_n") > 0, F.round(F.col("_q")[i], quantile_decimals(p))).alias(f"q{i}"))
-    return out.select(*cols)
+    names = ", ".join(f"`{k}`" for k in keys)
+    failed = "error IS NOT NULL" if with_errors else "false"
+    rows = df.select(*keys, F.col(value).alias("value"), F.expr(failed).alias("failed"))
+    counts = rows.where("value IS NOT NULL").groupBy(*keys, "value").agg(F.count(F.lit(1)).alias("n"))
+    ends = ", ".join(f"{value_at(p, end)} AS q{i}_{end}" for i, p in enumerate(probs) for end in ("floor", "ceil"))
+    quantiles = ", ".join(f"{quantile_of(p, f'q{i}_floor', f'q{i}_ceil', 'n')} AS q{i}" for i, p in enumerate(probs))
+    errors = "err_count, " if with_errors else ""
+    return df.sparkSession.sql(f"""
+        SELECT {names}, `count`, {errors}n, coalesce(`sum`, 0) AS `sum`, CAST(`sum` AS DOUBLE) / nullif(n, 0) AS `avg`, `max`, {quantiles}
+        FROM (SELECT {names}, sum(`count`) AS `count`, sum(err_count) AS err_count, sum(n) AS n, max(`sum`) AS `sum`,
+                     max(`max`) AS `max`, {ends}
+              FROM (SELECT {names}, count(*) AS `count`, count_if(failed) AS err_count, count(value) AS n,
+                           CAST(sum(CAST(value AS DECIMAL(20,0))) AS DECIMAL(38,0)) AS `sum`, max(value) AS `max`,
+                           NULL AS value, NULL AS total, NULL AS upto
+                    FROM {{rows}} GROUP BY {names}
+                    UNION ALL
+                    SELECT {names}, 0, 0, 0, NULL, NULL, value, total, upto
+                    FROM ({ranked_values_sql('{counts}', list(keys), probs)}))
+              GROUP BY {names})""", rows=rows, counts=counts)

@@ -9,7 +9,7 @@ bucket; readers merge before finalizing.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
@@ -59,130 +59,73 @@ def _build_sketch(rows: DataFrame, spec: RollupSpec, k: int, keys: list[str]) ->
         if m.quantiles:
             aggs.append(F.expr(f"kll_sketch_agg_bigint(`{m.column}`, {k})").alias(f"{m.column}_q"))
     aggs += [F.count_if(F.col("_err")).alias("err_count"), F.count(F.lit(1)).alias("count")]
-    return rows.groupBy(*keys).agg(*aggs).select(*keys, *S.state_columns(spec))
+    return rows.groupBy(*keys).agg(*aggs).select(*keys, *S.state_columns(spec, S.SKETCH))
 
 
 def _build_exact(rows: DataFrame, spec: RollupSpec, keys: list[str]) -> DataFrame:
-    """Exact states with value histograms, from one scan and no join.
-
-    Each row is exploded into one entry per measure: tag 0 carries the row
-    itself (row and error counts, and columns that only need an average);
-    tag ``i`` carries the value of the i-th histogram column as grouping
-    value. The first aggregation groups by (keys, tag, value), which spreads
-    a hot key over tasks and collapses repeated values map-side; the second
-    folds each key's entries into its state row.
+    """Exact states from one scan and one aggregation.
+
+    Each row is exploded into one entry for the scalar states and one per
+    column with quantiles. The aggregation groups by key, measure and value,
+    which spreads a hot key over tasks and counts repeated values before the
+    shuffle.
     """
     ms = S.measures(spec)
-    hist = [m for m in ms if m.quantiles]
-    plain = [m for m in ms if not m.quantiles]
-    entries = [F.struct(F.lit(0).alias("m"), F.lit(None).cast("bigint").alias("g"),
-                        F.col("_err").alias("e"),
-                        *[F.col(m.column).alias(f"x{j}") for j, m in enumerate(plain)])]
-    for i, m in enumerate(hist, start=1):
-        entries.append(F.struct(F.lit(i).alias("m"), F.col(m.column).alias("g"), F.lit(False).alias("e"),
-                                *[F.lit(None).cast("bigint").alias(f"x{j}") for j, _ in enumerate(plain)]))
-    exploded = rows.select(*keys, F.inline(F.array(*entries)))
-    stage1 = exploded.groupBy(*keys, "m", "g").agg(
-        F.count(F.lit(1)).alias("r"),
-        F.count_if(F.col("e")).alias("e"),
-        *[F.sum(f"x{j}").alias(f"s{j}") for j, _ in enumerate(plain)],
-        *[F.count(f"x{j}").alias(f"c{j}") for j, _ in enumerate(plain)],
-    )
-    m_, g = F.col("m"), F.col("g")
-    aggs: list[Column] = []
+    scalars = [m.column for m in ms] + ["_err"]
+    entries = [F.struct(F.lit(None).cast("string").alias("measure"), F.lit(None).cast("bigint").alias("value"),
+                        F.lit(1).alias("_row"), *scalars)]
     for m in ms:
-        c = m.column
-        if m in plain:
-            j = plain.index(m)
-            aggs += [F.sum(F.when(m_ == 0, F.col(f"s{j}"))).alias(f"{c}_sum"),
-                     F.sum(F.when(m_ == 0, F.col(f"c{j}"))).alias(f"{c}_n")]
-            continue
-        i = hist.index(m) + 1
-        here = (m_ == i) & g.isNotNull()
-        if m.avg:
-            aggs += [F.sum(F.when(here, g * F.col("r"))).alias(f"{c}_sum"),
-                     F.sum(F.when(here, F.col("r"))).alias(f"{c}_n")]
-        if m.max:
-            aggs.append(F.max(F.when(here, g)).alias(f"{c}_max"))
-        aggs.append(F.collect_list(F.when(here, F.struct(g.alias("v"), F.col("r").alias("n")))).alias(f"{c}_q"))
-    aggs += [F.sum(F.when(m_ == 0, F.col("e"))).alias("err_count"),
-             F.sum(F.when(m_ == 0, F.col("r"))).alias("count")]
-    out = stage1.groupBy(*keys).agg(*aggs)
-    # Sums and counts over no value are 0, not NULL, so merges add up.
-    fixed = []
-    for c in S.state_columns(spec):
-        if c.endswith("_n") or c in ("err_count", "count"):
-            fixed.append(F.coalesce(F.col(c), F.lit(0).cast("bigint")).alias(c))
-        else:
-            fixed.append(F.col(c))
-    return out.select(*keys, *fixed)
+        if m.quantiles:
+            entries.append(F.struct(F.lit(m.column).alias("measure"), F.col(m.column).alias("value"),
+                                    F.lit(None).cast("int").alias("_row"),
+                                    *[F.lit(None).cast(rows.schema[c].dataType).alias(c) for c in scalars]))
+    exploded = rows.select(*keys, F.inline(F.array(*entries))).where("measure IS NULL OR value IS NOT NULL")
+    aggs: list[Column] = [F.count("value").alias("n"), F.count_if("_err").alias("err_count"), F.count("_row").alias("count")]
+    for m in ms:
+        aggs += [F.sum(m.column).alias(f"{m.column}_sum"), F.count(m.column).alias(f"{m.column}_n"),
+                 F.max(m.column).alias(f"{m.column}_max")]
+    return exploded.groupBy(*keys, "measure", "value").agg(*aggs).select(*keys, *S.state_columns(spec))
 
 
 def merge_states(states: DataFrame, spec: RollupSpec, mode: str = S.EXACT,
-                 keys: Sequence[str] | None = None, k: int = S.DEFAULT_SKETCH_K,
-                 wide_sums: bool = False) -> DataFrame:
-    """Fold all state rows with equal keys into one state row per key."""
-    keys = list(keys or spec.keys)
-    aggs = [F.expr(e).alias(a) for e, a in S.merge_exprs(spec, mode, k, wide_sums)]
-    return states.groupBy(*keys).agg(*aggs)
+                 keys: Sequence[str] | None = None, k: int = S.DEFAULT_SKETCH_K, wide_sums: bool = False,
+                 levels: Mapping[str, Sequence[float]] | None = None) -> DataFrame:
+    """Fold all state rows with equal keys into one row per key: scalar states and quantiles.
+
+    Quantiles are those of the rollup, or ``levels`` by measured column. The
+    states are read several times, so they should be stored, not computed.
+    """
+    return states.sparkSession.sql(
+        S.merged_sql(spec, mode, "{states}", list(keys or spec.keys), k, wide_sums, levels), states=states)
 
 
-def finalize_states(merged: DataFrame, spec: RollupSpec, mode: str = S.EXACT,
-                    keys: Sequence[str] | None = None) -> DataFrame:
-    """Turn merged state rows (one per key) into client numbers."""
-    keys = list(keys or spec.keys)
-    return merged.select(*keys, *[F.expr(e).alias(a) for e, a in S.finalize_exprs(spec, mode)])
+def finalize_states(merged: DataFrame, spec: RollupSpec, keys: Sequence[str] | None = None) -> DataFrame:
+    """Turn merged rows (one per key) into client numbers."""
+    return merged.select(*(keys or spec.keys), *[F.expr(e).alias(a) for e, a in S.finalize_exprs(spec)])
 
 
 def finalize_rollup(states: DataFrame, spec: RollupSpec, mode: str = S.EXACT,
                     k: int = S.DEFAULT_SKETCH_K) -> DataFrame:
     """Merge, then finalize: what a client view of a rollup returns."""
-    return finalize_states(merge_states(states, spec, mode, k=k), spec, mode)
+    return finalize_states(merge_states(states, spec, mode, k=k), spec)
 
 
 def compact_states(states: DataFrame, spec: RollupSpec, mode: str = S.EXACT,
                    k: int = S.DEFAULT_SKETCH_K) -> DataFrame:
     """One state row per key, equivalent to all its partial rows.
 
-    In exact mode repeated values of the histograms are folded, in one scan
-    and two aggregations: each state row expands into one entry for its
-    scalar states (tag 0) and one per histogram value (tag ``i`` for the
-    i-th histogram). The first aggregation groups by (key, tag, value),
-    which keeps a hot key spread out and folds repeated values; the second
-    rebuilds each key's row, so compacted histograms stay as small as the
-    key's distinct values.
+    In exact mode the value rows are folded in the same aggregation, to one
+    per key, measure and distinct value.
     """
+    by = list(spec.keys)
+    aggs = [F.expr(e).alias(a) for e, a in S.merge_exprs(spec)]
     if mode == S.SKETCH:
-        return merge_states(states, spec, mode, k=k)
-    keys = list(spec.keys)
-    hists = [f"{m.column}_q" for m in S.measures(spec) if m.quantiles]
-    scalars = [c for c in S.state_columns(spec) if c not in hists]
-    # Two chained generators (no per-element lambdas): one (tag, entries) pair
-    # per histogram plus tag 0 with a single empty entry, then the entries.
-    hist_type = "array<struct<v:bigint,n:bigint>>"
-    scalar_entry = F.array(F.struct(F.lit(None).cast("bigint").alias("v"), F.lit(None).cast("bigint").alias("n")))
-    tagged = [F.struct(F.lit(0).alias("m"), scalar_entry.cast(hist_type).alias("h"))]
-    tagged += [F.struct(F.lit(i).alias("m"), F.col(h).cast(hist_type).alias("h")) for i, h in enumerate(hists, start=1)]
-    exploded = (states.select(*keys, *scalars, F.inline(F.array(*tagged)))
-                .select(*keys, *scalars, "m", F.inline_outer("h"))
-                .where((F.col("m") == 0) | F.col("n").isNotNull()))
-    tag = F.col("m")
-
-    def first_only(c: str) -> Column:
-        return F.when(tag == 0, F.col(c))
-
-    def merge_scalar(c: str, values: Column) -> Column:
-        return (F.max(values) if c.endswith("_max") else F.sum(values)).alias(c)
-
-    stage1 = exploded.groupBy(*keys, "m", "v").agg(F.sum("n").alias("n"),
-                                                  *[merge_scalar(c, first_only(c)) for c in scalars])
-    folded = stage1.groupBy(*keys).agg(
-        *[merge_scalar(c, first_only(c)) for c in scalars],
-        *[F.collect_list(F.when(tag == i, F.struct(F.col("v"), F.col("n")))).alias(h)
-          for i, h in enumerate(hists, start=1)])
-    return folded.select(*keys, *[
-        F.coalesce(F.col(c), F.lit(0).cast("bigint")).alias(c) if c.endswith("_n") or c in ("err_count", "count")
-        else F.col(c) for c in S.state_columns(spec)])
+        aggs += [F.expr(f"kll_merge_agg_bigint({m.column}_q, {k})").alias(f"{m.column}_q")
+                 for m in S.measures(spec) if m.quantiles]
+    else:
+        by += ["measure", "value"]
+        aggs.append(F.sum("n").alias("n"))
+    return states.groupBy(*by).agg(*aggs).select(*spec.keys, *S.state_columns(spec, mode))
 
 
 def rollup(logs: DataFrame, name: str, mode: str = S.EXACT, k: int = S.DEFAULT_SKETCH_K) -> DataFrame:
@@ -233,13 +176,12 @@ def summarize_range(states: DataFrame, spec: RollupSpec, start: str, end: str,
         picked = rebucket(picked, spec, grain)
         keys = base + ["time_bucket"]
     merged = merge_states(picked, spec, mode, keys=keys, k=k, wide_sums=True)
-    return finalize_states(merged, spec, mode, keys=keys)
+    return finalize_states(merged, spec, keys)
 
 
-def quantile_profile(merged: DataFrame, keys: Sequence[str], column: str,
-                     probs: Sequence[float] = (0.5, 0.9, 0.95, 0.99),
-                     mode: str = S.EXACT) -> DataFrame:
-    """Several quantile levels of ``column`` from one merged state per key."""
-    q = f"{column}_q"
-    return merged.select(*keys, F.col(f"{column}_n").alias("n"),
-                         *[F.expr(S.quantile_sql(q, p, mode)).alias(S._pct(p)) for p in probs])
+def quantile_profile(states: DataFrame, spec: RollupSpec, keys: Sequence[str], column: str,
+                     probs: Sequence[float] = (0.5, 0.9, 0.95, 0.99), mode: str = S.EXACT) -> DataFrame:
+    """Several quantile levels of ``column`` per group of ``keys``, merged from states."""
+    merged = merge_states(states, spec, mode, keys, levels={column: probs})
+    return merged.select(*keys, F.col(f"{column}_n").alias("n"), *[
+        F.col(S.quantile_column(column, p)).alias(S.quantile_column("", p).lstrip("_")) for p in probs])

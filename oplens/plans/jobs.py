@@ -54,6 +54,13 @@ def _store(spark: SparkSession, name: str, mode: str = S.EXACT) -> Store:
     return Store(spark, new_work_dir(spark, name), buckets=16, mode=mode)
 
 
+def _stored_states(spark: SparkSession, data_dir: str, spec: RollupSpec) -> DataFrame:
+    """The raw table's states of one rollup, stored and read back."""
+    store = _store(spark, f"states-{spec.name}")
+    store.append_states(spec, R.build_states(logs(spark, data_dir), spec), "load-1")
+    return store.read_states(spec)
+
+
 def _arrival_batches(spark: SparkSession, data_dir: str, name: str = "operation_logs") -> DataFrame:
     """Raw rows tagged with an arrival batch: runs of rows in load order, at most ARRIVAL_BATCHES of them.
 
@@ -117,7 +124,7 @@ def rollup_1h_per_op_sketch(spark, data_dir):
 
 def project_daily_summary(spark, data_dir):
     """Daily project figures merged from hourly states (sums widened to decimal)."""
-    states = R.build_states(logs(spark, data_dir), ROLLUP_1H)
+    states = _stored_states(spark, data_dir, ROLLUP_1H)
     merged = R.merge_states(R.rebucket(states, ROLLUP_1H, "day"), ROLLUP_1H, keys=["project_id", "day"],
                             wide_sums=True)
     return A.project_daily_summary_from_states(merged)
@@ -125,9 +132,7 @@ def project_daily_summary(spark, data_dir):
 
 def reroll_5m_to_hourly(spark, data_dir):
     """Hourly project figures merged from five-minute states."""
-    store = _store(spark, "reroll")
-    store.append_states(ROLLUP_5M, R.build_states(logs(spark, data_dir), ROLLUP_5M), "load-1")
-    states = store.read_states(ROLLUP_5M)
+    states = _stored_states(spark, data_dir, ROLLUP_5M)
     hourly = R.merge_states(R.rebucket(states, ROLLUP_5M, 3600), ROLLUP_5M)
     return R.finalize_states(hourly, ROLLUP_5M).select(
         "project_id", "time_bucket", "request_size_avg", "response_size_avg", "response_size_max",
@@ -136,16 +141,15 @@ def reroll_5m_to_hourly(spark, data_dir):
 
 def summarize_range(spark, data_dir):
     """Per project, operation and day over a bucket-aligned range, from hourly per-operation states."""
-    states = R.build_states(logs(spark, data_dir), ROLLUP_1H_PER_OP)
+    states = _stored_states(spark, data_dir, ROLLUP_1H_PER_OP)
     out = R.summarize_range(states, ROLLUP_1H_PER_OP, SUMMARY_START, SUMMARY_END, grain="day")
     return out.select("project_id", "operation_name", "day", "latency_avg", "latency_p99", "err_count", "count")
 
 
 def quantile_profile(spark, data_dir):
     """p50, p90, p95 and p99 latency per project and day from one merged state."""
-    states = R.build_states(logs(spark, data_dir), ROLLUP_1H)
-    merged = R.merge_states(R.rebucket(states, ROLLUP_1H, "day"), ROLLUP_1H, keys=["project_id", "day"])
-    return R.quantile_profile(merged, ["project_id", "day"], "latency")
+    states = _stored_states(spark, data_dir, ROLLUP_1H)
+    return R.quantile_profile(R.rebucket(states, ROLLUP_1H, "day"), ROLLUP_1H, ["project_id", "day"], "latency")
 
 
 def compact_rollup_states(spark, data_dir):
@@ -167,7 +171,7 @@ def backfill_rollups(spark, data_dir):
                                  for spec in ROLLUPS])
     parts = []
     for spec in ROLLUPS:
-        merged = R.merge_states(store.read_states(spec), spec)
+        merged = store.rollup(spec)
         parts.append(merged.agg(F.count(F.lit(1)).alias("keys"), F.sum("count").alias("total_count"),
                                 F.sum("err_count").alias("total_err"))
                      .select(F.lit(spec.name).alias("rollup"), "keys", "total_count", "total_err"))
@@ -216,12 +220,10 @@ def rollup_from_sql(spark, data_dir):
     store.ingest_batch(logs(spark, data_dir), "load-1")
     store.publish_views()
     spec = ROLLUP_1H_PER_OP
-    merged = ", ".join(f"{e} AS `{a}`" for e, a in S.merge_exprs(spec, store.mode, wide_sums=True))
-    final = ", ".join(f"{e} AS `{a}`" for e, a in S.finalize_exprs(spec, store.mode))
-    return spark.sql(
-        f"SELECT project_id, operation_name, day, {final} FROM ("
-        f"  SELECT project_id, operation_name, to_date(time_bucket) AS day, {merged}"
-        f"  FROM analytics_internal.{spec.table} GROUP BY project_id, operation_name, to_date(time_bucket))")
+    daily = f"(SELECT *, to_date(time_bucket) AS day FROM analytics_internal.{spec.table})"
+    merged = S.merged_sql(spec, store.mode, daily, ["project_id", "operation_name", "day"], wide_sums=True)
+    final = ", ".join(f"{e} AS `{a}`" for e, a in S.finalize_exprs(spec))
+    return spark.sql(f"SELECT project_id, operation_name, day, {final} FROM ({merged})")
 
 
 def rollup_range_from_states(spark, data_dir):
@@ -237,7 +239,7 @@ def rollup_range_from_states(spark, data_dir):
     for name, keys in {"all": [], "project": ["project_id"], "operation": ["operation_name"],
                        "project_day": ["project_id", "day"]}.items():
         keys = ["grouping", *keys]
-        figures = R.finalize_states(R.merge_states(states, spec, keys=keys, wide_sums=True), spec, keys=keys)
+        figures = R.finalize_states(R.merge_states(states, spec, keys=keys, wide_sums=True), spec, keys)
         part = figures.select(
             F.lit(name).alias("grouping"), *[F.col(c) if c in keys else F.lit(None).cast(kind).alias(c) for c, kind in columns.items()],
             "latency_avg", "latency_p90", "latency_p99", "err_count", "count")
@@ -559,7 +561,7 @@ def retention_maintenance(spark, data_dir):
         F.lit("raw").alias("table_name"), "rows_kept", F.col("rows_kept").alias("state_rows"))
     parts = [raw]
     for spec in ROLLUPS:
-        st = store.read_states(spec)
+        st = store.read_states(spec).where("measure IS NULL")
         per_key = st.groupBy(*spec.keys).agg(F.count(F.lit(1)).alias("_n"))
         counts = per_key.agg(F.count(F.lit(1)).alias("rows_kept"), F.coalesce(F.sum("_n"), F.lit(0)).alias("state_rows"))
         parts.append(counts.select(F.lit(spec.name).alias("table_name"), "rows_kept", "state_rows"))

@@ -78,9 +78,6 @@ GENERATOR_HEADER: list[str] = [
 # The only table a CSV batch file may target.
 LOG_TABLE = "operation_logs"
 
-# Timestamp text format of CSV files.
-CSV_TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss"
-
 
 @dataclass(frozen=True)
 class RollupSpec:
@@ -113,15 +110,3 @@ ROLLUPS_BY_NAME: dict[str, RollupSpec] = {r.name: r for r in ROLLUPS}
 
 # Raw rows are kept one calendar month after their timestamp.
 RAW_TTL = "1 MONTH"
-
-# Client-facing column order of the finalized rollups.
-PROJECT_MEASURES: list[str] = [
-    "request_size_avg", "response_size_avg", "response_size_max", "response_size_p90",
-    "response_size_p99", "latency_avg", "latency_max", "latency_p90", "latency_p99",
-    "err_count", "count",
-]
-OPERATION_MEASURES: list[str] = ["latency_avg", "latency_p90", "latency_p99", "err_count", "count"]
-
-
-def measures_of(spec: RollupSpec) -> list[str]:
-    return OPERATION_MEASURES if spec.per_operation else PROJECT_MEASURES

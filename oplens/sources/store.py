@@ -66,12 +66,8 @@ def _state_schema(spec: RollupSpec, mode: str) -> T.StructType:
     fields = [T.StructField("project_id", T.StringType()), T.StructField("time_bucket", T.TimestampNTZType())]
     if spec.per_operation:
         fields.append(T.StructField("operation_name", T.StringType()))
-    hist = T.ArrayType(T.StructType([T.StructField("v", T.LongType()), T.StructField("n", T.LongType())]))
-    for c in S.state_columns(spec):
-        if c.endswith("_q"):
-            fields.append(T.StructField(c, T.BinaryType() if mode == S.SKETCH else hist))
-        else:
-            fields.append(T.StructField(c, T.LongType()))
+    kinds = {"measure": T.StringType()} | {f"{m.column}_q": T.BinaryType() for m in S.measures(spec)}
+    fields += [T.StructField(c, kinds.get(c, T.LongType())) for c in S.state_columns(spec, mode)]
     return T.StructType(fields)
 
 
@@ -103,7 +99,7 @@ class Store:
 
     ``buckets`` is the number of tenant buckets of the raw table,
     ``state_buckets`` that of the state tables, ``mode`` the quantile state
-    kind ('exact' histograms or bounded 'sketch'), ``k`` the sketch size.
+    kind ('exact' values or bounded 'sketch'), ``k`` the sketch size.
     """
 
     spark: SparkSession
@@ -267,8 +263,7 @@ class Store:
 
     def rollup(self, spec: RollupSpec) -> DataFrame:
         """Final numbers of a rollup: merge state rows per key, then finalize."""
-        return R.finalize_rollup(self.read_states(spec).select(*spec.keys, *S.state_columns(spec)),
-                                 spec, self.mode, self.k)
+        return R.finalize_rollup(self.read_states(spec), spec, self.mode, self.k)
 
     # -- maintenance -----------------------------------------------------------------
 
@@ -291,7 +286,7 @@ class Store:
             return None
         if as_of is not None:
             live = live.where(C.is_kept("time_bucket", spec.ttl, as_of))
-        states = live.select(*spec.keys, *S.state_columns(spec))
+        states = live.select(*spec.keys, *S.state_columns(spec, self.mode))
         compacted = R.compact_states(states, spec, self.mode, self.k)
         gen = f"gen-{int(time.time())}-{uuid.uuid4().hex[:8]}"
         path = self.state_path(spec)
@@ -353,7 +348,7 @@ class Store:
                   f"SELECT {', '.join('`' + c + '`' for c in LOG_COLUMNS)} FROM ({self._scan_sql(self.raw_path, self.raw_schema())})")
         names.append(f"{client_db}.{LOG_TABLE}")
         for spec in ROLLUPS:
-            cols = ", ".join(f"`{c}`" for c in spec.keys + S.state_columns(spec))
+            cols = ", ".join(f"`{c}`" for c in spec.keys + S.state_columns(spec, self.mode))
             spark.sql(f"CREATE OR REPLACE VIEW {internal_db}.{spec.table} AS "
                       f"SELECT {cols} FROM ({self._scan_sql(self.state_path(spec), self.state_schema(spec))})")
             spark.sql(f"CREATE OR REPLACE VIEW {client_db}.{spec.table} AS "

@@ -1,5 +1,4 @@
 import datetime as dt
-import itertools
 
 import pytest
 from pyspark.sql import functions as F
@@ -82,7 +81,7 @@ def test_compaction_changes_no_answer_and_is_idempotent(spark):
     before = _as_tuples(R.finalize_rollup(states, spec))
     once = R.compact_states(states, spec)
     twice = R.compact_states(once, spec)
-    assert once.groupBy(*spec.keys).count().where("count > 1").count() == 0
+    assert once.where("measure IS NULL").groupBy(*spec.keys).count().where("count > 1").count() == 0
     assert _as_tuples(R.finalize_rollup(once, spec)) == before
     assert _as_tuples(R.finalize_rollup(twice, spec)) == before
 
@@ -94,9 +93,7 @@ def test_compaction_folds_repeated_values(spark, name):
     rows = [r for b in golden_batches() for r in b]
     states = _batched_states(spark, spec, S.EXACT, [[r] for r in rows] + [rows])
     once = R.compact_states(states, spec)
-    for h in [c for c in S.state_columns(spec) if c.endswith("_q")]:
-        sizes = once.select(F.size(h).alias("k"), F.size(F.array_distinct(F.col(h).getField("v"))).alias("d"))
-        assert sizes.where("k != d").count() == 0
+    assert once.groupBy(*spec.keys, "measure", "value").count().where("count > 1").count() == 0
     # Every row is in the states twice: once alone and once in the full batch.
     assert _as_tuples(R.finalize_rollup(once, spec)) == _as_tuples(R.rollup(frame(spark, rows + rows), name))
 
@@ -155,10 +152,25 @@ def test_sketch_of_all_null_group_is_null(spark):
     assert out[0]["response_size_p90"] is None and out[0]["latency_p99"] == MAX
 
 
-def test_histogram_quantile_matches_linear_interpolation(spark):
-    rows = [(list(itertools.chain([{"v": 200, "n": 2}], [{"v": 400, "n": 1}], [{"v": 900, "n": 1}])),)]
-    df = spark.createDataFrame(rows, "h array<struct<v:bigint,n:bigint>>")
-    got = df.select(F.expr(S.histogram_quantile_sql("h", 0.9)).alias("a"),
-                    F.expr(S.histogram_quantile_sql("h", 0.99)).alias("b"),
-                    F.expr(S.histogram_quantile_sql("CAST(array() AS array<struct<v:bigint,n:bigint>>)", 0.5)).alias("c")).first()
-    assert got["a"] == 750 and got["b"] == 885 and got["c"] is None
+def test_quantiles_across_value_ranges_match_sorted_values(spark):
+    import random
+
+    from oplens.operators.quantiles import value_histogram_stats
+    rnd = random.Random(3)
+    # Made-up values: one wide group, one of two far values, one at a range's edge, one without values.
+    groups = {"wide": [rnd.randrange(MAX + 1) for _ in range(3000)] + [7] * 500, "two": [0, MAX],
+              "edge": [65535, 65536, 65536, 131072], "empty": [N, N], N: [5, N, 8]}
+    df = spark.createDataFrame([(g, v) for g, vs in groups.items() for v in vs], "g string, v long")
+    levels = [0.5, 0.9, 0.99]
+    got = {r.g: r for r in value_histogram_stats(df, ["g"], "v", levels, with_errors=False).collect()}
+    assert set(got) == set(groups)
+    for g, vs in groups.items():
+        known = sorted(v for v in vs if v is not N)
+        assert (got[g]["count"], got[g].n, got[g]["sum"], got[g].max) == (len(vs), len(known), sum(known), max(known, default=N))
+        for i, p in enumerate(levels):
+            if not known:
+                assert got[g][f"q{i}"] is N
+                continue
+            at = p * (len(known) - 1)
+            low, high = known[int(at)], known[min(int(at) + 1, len(known) - 1)]
+            assert got[g][f"q{i}"] == pytest.approx(low + (at - int(at)) * (high - low))

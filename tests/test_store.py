@@ -66,7 +66,7 @@ def test_compaction_switches_and_keeps_answers(spark, work_dir):
     assert sorted(map(tuple, store.rollup(ROLLUP_1H).collect())) == before
     store.compact(ROLLUP_1H)
     st = store.read_states(ROLLUP_1H)
-    assert st.groupBy("project_id", "time_bucket").count().where("count > 1").count() == 0
+    assert st.where("measure IS NULL").groupBy("project_id", "time_bucket").count().where("count > 1").count() == 0
     assert sorted(map(tuple, store.rollup(ROLLUP_1H).collect())) == before
     # A replay of a folded batch changes nothing.
     again = store.read_states(ROLLUP_1H).drop("batch", "period", "tenant_bucket")
