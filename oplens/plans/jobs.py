@@ -9,7 +9,7 @@ they mean.
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -26,6 +26,7 @@ from oplens.plans.tables import HOT_TENANT, logs, logs_in_arrival_order, table
 from oplens.schema import (LOG_COLUMNS, ROLLUP_1H, ROLLUP_1H_PER_OP, ROLLUP_5M, ROLLUP_5M_PER_OP, ROLLUPS,
                            ROLLUPS_BY_NAME, RollupSpec)
 from oplens.session import new_work_dir
+from oplens.sources import csv_headed as H
 from oplens.sources import csv_lines as L
 from oplens.sources.store import Store, run_concurrently
 
@@ -37,6 +38,7 @@ SUMMARY_END = "2040-03-06 00:00:00"
 RAW_EXPIRY_AS_OF = "2040-03-20 00:00:00"     # expire_logs
 MAINTENANCE_AS_OF = "2040-03-15 12:00:00"    # expire_rollups, retention_maintenance
 DOWNSAMPLE_AS_OF = "2040-03-16 00:00:00"     # downsample_metrics
+WITHDRAWN_DAY = "2040-03-01"                 # correct_loaded_batches
 EXPORT_BATCH_SIZE = 100_000                  # export_csv_batches
 ARRIVAL_BATCHES = 31                         # most batches when a table is replayed as it arrived, one a day
 ARRIVAL_BATCH_ROWS = 20_000                  # least rows of such a batch
@@ -130,6 +132,11 @@ def project_daily_summary(spark, data_dir):
     return A.project_daily_summary_from_states(merged)
 
 
+def _hourly_figures(store: Store) -> DataFrame:
+    return store.rollup(ROLLUP_1H).select("project_id", "time_bucket", "count", "err_count", "latency_avg", "latency_max",
+                                          "latency_p99")
+
+
 def reroll_5m_to_hourly(spark, data_dir):
     """Hourly project figures merged from five-minute states."""
     states = _stored_states(spark, data_dir, ROLLUP_5M)
@@ -471,9 +478,26 @@ def export_csv_batches(spark, data_dir):
     out_dir = new_work_dir(spark, "export")
     written = write_csv_batches(logs(spark, data_dir), out_dir, EXPORT_BATCH_SIZE)
     written.count()  # the files are the job's output; run the writer once
-    lines = read_text_lines(spark, f"{out_dir}/operation_logs-*.csv").where(F.col("line_no") > 1)
+    lines = read_text_lines(spark, f"{out_dir}/operation_logs-*.csv", "\n")
+    records = H.join_records(lines).where(F.col("line_no") > 1)
     fields = L.split_csv_line("line")
-    return lines.select(*L.typed_values({name: F.get(fields, i) for i, name in enumerate(LOG_COLUMNS)}))
+    return records.select(*L.typed_values({name: F.get(fields, i) for i, name in enumerate(LOG_COLUMNS)}))
+
+
+def load_generated_logs(spark, data_dir):
+    """Load headed files of synthetic logs by column name; hourly figures per project."""
+    from oplens.sources.csv_load import load_headed_lines
+    store = _store(spark, "generated")
+    load_headed_lines(store, table(spark, data_dir, "generator_csv_lines"), "load-1", spanning=False)
+    return _hourly_figures(store)
+
+
+def restore_exported_logs(spark, data_dir):
+    """Load exported files, whose values may hold newlines, back into a store; its raw rows."""
+    from oplens.sources.csv_load import load_headed_lines
+    store = _store(spark, "restored")
+    load_headed_lines(store, table(spark, data_dir, "exported_csv_lines"), "load-1", required=LOG_COLUMNS, others=False)
+    return store.read_raw().select(*LOG_COLUMNS)
 
 
 # ---------------------------------------------------------------------------
@@ -527,6 +551,21 @@ def downsample_metrics(spark, data_dir):
 # Store, retention and streams
 # ---------------------------------------------------------------------------
 
+def correct_loaded_batches(spark, data_dir):
+    """Load one batch a day, then write each again without exact repeats and a bad day without rows; hourly figures."""
+    store = _store(spark, "corrected")
+    raw = logs(spark, data_dir)
+    days = [r.day for r in raw.select(C.day_of().alias("day")).distinct().collect()]
+    one_day = {day: raw.where((F.col("timestamp") >= F.lit(day).cast("timestamp_ntz"))
+                              & (F.col("timestamp") < F.lit(day + timedelta(days=1)).cast("timestamp_ntz"))) for day in days}
+    run_concurrently(spark, [lambda d=d: store.ingest_batch(one_day[d], f"day-{d}") for d in days])
+    run_concurrently(spark, [lambda d=d: store.ingest_batch(
+        one_day[d].limit(0) if str(d) == WITHDRAWN_DAY else one_day[d].distinct(), f"day-{d}") for d in days])
+    stored = (store.read_raw().groupBy("project_id", C.bucket_1h().alias("time_bucket"))
+              .agg(F.count(F.lit(1)).alias("raw_rows")))
+    return _hourly_figures(store).join(stored, ["project_id", "time_bucket"], "left")
+
+
 def append_partitioned_logs(spark, data_dir):
     """Append the raw table to the store twice under one batch id; read it back."""
     store = _store(spark, "append")
