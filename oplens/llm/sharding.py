@@ -1,38 +1,56 @@
 """Put documents into shards of equal size that keep linked documents together.
 
-Documents with equal texts are linked. Balanced label propagation moves them,
+Documents with equal texts are linked. Large groups of them are placed first,
+whole wherever a shard has room. Balanced label propagation moves the others,
 round by round, to the shard where most of their group lies, as far as that
 shard has room. Documents without links then fill every shard up to the same size.
 """
 
 from __future__ import annotations
 
-import heapq
-
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from oplens.llm.frames import running_total, stored
 
 #: A group larger than this share of a shard is placed on its own; there are at most shards / HEAVY of them.
 HEAVY = 0.01
-#: No more than this share of a shard is placed as one piece.
-PIECE = 0.125
 
 
 def _bucket(*columns: str):
     return F.shiftrightunsigned(F.xxhash64(*columns), 52)
 
 
-def _place_heavy(units: list[tuple], shards: int) -> tuple[list[tuple], list[int]]:
-    """Give each unit (group, part, bytes), largest first, to the emptiest shard."""
-    loads = [(0, s) for s in range(shards)]
-    placed = []
-    for group, part, size in sorted(units, key=lambda u: (-u[2], u[0], u[1])):
-        load, shard = heapq.heappop(loads)
-        placed.append((group, part, shard))
-        heapq.heappush(loads, (load + size, shard))
-    return placed, [load for load, _ in sorted(loads, key=lambda x: x[1])]
+def _place_heavy(groups: list[tuple], shards: int, room: float) -> tuple[list[tuple], list[int]]:
+    """Place groups (group, size of a document, documents), largest first, into shards of ``room`` bytes.
+
+    A group goes whole to the fullest shard that has room for it. If none has,
+    it is split into as few parts as fit, the emptiest shards taking the most.
+    Returns (group, ends, places), where places[i] is the shard of the group's
+    documents from number ends[i - 1] up to ends[i], and the bytes in each shard.
+    """
+    loads, placed = [0] * shards, []
+    for group, size, n in sorted(groups, key=lambda g: (-g[1] * g[2], g[0])):
+        ends, places, done = [], [], 0
+        while done < n:
+            rest = (n - done) * size
+            fitting = [s for s in range(shards) if loads[s] + rest <= room]
+            shard = max(fitting, key=loads.__getitem__) if fitting else min(range(shards), key=loads.__getitem__)
+            # A shard may be over by as much as a light group puts it over, if that saves a part.
+            whole = loads[shard] + rest <= (1 + HEAVY) * room
+            part = n - done if whole else min(n - done, max(1, int((room - loads[shard]) // size)))
+            loads[shard] += part * size
+            done += part
+            ends.append(done)
+            places.append(shard)
+        placed.append((group, ends, places))
+    return placed, loads
+
+
+def _by_room(position: Column, total: int, free: list[float]) -> Column:
+    """The shard for a position from 0 to ``total``, if every shard takes a stretch in proportion to its free room."""
+    ends = [sum(free[:i + 1]) / (sum(free) or 1) * total for i in range(len(free))]
+    return F.least(F.lit(len(free) - 1), F.size(F.filter(F.lit(ends), lambda end: end <= position)))
 
 
 def propagate(pieces: DataFrame, loads: list[int], room: float, rounds: int) -> DataFrame:
@@ -67,7 +85,8 @@ def assign(docs: DataFrame, shards: int = 24, *, doc_id: str = "doc_id", text: s
 
     ``size`` is the text's bytes in UTF-8 plus 8, ``slot`` a row's place in its
     shard, from 0 without gaps. Shards differ by about a hundredth of their
-    size, if no single document is larger. Null and empty texts are equal.
+    size, if no single document is larger. A group above that size is split
+    only if no shard has room for it. Null and empty texts are equal.
     Repeated rows are rows of their own; an empty table gives no rows.
     """
     raw = F.coalesce(F.col(text), F.lit(""))
@@ -76,24 +95,25 @@ def assign(docs: DataFrame, shards: int = 24, *, doc_id: str = "doc_id", text: s
         F.crc32(F.encode(raw, "UTF-8")).alias("text_crc32"), F.md5(raw).alias("group")), "shard-sizes")
     total = sized.agg(F.sum("size")).first()[0] or 0
     room = total / shards
-    # Whole groups, and the parts of groups that are too large for one piece.
-    groups = sized.groupBy("group").agg(F.sum("size").alias("bytes"), F.count("*").alias("n"))
-    heavy = groups.where(F.col("bytes") > HEAVY * room).select(
-        "group", F.when(F.col("n") > 1, F.ceil(F.col("bytes") / (PIECE * room))).otherwise(1).cast("int").alias("parts"))
-    linked = groups.where((F.col("bytes") <= HEAVY * room) & (F.col("n") > 1)).select("group", F.lit(0).alias("parts"))
-    # parts: above 0 for heavy groups, 0 for light linked ones, null for documents without links.
-    marked = stored(sized.join(heavy.unionAll(linked), "group", "left").withColumn(
-        "part", F.when(F.col("parts") > 0, F.pmod(F.xxhash64("doc_id"), F.col("parts"))).cast("int")), "shard-groups")
-
-    units = marked.where("parts > 0").groupBy("group", "part").agg(F.sum("size")).collect()  # bounded by HEAVY and PIECE
-    placed, loads = _place_heavy([tuple(u) for u in units], shards)
+    groups = sized.groupBy("group").agg(F.sum("size").alias("bytes"), F.max("size").alias("each"), F.count("*").alias("n"))
+    groups = stored(groups.where((F.col("n") > 1) | (F.col("bytes") > HEAVY * room)).withColumn(
+        "heavy", F.col("bytes") > HEAVY * room), "shard-linked")
+    # heavy: null for small documents without links.
+    marked = stored(sized.join(groups.select("group", "heavy"), "group", "left"), "shard-groups")
+
+    heavy = groups.where("heavy").select("group", "each", "n").collect()  # bounded by HEAVY
+    placed, loads = _place_heavy([tuple(g) for g in heavy], shards, room)
     spark = docs.sparkSession
-    by_unit = spark.createDataFrame(placed, "group string, part int, shard int")
+    by_group = spark.createDataFrame(placed, "group string, ends array<long>, places array<int>")
     columns = ["doc_id", "size", "text_crc32", "shard"]
-    large = marked.where("parts > 0").join(F.broadcast(by_unit), ["group", "part"]).select(columns)
-
-    home = F.pmod(F.xxhash64("doc_id"), F.lit(shards)).cast("int")
-    light = marked.where("parts = 0").withColumn("home", home)
+    members = marked.where("heavy").withColumn("bucket", _bucket("doc_id")).withColumn("one", F.lit(1))
+    large = (running_total(members, ["group"], "bucket", ["doc_id"], "one", "number").join(F.broadcast(by_group), "group")
+             .withColumn("shard", F.get("places", F.size(F.filter("ends", lambda end: end <= F.col("number"))))).select(columns))
+
+    # Light groups start where the large ones have left room.
+    draws = 1 << 30
+    home = _by_room(F.pmod(F.xxhash64("doc_id"), F.lit(draws)), draws, [max(0.0, room - load) for load in loads])
+    light = marked.where("NOT heavy").withColumn("home", home)
     pieces = propagate(light.groupBy("group", "home").agg(F.sum("size").alias("bytes"))
                        .select("group", "home", F.col("home").alias("shard"), "bytes"), loads, room, rounds)
     together = light.join(pieces.select("group", "home", "shard"), ["group", "home"]).select(columns)
@@ -101,12 +121,10 @@ def assign(docs: DataFrame, shards: int = 24, *, doc_id: str = "doc_id", text: s
     for row in pieces.groupBy("shard").agg(F.sum("bytes").alias("bytes")).collect():  # one row per shard
         loads[row.shard] += row.bytes
     free = [max(0.0, room - load) for load in loads]
-    single = marked.where("parts IS NULL").withColumn("bucket", _bucket("doc_id")).withColumn("all", F.lit(0))
+    single = marked.where("heavy IS NULL").withColumn("bucket", _bucket("doc_id")).withColumn("all", F.lit(0))
     filled = running_total(single, ["all"], "bucket", ["doc_id", "size"], "size", "ahead")
     left = single.agg(F.sum("size")).first()[0] or 1
-    ends = [sum(free[:i + 1]) / (sum(free) or 1) * left for i in range(shards)]
-    rest = filled.withColumn("shard", F.least(F.lit(shards - 1), F.size(F.filter(
-        F.lit(ends), lambda end: end <= F.col("ahead") + F.col("size") / 2)))).select(columns)
+    rest = filled.withColumn("shard", _by_room(F.col("ahead") + F.col("size") / 2, left, free)).select(columns)
 
     everything = stored(large.unionAll(together).unionAll(rest).withColumn("one", F.lit(1)).withColumn(
         "bucket", _bucket("doc_id")), "shard-places")

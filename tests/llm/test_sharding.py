@@ -32,6 +32,25 @@ def test_sizes_are_even_slots_gapless_and_equal_texts_together(spark):
     assert sum(len(w) == 1 for w in groups) >= 0.97 * len(groups)
 
 
+def spread(spark, texts):
+    """The shards of each text's copies, and the bytes in each shard."""
+    data = [(i, t, "x", 1, None) for i, t in enumerate(texts)]
+    where, loads = defaultdict(set), Counter()
+    for r in sharding.assign(spark.createDataFrame(data, SCHEMA)).collect():
+        where[texts[r.doc_id]].add(r.shard)
+        loads[r.shard] += r.size
+    return where, loads
+
+
+def test_large_groups_are_split_only_where_no_shard_has_room(spark):
+    # A shard has room for 1000 documents: made-up groups of a half, a fifth and two and a half shards.
+    copies = {"half of one": 500, "fifth of 1": 200, "two & half": 2500}
+    texts = [t for t, n in copies.items() for _ in range(n)] + [f"{i:010}" for i in range(24_000 - sum(copies.values()))]
+    where, loads = spread(spark, texts)
+    assert [len(where[t]) for t in copies] == [1, 1, 3]
+    assert len(loads) == 24 and max(loads.values()) < 1.03 * min(loads.values())
+
+
 def test_propagation_respects_room(spark):
     pieces = spark.createDataFrame([(f"g{i}", h, h, 10) for i in range(40) for h in range(4)], "group string, home int, shard int, bytes long")
     done = sharding.propagate(pieces, [0, 0, 0, 1000], 450, 6).collect()
