@@ -3,7 +3,8 @@
 Documents with equal texts are linked. Large groups of them are placed first,
 whole wherever a shard has room. Balanced label propagation moves the others,
 round by round, to the shard where most of their group lies, as far as that
-shard has room. Documents without links then fill every shard up to the same size.
+shard has room. Groups that are still apart then, each as a whole, and documents
+without links fill every shard up to the same size.
 """
 
 from __future__ import annotations
@@ -116,16 +117,22 @@ def assign(docs: DataFrame, shards: int = 24, *, doc_id: str = "doc_id", text: s
     light = marked.where("NOT heavy").withColumn("home", home)
     pieces = propagate(light.groupBy("group", "home").agg(F.sum("size").alias("bytes"))
                        .select("group", "home", F.col("home").alias("shard"), "bytes"), loads, room, rounds)
-    together = light.join(pieces.select("group", "home", "shard"), ["group", "home"]).select(columns)
+    settled = stored(pieces.groupBy("group").agg(
+        F.min("shard").alias("shard"), F.max("shard").alias("last"), F.sum("bytes").alias("bytes")), "shard-settled")
+    whole, apart = settled.where("shard = last"), settled.where("shard <> last")
 
-    for row in pieces.groupBy("shard").agg(F.sum("bytes").alias("bytes")).collect():  # one row per shard
+    for row in whole.groupBy("shard").agg(F.sum("bytes").alias("bytes")).collect():  # one row per shard
         loads[row.shard] += row.bytes
     free = [max(0.0, room - load) for load in loads]
-    single = marked.where("heavy IS NULL").withColumn("bucket", _bucket("doc_id")).withColumn("all", F.lit(0))
-    filled = running_total(single, ["all"], "bucket", ["doc_id", "size"], "size", "ahead")
-    left = single.agg(F.sum("size")).first()[0] or 1
-    rest = filled.withColumn("shard", _by_room(F.col("ahead") + F.col("size") / 2, left, free)).select(columns)
-
-    everything = stored(large.unionAll(together).unionAll(rest).withColumn("one", F.lit(1)).withColumn(
+    # What is left, each group that is apart and each document without links, is one unit and goes to one shard.
+    single = marked.where("heavy IS NULL")
+    units = stored(single.select("group", F.col("size").alias("bytes")).unionAll(apart.select("group", "bytes"))
+                   .withColumn("bucket", _bucket("group")).withColumn("all", F.lit(0)), "shard-units")
+    left = units.agg(F.sum("bytes")).first()[0] or 1
+    filled = (running_total(units, ["all"], "bucket", ["group"], "bytes", "ahead")
+              .select("group", _by_room(F.col("ahead") + F.col("bytes") / 2, left, free).alias("shard")))
+    rest = marked.where("heavy IS NULL OR NOT heavy").join(filled.unionAll(whole.select("group", "shard")), "group").select(columns)
+
+    everything = stored(large.unionAll(rest).withColumn("one", F.lit(1)).withColumn(
         "bucket", _bucket("doc_id")), "shard-places")
     return running_total(everything, ["shard"], "bucket", ["doc_id", "text_crc32"], "one", "slot").select(*columns, "slot")

@@ -51,6 +51,14 @@ def test_large_groups_are_split_only_where_no_shard_has_room(spark):
     assert len(loads) == 24 and max(loads.values()) < 1.03 * min(loads.values())
 
 
+def test_texts_that_all_occur_twice_stay_together(spark):
+    rng = random.Random(4)
+    texts = [f"text {i} " * rng.randrange(1, 60) for i in range(5000)]
+    where, loads = spread(spark, texts * 2)
+    assert all(len(shards) == 1 for shards in where.values())
+    assert len(loads) == 24 and max(loads.values()) < 1.03 * min(loads.values())
+
+
 def test_propagation_respects_room(spark):
     pieces = spark.createDataFrame([(f"g{i}", h, h, 10) for i in range(40) for h in range(4)], "group string, home int, shard int, bytes long")
     done = sharding.propagate(pieces, [0, 0, 0, 1000], 450, 6).collect()
