@@ -24,6 +24,8 @@ from oplens.llm.frames import stored
 
 PIECE = 384
 DICTIONARY_BYTES = 112 * 1024
+#: Documents that score less are bad.
+LEAST_GOOD = 0.7
 
 
 def pieces(text: str | None) -> list[bytes]:
@@ -145,7 +147,7 @@ def score(docs: DataFrame, model: Quality, *, doc_id: str = "doc_id", text: str
     return _map_texts(docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text")), model.scores, "score", "double")
 
 
-def good_documents(docs: DataFrame, model: Quality, *, text: str = "text", least: float = 0.5) -> DataFrame:
+def good_documents(docs: DataFrame, model: Quality, *, text: str = "text", least: float = LEAST_GOOD) -> DataFrame:
     """The rows of ``docs``, with all their columns, that score at least ``least``."""
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -30,11 +30,11 @@ def quality_model(docs: DataFrame, labels: DataFrame) -> quality.Quality:
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score every document with a quality classifier learnt from labelled ones; keep those at 0.7 or more."""
+    """Score every document with a quality classifier learnt from labelled ones; tell good from bad ones."""
     docs = table(spark, data_dir, "documents")
     scored = quality.score(docs, quality_model(docs, table(spark, data_dir, "labels")))
     return scored.select("doc_id", held_out().alias("held_out"), "score",
-                         F.when(F.col("score") >= 0.7, 1).otherwise(0).alias("predicted"))
+                         F.when(F.col("score") >= quality.LEAST_GOOD, 1).otherwise(0).alias("predicted"))
 
 
 def token_ids(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,7 +2,9 @@ import random
 
 import pytest
 
+import corpus_pipeline
 from oplens.llm import quality
+from oplens.llm.frames import table
 from oplens.llm.queries import quality_scores
 
 
@@ -42,3 +44,10 @@ def test_held_out_accuracy_on_documents(spark, data_root):
     rows = got.join(labels, "doc_id").collect()
     assert len(rows) > 500
     assert sum(r.predicted == r.quality for r in rows) > 0.97 * len(rows)
+
+
+def test_the_pipeline_keeps_what_is_predicted_good(spark, data_root):
+    path = f"{data_root}/sf0.1"
+    kept = corpus_pipeline.good_documents(spark, table(spark, path, "documents"), path).select("doc_id").collect()
+    good = quality_scores(spark, path).where("predicted = 1").select("doc_id").collect()
+    assert sorted(r.doc_id for r in kept) == sorted(r.doc_id for r in good)
