@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import math
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
 from itertools import groupby
 
@@ -88,12 +89,27 @@ def _children(node, places):
 
 
 def runs_needed(similarity: float, recall: float) -> int:
-    """Runs after which sets of that similarity have met with a chance of ``recall`` even on the longest path."""
-    meet = 1.0
+    """Runs after which sets of that similarity have met with a chance of ``recall`` even on the longest path.
+
+    All runs use the same sketches, and two of them may agree at fewer places than the similarity suggests. So the
+    chance is averaged over the number of places. Raises ValueError if sketches are too short for that recall.
+    """
+    places = range(PLACES + 1)
+    weights = np.array([math.comb(PLACES, k) * similarity ** k * (1 - similarity) ** (PLACES - k) for k in places])
+    if 1 - weights[0] <= recall < 1 or recall >= 1 > similarity:
+        raise ValueError(f"sketches of {PLACES} places cannot find sets of similarity {similarity} with a chance of {recall}")
+    agree, meet = np.array(places) / PLACES, np.ones(PLACES + 1)
     for _ in range(DEPTH):  # the chance that a path of shared buckets goes on to the next depth
-        one = similarity * meet
+        one = agree * meet
         meet = 0.75 * one + 0.25 * (1 - (1 - one) ** 2)
-    return math.ceil(math.log(1 - recall) / math.log(1 - meet))
+
+    def met(runs: int) -> float:
+        return float(weights @ (1 - (1 - meet) ** runs))
+
+    most = 1
+    while met(most) < recall:
+        most *= 2
+    return bisect_left(range(most), recall, most // 2, key=met)
 
 
 def candidates(sets: DataFrame, similarity: float, recall: float) -> DataFrame:

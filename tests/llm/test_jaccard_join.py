@@ -2,6 +2,9 @@ import random
 import re
 from collections import defaultdict
 
+import numpy as np
+import pytest
+
 from oplens.llm import jaccard_join as jj
 from oplens.llm.components import components
 
@@ -67,6 +70,22 @@ def test_large_groups_are_checked_block_by_block(spark, monkeypatch):
     check(spark)
 
 
+def test_runs_reach_the_recall_with_one_sketch_for_all():
+    rng = np.random.default_rng(1)
+    pairs = 200_000
+    agree = rng.binomial(jj.PLACES, 0.8, pairs) / jj.PLACES
+    met = np.zeros(pairs, bool)
+    for _ in range(jj.runs_needed(0.8, 0.999)):
+        shared = np.ones(pairs, int)  # buckets that hold both sets
+        for _ in range(jj.DEPTH):
+            shared = rng.binomial(shared + rng.binomial(shared, 0.25), agree)
+        met |= shared > 0
+    assert met.mean() >= 0.999
+    assert jj.runs_needed(1, 0.999) == 1
+    with pytest.raises(ValueError):
+        jj.runs_needed(0.05, 0.999)
+
+
 def test_empty_table_and_repeated_ids(spark):
     assert jj.near_duplicates(spark.createDataFrame([], SCHEMA)).count() == 0
     rows = [(1, "same words here", None, None, None), (1, "same words here", None, None, None), (None, "other", None, None, None)]
