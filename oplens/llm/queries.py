@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from oplens.llm import decontaminate, jaccard_join, mixing, quality, repeats, sharding, token_files, warc
+from oplens.llm import (decontaminate, divergence, jaccard_join, mixing, pivot_index, quality, repeats, sharding,
+                        token_files, warc)
 from oplens.llm.frames import table
 from oplens.session import new_work_dir
 
@@ -71,3 +72,14 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every benchmark item found, whole or edited, in every document."""
     return decontaminate.leaks(table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark"))
+
+
+def near_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Link all embeddings with a cosine similarity of 0.9 or more; keep the first of every component."""
+    found = pivot_index.near_vectors(table(spark, data_dir, "embeddings"))
+    return found.withColumn("kept", F.col("vec_id") == F.col("component_id"))
+
+
+def source_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the sources of each language are apart in their words, and the ten most typical terms of each."""
+    return divergence.audit(table(spark, data_dir, "documents"))
