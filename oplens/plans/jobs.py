@@ -9,7 +9,8 @@ they mean.
 
 from __future__ import annotations
 
-from datetime import datetime, timedelta
+from collections.abc import Callable
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -23,7 +24,7 @@ from oplens.operators import retention as T
 from oplens.operators import rollups as R
 from oplens.operators.quantiles import value_histogram_stats
 from oplens.plans.tables import HOT_TENANT, logs, logs_in_arrival_order, table
-from oplens.schema import (LOG_COLUMNS, ROLLUP_1H, ROLLUP_1H_PER_OP, ROLLUP_5M, ROLLUP_5M_PER_OP, ROLLUPS,
+from oplens.schema import (LOG_COLUMNS, LOG_TABLE, ROLLUP_1H, ROLLUP_1H_PER_OP, ROLLUP_5M, ROLLUP_5M_PER_OP, ROLLUPS,
                            ROLLUPS_BY_NAME, RollupSpec)
 from oplens.session import new_work_dir
 from oplens.sources import csv_headed as H
@@ -38,6 +39,7 @@ SUMMARY_END = "2040-03-06 00:00:00"
 RAW_EXPIRY_AS_OF = "2040-03-20 00:00:00"     # expire_logs
 MAINTENANCE_AS_OF = "2040-03-15 12:00:00"    # expire_rollups, retention_maintenance
 DOWNSAMPLE_AS_OF = "2040-03-16 00:00:00"     # downsample_metrics
+PURGE_INSTANTS = ("2040-03-15 12:00:00", "2040-03-20 00:00:00", "2040-04-20 00:00:00")  # purge_expired_data
 WITHDRAWN_DAY = "2040-03-01"                 # correct_loaded_batches
 EXPORT_BATCH_SIZE = 100_000                  # export_csv_batches
 ARRIVAL_BATCHES = 31                         # most batches when a table is replayed as it arrived, one a day
@@ -551,21 +553,67 @@ def downsample_metrics(spark, data_dir):
 # Store, retention and streams
 # ---------------------------------------------------------------------------
 
+def _daily(rows: DataFrame) -> DataFrame:
+    """Raw rows with one batch per calendar date."""
+    return rows.withColumn("batch", F.concat(F.lit("day-"), C.day_of().cast("string")))
+
+
 def correct_loaded_batches(spark, data_dir):
     """Load one batch a day, then write each again without exact repeats and a bad day without rows; hourly figures."""
     store = _store(spark, "corrected")
-    raw = logs(spark, data_dir)
-    days = [r.day for r in raw.select(C.day_of().alias("day")).distinct().collect()]
-    one_day = {day: raw.where((F.col("timestamp") >= F.lit(day).cast("timestamp_ntz"))
-                              & (F.col("timestamp") < F.lit(day + timedelta(days=1)).cast("timestamp_ntz"))) for day in days}
-    run_concurrently(spark, [lambda d=d: store.ingest_batch(one_day[d], f"day-{d}") for d in days])
-    run_concurrently(spark, [lambda d=d: store.ingest_batch(
-        one_day[d].limit(0) if str(d) == WITHDRAWN_DAY else one_day[d].distinct(), f"day-{d}") for d in days])
+    raw = _daily(logs(spark, data_dir))
+    withdrawn = f"day-{WITHDRAWN_DAY}"
+    store.ingest_batch(raw, None)
+    store.ingest_batch(raw.distinct().where(F.col("batch") != withdrawn), None, batches=[withdrawn])
     stored = (store.read_raw().groupBy("project_id", C.bucket_1h().alias("time_bucket"))
               .agg(F.count(F.lit(1)).alias("raw_rows")))
     return _hourly_figures(store).join(stored, ["project_id", "time_bucket"], "left")
 
 
+def _keys_per_table(store: Store, tables: Callable[[RollupSpec | None], DataFrame], name: str) -> DataFrame:
+    """Per table, the number of raw rows or of distinct rollup keys among ``tables(spec)``."""
+    out = None
+    for spec in (None, *store.rollups):
+        rows = tables(spec)
+        counted = (rows.select(*spec.keys).distinct() if spec else rows).agg(F.count(F.lit(1)).alias(name))
+        part = counted.select(F.lit(spec.name if spec else "raw").alias("table_name"), name)
+        out = part if out is None else out.unionByName(part)
+    return out
+
+
+def purge_expired_data(spark, data_dir):
+    """Maintain a store of daily batches at three instants; what each table keeps, and what its files still hold."""
+    store = _store(spark, "purged")
+    store.ingest_batch(_daily(logs(spark, data_dir)), None)
+
+    def on_disk(spec: RollupSpec | None) -> DataFrame:
+        table, schema = (store.state_table(spec), store.state_schema(spec)) if spec else (LOG_TABLE, store.raw_schema())
+        return spark.read.schema(schema).option("recursiveFileLookup", "true").parquet(f"{store.root}/{table}")
+
+    found = []  # five counts for each instant; the next one deletes what they were taken from
+    for as_of in PURGE_INSTANTS:
+        store.maintain(as_of)
+        store.purge()
+        kept = _keys_per_table(store, lambda spec: store.read_states(spec) if spec else store.read_raw(), "rows_kept")
+        found += [(as_of, *r) for r in kept.join(_keys_per_table(store, on_disk, "rows_on_disk"), "table_name").collect()]
+    return (spark.createDataFrame(found, "as_of string, table_name string, rows_kept long, rows_on_disk long")
+            .withColumn("as_of", F.col("as_of").cast("timestamp_ntz")))
+
+
+def erase_tenant(spark, data_dir):
+    """Erase one tenant from the raw table and its rollups, files included; rows or keys erased and left per table."""
+    store = _store(spark, "erased")
+    store.ingest_batch(logs(spark, data_dir), "load-1")
+    own = F.col("project_id") == HOT_TENANT
+    before = store.snapshots.at().number
+    erased = _keys_per_table(store, lambda spec: (store.read_states(spec, before) if spec else store.read_raw(before)).where(own),
+                             "rows_erased").collect()  # one count per table
+    store.erase_tenant(HOT_TENANT)
+    store.purge()
+    left = _keys_per_table(store, lambda spec: store.read_states(spec) if spec else store.read_raw(), "rows_left")
+    return spark.createDataFrame(erased, "table_name string, rows_erased long").join(left, "table_name")
+
+
 def append_partitioned_logs(spark, data_dir):
     """Append the raw table to the store twice under one batch id; read it back."""
     store = _store(spark, "append")
@@ -579,15 +627,15 @@ def expire_logs(spark, data_dir):
     """Raw rows kept after expiry at a fixed instant, read back from the store."""
     store = _store(spark, "expire")
     store.append_raw(logs(spark, data_dir), "load-1")
-    store.expire_raw(RAW_EXPIRY_AS_OF)
+    store.expire(RAW_EXPIRY_AS_OF)
     return store.read_raw().select(*LOG_COLUMNS)
 
 
 def expire_rollups(spark, data_dir):
-    """Five-minute states expired at a fixed instant in the compaction rewrite."""
+    """Five-minute states that are kept at a fixed instant, read back from the store."""
     store = _store(spark, "expire-rollups")
     store.append_states(ROLLUP_5M, R.build_states(logs(spark, data_dir), ROLLUP_5M), "load-1")
-    store.compact(ROLLUP_5M, as_of=MAINTENANCE_AS_OF)
+    store.expire(MAINTENANCE_AS_OF)
     return store.rollup(ROLLUP_5M).select("project_id", "time_bucket", "count", "latency_max")
 
 

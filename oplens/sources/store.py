@@ -2,10 +2,9 @@
 
 Layout under ``root``::
 
-    operation_logs/batch=<id>/period=<month>/tenant_bucket=<b>/part-*.parquet
-    internal/<state table>/batch=<id>/period=<day|month>/tenant_bucket=<b>/...
-    <table>/_gen/<generation>/batch=<generation>/...     compacted generations
-    <table>/_manifest/                                    switches (append-only)
+    operation_logs/write=<id>/batch=<id>/period=<month>/tenant_bucket=<b>/part-*.parquet
+    internal/<state table>/write=<id>/batch=<id>/period=<day|month>/tenant_bucket=<b>/...
+    _snapshots/<number>.json                              which of these are live
     quarantine/batch=<id>/...                             malformed CSV lines
     load_reports/batch=<id>/...                           per-file load reports
 
@@ -16,56 +15,51 @@ Layout under ``root``::
   (``state_buckets``, one by default): their files are sorted by tenant,
   and Parquet row-group statistics skip the other tenants inside a file.
   Raise it when a state table's day holds many gigabytes.
-* A batch is a folder of its own. Writing the same batch id again replaces
-  the folder as a whole, even if the new rows fill fewer partitions or
-  there are none: stream replays and corrected loads leave just the new rows.
-* Compaction and expiry never modify data in place: they write a new
-  generation folder, then append one manifest entry that adds the
-  generation and retires the ``(batch, period)`` partitions it replaces.
-  Readers turn the manifest into partition filters, so retired files are
-  listed but not read. Nothing is deleted; retired folders can be removed
-  by an operator once no reader needs them.
-* Batch ids are strings that start with a letter (for example
-  ``stream-12`` or ``load-20400215``). Rows of a retired batch are part of
-  a compacted generation, so writing it again raises an error, unless the
-  caller says that it replays the same rows: then there is nothing to do.
+* Every change writes new folders and then switches all tables at once to a
+  snapshot that lists them (see :mod:`oplens.sources.snapshots`). Writing a
+  batch id again replaces the batch as a whole, even if the new rows fill fewer
+  partitions or there are none: stream replays and corrected loads leave just
+  the new rows.
+* Maintenance rewrites only partitions with something to expire or to fold, so
+  a second run changes nothing. What no snapshot in use reads is deleted by
+  ``purge``, which touches only folders that this object has written itself.
+* Batch ids start with a letter and hold letters, digits, dots, dashes and
+  underscores (for example ``stream-12`` or ``load-20400215``). States of a
+  folded batch are part of others, so writing it again raises an error, unless
+  the caller says that it replays the same rows: then there is nothing to do.
 """
 
 from __future__ import annotations
 
-import time
+import re
 import uuid
-from collections.abc import Callable, Iterable, Sequence
-from dataclasses import dataclass, field
+from collections import Counter
+from collections.abc import Callable, Collection, Iterable, Sequence
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.utils import AnalysisException
 
 from oplens.functions import columns as C
 from oplens.functions import states as S
 from oplens.operators import rollups as R
+from oplens.operators.retention import oldest_kept_period
 from oplens.schema import LOG_COLUMNS, LOG_SCHEMA, LOG_TABLE, RAW_TTL, ROLLUPS, RollupSpec
+from oplens.sources.snapshots import Folder, Part, Snapshot, Snapshots
 
 PARTITION_FIELDS = [
     T.StructField("batch", T.StringType(), True),
     T.StructField("period", T.DateType(), True),
     T.StructField("tenant_bucket", T.IntegerType(), True),
 ]
-MANIFEST_SCHEMA = T.StructType([
-    T.StructField("seq", T.LongType()),
-    T.StructField("kind", T.StringType()),
-    T.StructField("location", T.StringType()),
-    T.StructField("retired", T.ArrayType(T.StringType())),
-    T.StructField("written_at", T.LongType()),
-])
+BATCH_ID = "[A-Za-z][A-Za-z0-9_.-]*"
+#: Batches that hold folded states are named so.
+FOLDED = "gen-"
 
 
 def _state_schema(spec: RollupSpec, mode: str) -> T.StructType:
-    fields = [T.StructField("project_id", T.StringType()), T.StructField("time_bucket", T.TimestampNTZType())]
-    if spec.per_operation:
-        fields.append(T.StructField("operation_name", T.StringType()))
+    fields = [T.StructField(k, T.TimestampNTZType() if k == "time_bucket" else T.StringType()) for k in spec.keys]
     kinds = {"measure": T.StringType()} | {f"{m.column}_q": T.BinaryType() for m in S.measures(spec)}
     fields += [T.StructField(c, kinds.get(c, T.LongType())) for c in S.state_columns(spec, mode)]
     return T.StructType(fields)
@@ -88,14 +82,9 @@ def run_concurrently(spark: SparkSession, writes: Sequence[Callable[[], object]]
         f.result()
 
 
-def is_missing(error: AnalysisException) -> bool:
-    """True if a read failed because its path does not exist, and for no other reason."""
-    return error.getCondition() == "PATH_NOT_FOUND"
-
-
 @dataclass
 class Store:
-    """A root folder with the raw log table and its four rollup state tables.
+    """A root folder with the raw log table and its rollup state tables.
 
     ``buckets`` is the number of tenant buckets of the raw table,
     ``state_buckets`` that of the state tables, ``mode`` the quantile state
@@ -109,16 +98,17 @@ class Store:
     mode: str = S.EXACT
     k: int = S.DEFAULT_SKETCH_K
     max_records_per_file: int = 1_000_000
-    _manifests: dict = field(default_factory=dict, repr=False)
+    rollups: tuple[RollupSpec, ...] = ROLLUPS
+    _made: dict[tuple[str, str], list[Part]] = field(default_factory=dict, repr=False)
 
-    # -- paths and schemas ---------------------------------------------------
+    def __post_init__(self) -> None:
+        self._folder = Folder(self.spark, self.root)
+        self.snapshots = Snapshots(self._folder)
 
-    @property
-    def raw_path(self) -> str:
-        return f"{self.root}/{LOG_TABLE}"
+    # -- tables and schemas ----------------------------------------------------
 
-    def state_path(self, spec: RollupSpec) -> str:
-        return f"{self.root}/internal/{spec.table}"
+    def state_table(self, spec: RollupSpec) -> str:
+        return f"internal/{spec.table}"
 
     @property
     def quarantine_path(self) -> str:
@@ -136,44 +126,78 @@ class Store:
 
     # -- writing ---------------------------------------------------------------
 
-    def _write(self, df: DataFrame, path: str, batch_id: str | None, period_of, sort_cols: Sequence[str],
-               buckets: int, replay: bool = False) -> None:
-        """Write rows as batch ``batch_id``, or as the batches named by their ``batch`` column.
-
-        ``replay`` says that the rows are those of an earlier write of the batch.
-        """
+    def _write(self, df: DataFrame, table: str, batch_id: str | None, period_of, sort_cols: Sequence[str],
+               buckets: int) -> list[Part]:
+        """Write rows as batch ``batch_id``, or as the batches named by their ``batch`` column, into a new folder."""
         if batch_id is None:
-            retired = sorted({p.split("/", 1)[0] for p in self._retired(path)})
-            if retired and not df.where(F.col("batch").isin(retired)).isEmpty():
-                raise ValueError(f"rows belong to retired batches of {path}")
-            batch = F.when(F.col("batch").rlike("^[A-Za-z]"), F.col("batch")) \
-                .otherwise(F.raise_error(F.lit("batch ids must start with a letter")))
-            df = df.withColumn("batch", batch)
-        else:
-            if not batch_id or not batch_id[0].isalpha():
-                raise ValueError(f"batch id must start with a letter: {batch_id!r}")
-            if self._is_retired(path, batch_id):
-                if replay:
-                    return
-                raise ValueError(f"batch {batch_id!r} of {path} is retired; load new rows under a new id")
-        out = df.select("*", period_of.alias("period"),
-                        C.tenant_bucket("project_id", buckets).alias("tenant_bucket"))
+            valid = F.when(F.col("batch").rlike(f"^{BATCH_ID}$"), F.col("batch"))
+            df = df.withColumn("batch", valid.otherwise(F.raise_error(F.lit("batch ids must start with a letter"))))
+        levels = ["period", "tenant_bucket"] if batch_id else ["batch", "period", "tenant_bucket"]
+        out = df.select("*", period_of.alias("period"), C.tenant_bucket("project_id", buckets).alias("tenant_bucket"))
+        write = uuid.uuid4().hex[:12]
+        self._made[table, write] = []
         # REBALANCE lets AQE split a partition that one large tenant makes
         # skewed and merge small ones, so files stay evenly sized.
-        writer = (out.hint("rebalance", "period", "tenant_bucket")
-                  .sortWithinPartitions("period", "tenant_bucket", *sort_cols)
-                  .write.mode("overwrite").option("maxRecordsPerFile", self.max_records_per_file))
-        if batch_id is None:
-            (writer.option("partitionOverwriteMode", "dynamic").partitionBy("batch", "period", "tenant_bucket")
-             .parquet(path))
-        else:
-            (writer.option("partitionOverwriteMode", "static").partitionBy("period", "tenant_bucket")
-             .parquet(f"{path}/batch={batch_id}"))
-
-    def append_raw(self, logs: DataFrame, batch_id: str, replay: bool = False) -> None:
+        writer = (out.hint("rebalance", *levels).sortWithinPartitions(*levels, *sort_cols)
+                  .write.option("maxRecordsPerFile", self.max_records_per_file).partitionBy(*levels))
+        if table == LOG_TABLE:
+            # Row groups without a request id are skipped; the filters adapt to the number of ids.
+            writer = writer.options(**{"parquet.bloom.filter.enabled#request_id": "true", "parquet.bloom.filter.adaptive.enabled": "true"})
+        writer.parquet(f"{self.root}/{table}/write={write}" + (f"/batch={batch_id}" if batch_id else ""))
+        found = self._folder.find(f"{table}/write={write}/*=*/*=*/*=*")
+        self._made[table, write] = [Part(table, write, f.partition(f"write={write}/")[2]) for f in found]
+        return list(self._made[table, write])
+
+    def _write_raw(self, logs: DataFrame, batch_id: str | None) -> list[Part]:
+        columns = LOG_COLUMNS if batch_id else [*LOG_COLUMNS, "batch"]
+        return self._write(logs.select(*columns), LOG_TABLE, batch_id, C.month_of("timestamp"), ["project_id", "timestamp"], self.buckets)
+
+    def _write_states(self, spec: RollupSpec, states: DataFrame, batch_id: str | None) -> list[Part]:
+        return self._write(states, self.state_table(spec), batch_id, C.period_of("time_bucket", spec.period_unit), spec.keys,
+                           self.state_buckets)
+
+    def _switch(self, added: Iterable[Part], dropped: Callable[[Snapshot, Part], bool], based_on: Iterable[Part] = (),
+                folded: Iterable[Part] = ()) -> Snapshot:
+        """Switch to a snapshot with ``added`` and without ``dropped`` parts; batches of ``folded`` ones are noted.
+
+        Fails if a part that the change is based on is no longer live.
+        """
+        added, based_on = list(added), set(based_on)
+
+        def change(now: Snapshot) -> Snapshot:
+            if not based_on <= set(now.parts):
+                raise RuntimeError(f"{self.root} was changed meanwhile; run this again")
+            notes = {t: dict(b) for t, b in now.folded.items()}
+            for p in folded:
+                if not p.batch.startswith(FOLDED):
+                    own = notes.setdefault(p.table, {})
+                    own[p.batch] = max(p.period, own.get(p.batch, ""))
+            parts = [p for p in now.parts if not dropped(now, p)] + added
+            return replace(now, parts=tuple(parts), sizes=now.sizes | Counter(p.write for p in added), folded=notes)
+        return self.snapshots.commit(change)
+
+    def _is_folded(self, tables: Iterable[str], batches: Iterable[str], replay: bool) -> bool:
+        """True if a replay has nothing to do; an error if new rows would be lost."""
+        folded = self.snapshots.at().folded
+        lost = [b for b in batches for t in tables if b in folded.get(t, {})]
+        if lost and not replay:
+            raise ValueError(f"batch {lost[0]!r} is part of others by now; load new rows under a new id")
+        return bool(lost)
+
+    def _append(self, batch_id: str | None, batches: Collection[str], replay: bool, tables: Collection[str],
+                write: Callable[[], list[Part]]) -> None:
+        if batch_id is not None and not re.fullmatch(BATCH_ID, batch_id):
+            raise ValueError(f"batch id must start with a letter: {batch_id!r}")
+        if self._is_folded(tables, [batch_id] if batch_id else batches, replay):
+            return
+        parts = write()
+        named = {batch_id} if batch_id else {p.batch for p in parts} | set(batches)
+        self._is_folded(tables, named, replay=False)
+        self._switch(parts, lambda _, p: p.table in tables and p.batch in named)
+
+    def append_raw(self, logs: DataFrame, batch_id: str | None, replay: bool = False) -> None:
         """Write one batch of raw rows (25 columns); replaces an earlier write of the same id."""
-        self._write(logs.select(*LOG_COLUMNS), self.raw_path, batch_id, C.month_of("timestamp"),
-                    ["project_id", "timestamp"], self.buckets, replay)
+        self._append(batch_id, (), replay, [LOG_TABLE], lambda: self._write_raw(logs, batch_id))
 
     def append_states(self, spec: RollupSpec, states: DataFrame, batch_id: str | None, replay: bool = False) -> None:
         """Write the state rows one batch adds to a rollup.
@@ -181,24 +205,26 @@ class Store:
         With ``batch_id=None`` the states carry a ``batch`` column and the
         rows of every batch are written in one job.
         """
-        self._write(states, self.state_path(spec), batch_id, C.period_of("time_bucket", spec.period_unit),
-                    spec.keys, self.state_buckets, replay)
-
-    def ingest_batch(self, logs: DataFrame, batch_id: str, replay: bool = False) -> None:
-        """One insert: raw rows plus the states it adds to all four rollups.
-
-        The raw rows are written first. The states are then built from the
-        written files, of which each rollup reads only the columns it needs.
-        The four go to separate folders, so they are submitted as concurrent
-        Spark jobs. Late rows simply add states to their old buckets;
-        nothing is filtered by age.
+        self._append(batch_id, (), replay, [self.state_table(spec)], lambda: self._write_states(spec, states, batch_id))
+
+    def ingest_batch(self, logs: DataFrame, batch_id: str | None, replay: bool = False, batches: Collection[str] = ()) -> None:
+        """One insert: raw rows plus the states it adds to all rollups, visible at once.
+
+        With ``batch_id=None`` the rows carry a ``batch`` column, and many
+        batches are written in one job; ``batches`` names those that may have no
+        rows left. The raw rows are written first. The states are then built
+        from the written files, of which each rollup reads only the columns it
+        needs. They go to separate folders, so they are submitted as concurrent
+        Spark jobs. Late rows simply add states to their old buckets; nothing
+        is filtered by age.
         """
-        self.append_raw(logs, batch_id, replay)
-        fields = T.StructType(list(LOG_SCHEMA.fields) + PARTITION_FIELDS[1:])
-        batch = self.spark.read.schema(fields).parquet(f"{self.raw_path}/batch={batch_id}").select(*LOG_COLUMNS)
-        run_concurrently(self.spark, [
-            lambda spec=spec: self.append_states(spec, R.build_states(batch, spec, self.mode, self.k), batch_id, replay)
-            for spec in ROLLUPS])
+        def write() -> list[Part]:
+            parts = self._write_raw(logs, batch_id)
+            rows, extra = self._scan(LOG_TABLE, self.raw_schema(), parts), [] if batch_id else ["batch"]
+            run_concurrently(self.spark, [lambda spec=spec: parts.extend(self._write_states(
+                spec, R.build_states(rows, spec, self.mode, self.k, extra), batch_id)) for spec in self.rollups])
+            return parts
+        self._append(batch_id, batches, replay, [LOG_TABLE, *map(self.state_table, self.rollups)], write)
 
     def append_quarantine(self, lines: DataFrame, batch_id: str) -> None:
         """Keep malformed lines (with origin and reason) under their load's batch id."""
@@ -209,127 +235,167 @@ class Store:
         (report.withColumn("batch", F.lit(batch_id)).coalesce(1).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy("batch").parquet(self.reports_path))
 
-    # -- manifest ----------------------------------------------------------------
-
-    def _manifest(self, path: str) -> list:
-        try:
-            rows = self.spark.read.schema(MANIFEST_SCHEMA).parquet(f"{path}/_manifest").collect()
-        except AnalysisException as e:
-            if not is_missing(e):
-                raise
-            rows = []
-        return sorted(rows, key=lambda r: r.seq)
+    # -- reading -------------------------------------------------------------------
 
-    def _retired(self, path: str) -> set[str]:
-        return {p for r in self._manifest(path) for p in (r.retired or [])}
+    def _scan(self, table: str, schema: T.StructType, parts: Collection[Part], snapshot: Snapshot | None = None) -> DataFrame:
+        """The rows of some parts; without a snapshot, of a whole write that is not yet live."""
+        if not parts:
+            return self.spark.createDataFrame([], schema)
+        sizes = snapshot or Snapshot(sizes=Counter(p.write for p in parts))
+        folders = [f"{self.root}/{table}/{f}" for found in sizes.locations(parts) for f in found]
+        return (self.spark.read.schema(schema).option("basePath", f"{self.root}/{table}").parquet(*folders)
+                .select(*schema.names))
 
-    def _is_retired(self, path: str, batch_id: str) -> bool:
-        return any(p.split("/", 1)[0] == batch_id for p in self._retired(path))
+    def _live(self, table: str, schema: T.StructType, number: int | None) -> DataFrame:
+        snapshot = self.snapshots.at(number)
+        return self._scan(table, schema, snapshot.of(table), snapshot)
 
-    def _switch(self, path: str, kind: str, location: str | None, retired: Iterable[str]) -> None:
-        seq = len(self._manifest(path)) + 1
-        row = [(seq, kind, location, sorted(set(retired)), int(time.time()))]
-        self.spark.createDataFrame(row, MANIFEST_SCHEMA).coalesce(1).write.mode("append").parquet(f"{path}/_manifest")
+    def read_raw(self, snapshot: int | None = None) -> DataFrame:
+        """Raw rows with their partition columns (batch, period, tenant_bucket), as of a snapshot or the latest one."""
+        return self._live(LOG_TABLE, self.raw_schema(), snapshot)
 
-    # -- reading -------------------------------------------------------------------
+    def read_states(self, spec: RollupSpec, snapshot: int | None = None) -> DataFrame:
+        """State rows of a rollup with their partition columns, as of a snapshot or the latest one."""
+        return self._live(self.state_table(spec), self.state_schema(spec), snapshot)
 
-    def _read(self, path: str, schema: T.StructType) -> DataFrame:
-        manifest = self._manifest(path)
-        retired = sorted({p for r in manifest for p in (r.retired or [])})
-        parts = []
-        for loc in [path] + [f"{path}/{r.location}" for r in manifest if r.location]:
-            try:
-                parts.append(self.spark.read.schema(schema).parquet(loc))
-            except AnalysisException as e:
-                if not is_missing(e):
-                    raise
-        if not parts:
-            return self.spark.createDataFrame([], schema)
-        df = parts[0]
-        for p in parts[1:]:
-            df = df.unionByName(p)
-        if retired:
-            key = F.concat_ws("/", F.col("batch"), F.col("period").cast("string"))
-            df = df.where(~key.isin(retired))
-        return df
-
-    def read_raw(self) -> DataFrame:
-        """Live raw rows with their partition columns (batch, period, tenant_bucket)."""
-        return self._read(self.raw_path, self.raw_schema())
-
-    def read_states(self, spec: RollupSpec) -> DataFrame:
-        """Live state rows of a rollup with their partition columns."""
-        return self._read(self.state_path(spec), self.state_schema(spec))
-
-    def rollup(self, spec: RollupSpec) -> DataFrame:
+    def rollup(self, spec: RollupSpec, snapshot: int | None = None) -> DataFrame:
         """Final numbers of a rollup: merge state rows per key, then finalize."""
-        return R.finalize_rollup(self.read_states(spec), spec, self.mode, self.k)
+        return R.finalize_rollup(self.read_states(spec, snapshot), spec, self.mode, self.k)
+
+    def newest_first(self, rows: Callable[[DataFrame], DataFrame], n: int) -> DataFrame:
+        """Raw rows of the newest periods, as many as hold ``n`` of those that ``rows`` selects.
+
+        Periods are read from the newest back, twice as many each time, so a
+        table of many months is read only as far as needed.
+        """
+        snapshot = self.snapshots.at()
+        parts = snapshot.of(LOG_TABLE)
+        periods, take = sorted({p.period for p in parts}, reverse=True), 1
+        while True:
+            recent = self._scan(LOG_TABLE, self.raw_schema(), [p for p in parts if p.period in periods[:take]], snapshot)
+            if take >= len(periods) or rows(recent).limit(n).count() == n:
+                return recent
+            take *= 2
 
     # -- maintenance -----------------------------------------------------------------
 
-    def _live_partitions(self, df: DataFrame) -> list[str]:
-        # Partition listing: one row per (batch, period) directory, not per data row.
-        return [f"{r.batch}/{r.period}" for r in
-                df.select("batch", F.col("period").cast("string").alias("period")).distinct().collect()]
+    def _tables(self) -> dict[str, tuple[RollupSpec | None, T.StructType]]:
+        return {LOG_TABLE: (None, self.raw_schema())} | {self.state_table(s): (s, self.state_schema(s)) for s in self.rollups}
 
-    def compact(self, spec: RollupSpec, as_of: str | None = None,
-                keep_batches: Sequence[str] = ()) -> str | None:
-        """Fold each key's state rows into one, optionally expiring buckets at ``as_of``.
+    def _rewrite(self, snapshot: Snapshot, tables: Iterable[str], chosen: Callable[[Part], bool], lost: Callable[[str], F.Column]) -> bool:
+        """Remove the ``lost`` rows from the chosen parts that hold any, in all tables at once; True if there were some.
 
-        Batches in ``keep_batches`` (those a stream may still replay) are
-        left untouched. The result goes to a new generation folder; the
-        switch retires the folded partitions. Returns the generation name.
+        Only partition listings reach the driver. The other parts stay as they are.
+        """
+        old: list[Part] = []
+        new: list[Part] = []
+        known = self._tables()
+
+        def clean(table: str) -> None:
+            spec, schema = known[table]
+            parts = [p for p in snapshot.of(table) if chosen(p)]
+            if not parts:
+                return
+            rows = self._scan(table, schema, parts, snapshot)
+            hit = {(r.batch, str(r.period), r.tenant_bucket) for r in
+                   rows.where(lost(table)).select("batch", "period", "tenant_bucket").distinct().collect()}
+            hit = [p for p in parts if (p.batch, p.period, p.bucket) in hit]
+            if hit:
+                rest = self._scan(table, schema, hit, snapshot).where(~lost(table)).drop("period", "tenant_bucket")
+                old.extend(hit)
+                new.extend(self._write_states(spec, rest, None) if spec else self._write_raw(rest, None))
+
+        run_concurrently(self.spark, [lambda t=t: clean(t) for t in tables])
+        gone = set(old)
+        if gone:
+            self._switch(new, lambda _, p: p in gone, based_on=gone)
+        return bool(gone)
+
+    def compact(self, spec: RollupSpec, keep_batches: Collection[str] = ()) -> bool:
+        """Fold the state rows of each key into one, in the partitions where a key has several; True if there were any.
+
+        Batches in ``keep_batches`` (those a stream may still replay) are left
+        untouched.
+        """
+        snapshot = self.snapshots.at()
+        table, schema = self.state_table(spec), self.state_schema(spec)
+        parts = [p for p in snapshot.of(table) if p.batch not in keep_batches]
+        shared = Counter((p.period, p.bucket) for p in parts)
+        parts = [p for p in parts if shared[p.period, p.bucket] > 1]
+        states = self._scan(table, schema, parts, snapshot)
+        if self.mode == S.EXACT:
+            states = states.where("measure IS NULL")
+        several = states.groupBy("period", "tenant_bucket", *spec.keys).count().where("count > 1")
+        found = {(str(r.period), r.tenant_bucket) for r in several.select("period", "tenant_bucket").distinct().collect()}
+        parts = [p for p in parts if (p.period, p.bucket) in found]
+        if not parts:
+            return False
+        rows = self._scan(table, schema, parts, snapshot).select(*spec.keys, *S.state_columns(spec, self.mode))
+        folded = self._write_states(spec, R.compact_states(rows, spec, self.mode, self.k), f"{FOLDED}{uuid.uuid4().hex[:8]}")
+        gone = set(parts)
+        self._switch(folded, lambda _, p: p in gone, based_on=gone, folded=gone)
+        return True
+
+    def expire(self, as_of: str, keep_batches: Collection[str] = (), tables: Collection[str] | None = None) -> None:
+        """Drop rows past retention at ``as_of``: raw rows after a month, states by their rollup's own time.
+
+        Periods whose every row has expired are dropped without being read;
+        those on the boundary are rewritten if they hold expired rows. Batches
+        that are all gone are forgotten.
         """
-        live = self.read_states(spec).where(~F.col("batch").isin(list(keep_batches)) if keep_batches else F.lit(True))
-        folded_parts = self._live_partitions(live)
-        if not folded_parts:
-            return None
-        if as_of is not None:
-            live = live.where(C.is_kept("time_bucket", spec.ttl, as_of))
-        states = live.select(*spec.keys, *S.state_columns(spec, self.mode))
-        compacted = R.compact_states(states, spec, self.mode, self.k)
-        gen = f"gen-{int(time.time())}-{uuid.uuid4().hex[:8]}"
-        path = self.state_path(spec)
-        self._write(compacted, f"{path}/_gen/{gen}", gen, C.period_of("time_bucket", spec.period_unit), spec.keys,
-                    self.state_buckets)
-        self._switch(path, "compact", f"_gen/{gen}", folded_parts)
-        return gen
-
-    def expire_raw(self, as_of: str, keep_batches: Sequence[str] = ()) -> str | None:
-        """Drop raw rows past retention at ``as_of``.
-
-        Periods whose every row has expired are retired without being read;
-        only periods on the boundary are rewritten, keeping their live rows.
+        kinds = {t: (spec.ttl, spec.period_unit, "time_bucket") if spec else (RAW_TTL, "month", "timestamp")
+                 for t, (spec, _) in self._tables().items() if tables is None or t in tables}
+        cutoff = {ttl: F.lit(as_of).cast("timestamp_ntz") - F.expr(f"INTERVAL {ttl}") for ttl, _, _ in kinds.values()}
+        bounds = self.spark.range(1).select(*[F.struct(
+            oldest_kept_period(as_of, ttl, unit).cast("string"), C.period_of(cutoff[ttl], unit).cast("string")).alias(t)
+            for t, (ttl, unit, _) in kinds.items()]).first()
+        kept = set(keep_batches)
+
+        def change(now: Snapshot) -> Snapshot:
+            parts = [p for p in now.parts if p.table not in kinds or p.batch in kept or p.period >= bounds[p.table][0]]
+            folded = {t: {b: last for b, last in known.items() if t not in kinds or last >= bounds[t][0]} for t, known in now.folded.items()}
+            return replace(now, parts=tuple(parts), folded=folded)
+
+        self.snapshots.commit(change)
+        self._rewrite(self.snapshots.at(), kinds, lambda p: p.batch not in kept and p.period <= bounds[p.table][1],
+                      lambda t: ~C.is_kept(kinds[t][2], kinds[t][0], as_of))
+
+    def maintain(self, as_of: str, keep_batches: Collection[str] = ()) -> None:
+        """Periodic maintenance: expire all tables, then compact every rollup."""
+        self.expire(as_of, keep_batches)
+        run_concurrently(self.spark, [lambda spec=spec: self.compact(spec, keep_batches) for spec in self.rollups])
+
+    def erase_tenant(self, project_id: str) -> bool:
+        """Erase all rows and states of one project; True if there were any.
+
+        Only partitions that hold the project are written anew. Its data leaves
+        the disk with the next ``purge``. Quarantined lines are not searched.
         """
-        from oplens.operators.retention import oldest_kept_period
-        live = self.read_raw()
-        if keep_batches:
-            live = live.where(~F.col("batch").isin(list(keep_batches)))
-        boundary = oldest_kept_period(as_of, RAW_TTL, "month")
-        as_of_ts = F.lit(as_of).cast("timestamp_ntz")
-        # A period is on the boundary if it may hold both expired and kept rows.
-        edge = (F.col("period") >= boundary) & (F.col("period") <= C.month_of(as_of_ts - F.expr(f"INTERVAL {RAW_TTL}")))
-        expired_whole = self._live_partitions(live.where(F.col("period") < boundary))
-        edge_rows = live.where(edge)
-        edge_parts = self._live_partitions(edge_rows)
-        if not expired_whole and not edge_parts:
-            return None
-        gen = None
-        if edge_parts:
-            gen = f"gen-{int(time.time())}-{uuid.uuid4().hex[:8]}"
-            kept = edge_rows.where(C.is_kept("timestamp", RAW_TTL, as_of)).select(*LOG_COLUMNS)
-            self._write(kept, f"{self.raw_path}/_gen/{gen}", gen, C.month_of("timestamp"), ["project_id", "timestamp"],
-                        self.buckets)
-        self._switch(self.raw_path, "expire", f"_gen/{gen}" if gen else None, expired_whole + edge_parts)
-        return gen
-
-    def maintain(self, as_of: str, keep_batches: Sequence[str] = ()) -> None:
-        """Periodic maintenance: expire raw rows, and expire and compact every rollup.
-
-        The five tables are independent, so their jobs run concurrently.
+        own = self.spark.range(1).select(*[C.tenant_bucket(F.lit(project_id), n) for n in (self.buckets, self.state_buckets)]).first()
+        return self._rewrite(self.snapshots.at(), self._tables(), lambda p: p.bucket == own[int(p.table != LOG_TABLE)],
+                             lambda _: F.col("project_id") == F.lit(project_id))
+
+    def purge(self, keep: Iterable[int] = ()) -> list[str]:
+        """Delete data and records that neither the latest snapshot nor those in ``keep`` need.
+
+        Only folders that this object has written are deleted. Unused ones of
+        earlier runs are returned, for their owner to remove.
         """
-        run_concurrently(self.spark, [lambda: self.expire_raw(as_of, keep_batches)] + [
-            lambda spec=spec: self.compact(spec, as_of=as_of, keep_batches=keep_batches) for spec in ROLLUPS])
+        kept = [self.snapshots.at(), *map(self.snapshots.at, keep)]
+        live = {p for s in kept for p in s.parts}
+        writes = {(p.table, p.write) for p in live}
+        for (table, write), parts in list(self._made.items()):
+            if (table, write) not in writes:
+                self._folder.delete(f"{table}/write={write}")
+                del self._made[table, write]
+            else:
+                for p in set(parts) - live:
+                    self._folder.delete(f"{table}/write={write}/{p.folder}")
+                self._made[table, write] = [p for p in parts if p in live]
+        for number in self.snapshots.made - {s.number for s in kept}:
+            self.snapshots.delete(number)
+        found = [f for t in self._tables() for f in self._folder.find(f"{t}/write=*")]
+        return [f"{self.root}/{f}" for f in found if tuple(f.rsplit("/write=", 1)) not in writes]
 
     # -- SQL surface --------------------------------------------------------------------
 
@@ -338,43 +404,29 @@ class Store:
 
         ``internal_db`` holds the state tables; ``client_db`` the raw table
         and the finalized rollups, which merge states on read. Safe to
-        repeat; call again after maintenance so views see new generations.
+        repeat; call again after maintenance so that views follow.
         """
         spark = self.spark
         for db in (client_db, internal_db):
             spark.sql(f"CREATE DATABASE IF NOT EXISTS {db} LOCATION '{self.root}/_catalog/{db}.db'")
         names = []
         spark.sql(f"CREATE OR REPLACE VIEW {client_db}.{LOG_TABLE} AS "
-                  f"SELECT {', '.join('`' + c + '`' for c in LOG_COLUMNS)} FROM ({self._scan_sql(self.raw_path, self.raw_schema())})")
+                  f"SELECT {', '.join('`' + c + '`' for c in LOG_COLUMNS)} FROM ({self._scan_sql(LOG_TABLE, self.raw_schema())})")
         names.append(f"{client_db}.{LOG_TABLE}")
-        for spec in ROLLUPS:
+        for spec in self.rollups:
             cols = ", ".join(f"`{c}`" for c in spec.keys + S.state_columns(spec, self.mode))
             spark.sql(f"CREATE OR REPLACE VIEW {internal_db}.{spec.table} AS "
-                      f"SELECT {cols} FROM ({self._scan_sql(self.state_path(spec), self.state_schema(spec))})")
+                      f"SELECT {cols} FROM ({self._scan_sql(self.state_table(spec), self.state_schema(spec))})")
             spark.sql(f"CREATE OR REPLACE VIEW {client_db}.{spec.table} AS "
                       + S.client_view_sql(spec, self.mode, f"{internal_db}.{spec.table}", self.k))
             names.append(f"{client_db}.{spec.table}")
         return names
 
-    def _scan_sql(self, path: str, schema: T.StructType) -> str:
-        manifest = self._manifest(path)
-        retired = sorted({p for r in manifest for p in (r.retired or [])})
-        locs = [path] + [f"{path}/{r.location}" for r in manifest if r.location]
-        scans = []
-        for loc in locs:
-            try:
-                if not self.spark.read.schema(schema).parquet(loc).inputFiles():
-                    continue
-            except AnalysisException as e:
-                if not is_missing(e):
-                    raise
-                continue
-            scans.append(f"SELECT * FROM parquet.`{loc}`")
-        if not scans:
+    def _scan_sql(self, table: str, schema: T.StructType) -> str:
+        snapshot = self.snapshots.at()
+        whole, single = snapshot.locations(snapshot.of(table))
+        if not whole and not single:
             columns = ", ".join(f"CAST(NULL AS {f.dataType.simpleString()}) AS `{f.name}`" for f in schema)
             return f"SELECT {columns} WHERE 1 = 0"
-        sql = " UNION ALL ".join(scans)
-        if retired:
-            lits = ", ".join("'" + r.replace("'", "''") + "'" for r in retired)
-            sql = f"SELECT * FROM ({sql}) WHERE concat_ws('/', batch, CAST(period AS STRING)) NOT IN ({lits})"
-        return sql
+        # One pattern that matches just the live partition folders.
+        return f"SELECT * FROM parquet.`{self.root}/{table}/{{{','.join([f'{w}/*/*/*' for w in whole] + single)}}}`"

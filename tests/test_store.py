@@ -59,15 +59,16 @@ def test_compaction_switches_and_keeps_answers(spark, work_dir):
     for i, b in enumerate(golden_batches()):
         store.ingest_batch(frame(spark, b), f"load-{i}")
     before = sorted(map(tuple, store.rollup(ROLLUP_1H).collect()))
-    store.compact(ROLLUP_1H, keep_batches=["load-2"])
-    st = store.read_states(ROLLUP_1H)
-    assert set(r.batch for r in st.select("batch").distinct().collect()) - {"load-2"} != set()
-    assert "load-0" not in {r.batch for r in st.select("batch").distinct().collect()}
-    assert sorted(map(tuple, store.rollup(ROLLUP_1H).collect())) == before
-    store.compact(ROLLUP_1H)
+    assert not store.compact(ROLLUP_1H, keep_batches=["load-2"])
+    assert store.compact(ROLLUP_1H, keep_batches=["load-1"])
+    batches = {r.batch for r in store.read_states(ROLLUP_1H).select("batch").distinct().collect()}
+    assert "load-1" in batches and "load-0" not in batches and len(batches) == 2
     st = store.read_states(ROLLUP_1H)
     assert st.where("measure IS NULL").groupBy("project_id", "time_bucket").count().where("count > 1").count() == 0
     assert sorted(map(tuple, store.rollup(ROLLUP_1H).collect())) == before
+    # A second run finds nothing to fold.
+    number = store.snapshots.at().number
+    assert not store.compact(ROLLUP_1H) and store.snapshots.at().number == number
     # A replay of a folded batch changes nothing.
     again = store.read_states(ROLLUP_1H).drop("batch", "period", "tenant_bucket")
     store.append_states(ROLLUP_1H, again, "load-0", replay=True)
@@ -75,23 +76,116 @@ def test_compaction_switches_and_keeps_answers(spark, work_dir):
     # New rows under its id would be lost, so that is an error.
     with pytest.raises(ValueError):
         store.append_states(ROLLUP_1H, again, "load-0")
+    with pytest.raises(ValueError):
+        store.ingest_batch(frame(spark, golden_batches()[0]).withColumn("batch", F.lit("load-0")), None)
     assert sorted(map(tuple, store.rollup(ROLLUP_1H).collect())) == before
 
 
+def test_compaction_leaves_partitions_with_one_state_per_key(spark, work_dir):
+    store = Store(spark, work_dir)
+    days = {"a": "2040-02-20", "b": "2040-03-01", "c": "2040-03-02"}
+    for name, day in days.items():
+        store.ingest_batch(frame(spark, [log_row(A, f"{day} 10:00:00")]), f"load-{name}")
+    store.ingest_batch(frame(spark, [log_row(A, "2040-03-02 10:01:00", latency=9)]), "load-d")
+    assert store.compact(ROLLUP_5M)
+    live = {p.batch for p in store.snapshots.at().of(store.state_table(ROLLUP_5M))}
+    assert {"load-a", "load-b"} < live and not {"load-c", "load-d"} & live
+    assert sorted(r["count"] for r in store.rollup(ROLLUP_5M).collect()) == [1, 1, 2]
+
+
 def test_expiry_rewrites_only_the_boundary(spark, work_dir):
+    store = Store(spark, work_dir, buckets=1)
+    times = ["2024-01-05 00:00:00", "2024-01-29 12:00:00", "2024-01-29 23:00:00", "2024-01-30 01:00:00",
+             "2024-01-31 13:00:00", "2024-02-10 00:00:00", "2023-12-01 00:00:00"]
+    store.append_raw(frame(spark, [log_row(A, ts, latency=i) for i, ts in enumerate(times)]), "load-1")
+    before = {p.period: p.write for p in store.snapshots.at().parts}
+    store.expire("2024-02-29 12:00:00")
+    assert sorted(r.latency for r in store.read_raw().collect()) == [2, 4, 5]
+    after = {p.period: p.write for p in store.snapshots.at().parts}
+    assert sorted(after) == ["2024-01-01", "2024-02-01"]
+    assert after["2024-02-01"] == before["2024-02-01"] and after["2024-01-01"] != before["2024-01-01"]
+    store.expire("2024-02-29 12:00:00")
+    assert {p.period: p.write for p in store.snapshots.at().parts} == after
+
+
+def test_purge_leaves_only_live_rows_on_disk(spark, work_dir):
+    def rows_on_disk():
+        return spark.read.option("recursiveFileLookup", "true").schema("latency long").parquet(f"{work_dir}/operation_logs").count()
+
     store = Store(spark, work_dir, buckets=4)
-    rows = [log_row(A, ts, latency=i) for i, ts in enumerate(
-        ["2024-01-05 00:00:00", "2024-01-29 12:00:00", "2024-01-29 23:00:00", "2024-01-30 01:00:00",
-         "2024-01-31 13:00:00", "2024-02-10 00:00:00", "2023-12-01 00:00:00"])]
-    store.append_raw(frame(spark, rows), "load-1")
-    store.expire_raw("2024-02-29 12:00:00")
-    kept = sorted(r.latency for r in store.read_raw().collect())
-    assert kept == [2, 4, 5]
-    manifest = store._manifest(store.raw_path)
-    retired = manifest[-1].retired
-    assert "load-1/2023-12-01" in retired and "load-1/2024-01-01" in retired
-    assert "load-1/2024-02-01" not in retired
-    store.compact(ROLLUP_5M)
+    rows = [log_row(p, f"2024-0{m}-10 10:00:00", latency=m) for p in (A, B) for m in (1, 2, 3)]
+    store.ingest_batch(frame(spark, rows), "load-1")
+    store.ingest_batch(frame(spark, rows), "load-2")
+    store.ingest_batch(frame(spark, rows[:3]), "load-2")
+    assert store.read_raw().count() == 9 and rows_on_disk() == 15
+    kept = store.snapshots.at().number
+    store.maintain("2024-04-05 00:00:00")
+    assert store.purge(keep=[kept]) == []
+    assert rows_on_disk() == 9 == store.read_raw(kept).count() and store.read_raw().count() == 3
+    assert store.purge() == [] and rows_on_disk() == 3
+    assert len(store.snapshots.numbers()) == 1
+    assert [r["count"] for r in store.rollup(ROLLUP_1H).where(F.col("project_id") == A).collect()] == [2]
+    # Another store object has not written these folders, so it deletes nothing and names what nobody reads.
+    store.append_raw(frame(spark, []), "load-1")
+    left = Store(spark, work_dir, buckets=4).purge()
+    assert left and all(f.startswith(work_dir) for f in left) and rows_on_disk() == 3
+
+
+def test_erased_tenant_leaves_no_file_and_no_other_change(spark, work_dir):
+    store = Store(spark, work_dir, buckets=4)
+    for i, b in enumerate(golden_batches()):
+        store.ingest_batch(frame(spark, b), f"load-{i}")
+    rest = {spec: sorted(map(tuple, store.rollup(spec).where(F.col("project_id") != A).collect())) for spec in ROLLUPS}
+    assert store.erase_tenant(A)
+    store.purge()
+    for table in ("operation_logs", "internal"):
+        on_disk = spark.read.option("recursiveFileLookup", "true").schema("project_id string").parquet(f"{work_dir}/{table}")
+        assert {r.project_id for r in on_disk.collect()} == {B}
+    assert {spec: sorted(map(tuple, store.rollup(spec).collect())) for spec in ROLLUPS} == rest
+    assert not store.erase_tenant(A) and not store.erase_tenant("unknown")
+
+
+def test_snapshots_show_all_tables_as_they_were(spark, work_dir):
+    store = Store(spark, work_dir, buckets=4)
+    batches = [frame(spark, b) for b in golden_batches()]
+    seen = {}
+    for i, b in enumerate([*batches, batches[0].limit(1)]):
+        store.ingest_batch(b, f"load-{i % 3}")
+        seen[store.snapshots.at().number] = None
+        seen[store.snapshots.at().number] = store.read_raw().count()
+    store.compact(ROLLUP_1H)
+    assert list(seen.values()) == [3, 5, 7, 5]
+    for number, rows in seen.items():
+        assert store.read_raw(number).count() == rows
+        assert all(store.rollup(spec, number).agg(F.sum("count")).first()[0] == rows for spec in ROLLUPS)
+
+
+def test_many_batches_in_one_write(spark, work_dir):
+    store = Store(spark, work_dir, buckets=4)
+    rows = [frame(spark, b).withColumn("batch", F.lit(f"load-{i}")) for i, b in enumerate(golden_batches())]
+    store.ingest_batch(rows[0].unionByName(rows[1]).unionByName(rows[2]), None)
+    assert store.read_raw().count() == 7
+    # One batch gets fewer rows, one none.
+    store.ingest_batch(rows[0].limit(1), None, batches=["load-1"])
+    assert {r.batch: r["count"] for r in store.read_raw().groupBy("batch").count().collect()} == {"load-0": 1, "load-2": 2}
+    assert all(store.rollup(spec).agg(F.sum("count")).first()[0] == 3 for spec in ROLLUPS)
+    states = store.read_states(ROLLUP_1H).where("batch = 'load-0'").drop("period", "tenant_bucket")
+    store.append_states(ROLLUP_1H, states, None)
+    assert store.rollup(ROLLUP_1H).agg(F.sum("count")).first()[0] == 3
+
+
+def test_a_large_tenant_is_written_as_several_files(spark, work_dir):
+    rows = spark.range(60_000).selectExpr("md5(string(id)) AS request_id", "id AS latency")
+    one = frame(spark, [log_row(A, "2040-03-01 10:00:00")]).drop("request_id", "latency").crossJoin(rows)
+    before = spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes")
+    spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "256k")
+    try:
+        store = Store(spark, work_dir)
+        store.append_raw(one.repartition(8), "load-1")
+    finally:
+        spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", before)
+    files = store.read_raw().select("_metadata.file_path").distinct().count()
+    assert len(store.snapshots.at().parts) == 1 and files > 3
 
 
 def test_publish_views_twice(spark, work_dir):
