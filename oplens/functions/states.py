@@ -49,7 +49,7 @@ class Measure:
 
 def measures(spec: RollupSpec) -> list[Measure]:
     """The measured columns of a rollup."""
-    if spec.per_operation:
+    if spec.per_operation or spec.column:
         return [Measure("latency", avg=True, max=False, quantiles=(0.9, 0.99))]
     return [
         Measure("request_size", avg=True),

@@ -301,3 +301,38 @@ def error_incidents(logs: DataFrame, threshold: float = 0.1) -> DataFrame:
     operations = (per_key.where(F.col("failed") > 0).join(runs.select("project_id", "hour", "run"), ["project_id", "hour"])
                   .groupBy("project_id", "run").agg(F.count_distinct("operation").alias("operations")))
     return incidents.join(operations, ["project_id", "run"]).drop("run")
+
+
+def concurrent_websockets(logs: DataFrame) -> DataFrame:
+    """Per project and day, the most websocket connections open in one second, and how many opened and closed.
+
+    A connection is open from its first to its last row. Openings and closings
+    are summed per second first, so a day of a project has at most 86,400 rows
+    to put in order, however many connections it has. Days are linked by the
+    number of connections that are open at midnight.
+    """
+    sockets = (logs.where((F.col("transport") == "ws") & F.col("websocket_id").isNotNull())
+               .groupBy("project_id", "websocket_id").agg(F.min("timestamp").alias("first"), F.max("timestamp").alias("last")))
+    second = F.expr("INTERVAL 1 SECOND")
+    changes = sockets.select("project_id", F.inline(F.array(
+        F.struct(F.col("first").alias("at"), F.lit(1).alias("change"), F.lit(1).alias("opened"), F.lit(0).alias("closed")),
+        F.struct((F.col("last") + second).alias("at"), F.lit(-1).alias("change"), F.lit(0).alias("opened"), F.lit(0).alias("closed")),
+        F.struct(F.col("last").alias("at"), F.lit(0).alias("change"), F.lit(0).alias("opened"), F.lit(1).alias("closed")))))
+    seconds = changes.groupBy("project_id", C.day_of("at").alias("day"), "at").agg(
+        *[F.sum(c).alias(c) for c in ("change", "opened", "closed")])
+    before = Window.partitionBy("project_id").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    known = seconds.groupBy("project_id", "day").agg(*[F.sum(c).alias(c) for c in ("change", "opened", "closed")])
+    # Days without a change lie between two that have one; the connections open then stay open.
+    following = F.lead("day").over(Window.partitionBy("project_id").orderBy("day"))
+    days = (known.withColumn("base", F.coalesce(F.sum("change").over(before), F.lit(0))).withColumn("until", F.coalesce(following, F.date_add("day", 1)))
+            .select("project_id", F.col("day").alias("known"), F.explode(F.sequence("day", F.date_sub("until", 1))).alias("day"), "base", "change", "opened", "closed"))
+    quiet = F.col("day") > F.col("known")
+    days = days.select("project_id", "day", (F.col("base") + F.when(quiet, F.col("change")).otherwise(0)).alias("base"),
+                       *[F.when(quiet, 0).otherwise(F.col(c)).alias(c) for c in ("opened", "closed")])
+    midnight = days.select("project_id", "day", F.col("day").cast("timestamp_ntz").alias("at"), F.col("base").alias("change"))
+    steps = seconds.select("project_id", "day", "at", "change").unionByName(midnight).groupBy("project_id", "day", "at").agg(F.sum("change").alias("change"))
+    within = Window.partitionBy("project_id", "day").orderBy("at").rowsBetween(Window.unboundedPreceding, 0)
+    peaks = (steps.withColumn("open", F.sum("change").over(within)).groupBy("project_id", "day")
+             .agg(F.max("open").alias("peak"), F.min_by("at", F.struct(-F.col("open"), "at")).alias("peak_at")))
+    return (peaks.join(days, ["project_id", "day"]).where("peak > 0")
+            .select("project_id", "day", "peak", "peak_at", F.col("opened").cast("long").alias("opened"), F.col("closed").cast("long").alias("closed")))

@@ -39,9 +39,14 @@ def project_range(logs: DataFrame, project_id: str, start: str, end: str,
     return logs.where(cond)
 
 
-def find_request(logs: DataFrame, project_id: str, request_id: str) -> DataFrame:
-    """Every row of one request of one tenant."""
-    return logs.where((F.col("project_id") == F.lit(project_id)) & (F.col("request_id") == F.lit(request_id)))
+def find_request(logs: DataFrame, project_id: str, request_id: str, buckets: int | None = None) -> DataFrame:
+    """Every row of one request of one tenant.
+
+    Over a store scan (pass the store's ``buckets``), only the tenant's folders are read, and of their files only the
+    row groups whose bloom filter may hold the request id.
+    """
+    found = logs.where((F.col("project_id") == F.lit(project_id)) & (F.col("request_id") == F.lit(request_id)))
+    return found if buckets is None else found.where(F.col("tenant_bucket") == C.tenant_bucket(F.lit(project_id), buckets))
 
 
 def websocket_operations(logs: DataFrame, project_id: str, websocket_id: str,

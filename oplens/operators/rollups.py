@@ -27,6 +27,8 @@ def keyed_rows(logs: DataFrame, spec: RollupSpec, extra_keys: Sequence[str] = ()
     if spec.per_operation:
         # Project the key before grouping: the name is reused for the alias.
         cols.append(C.operation_key().alias("operation_name"))
+    if spec.column:
+        cols.append(F.col(spec.column))
     cols += [F.col(m.column) for m in S.measures(spec)]
     cols.append(C.is_error().alias("_err"))
     return logs.select(*cols)
@@ -34,7 +36,7 @@ def keyed_rows(logs: DataFrame, spec: RollupSpec, extra_keys: Sequence[str] = ()
 
 def build_states(logs: DataFrame, spec: RollupSpec, mode: str = S.EXACT,
                  k: int = S.DEFAULT_SKETCH_K, extra_keys: Sequence[str] = ()) -> DataFrame:
-    """State rows of one batch of raw rows: one row per key of the batch.
+    """State rows of one batch of raw rows: one per key and, in exact mode, one per distinct value of it.
 
     ``extra_keys`` are input columns kept as leading keys, for example a
     ``batch`` column to build the states of many batches in one job.
@@ -128,6 +130,26 @@ def compact_states(states: DataFrame, spec: RollupSpec, mode: str = S.EXACT,
     return states.groupBy(*by).agg(*aggs).select(*spec.keys, *S.state_columns(spec, mode))
 
 
+def differing_keys(states: DataFrame, truth: DataFrame, spec: RollupSpec, mode: str = S.EXACT) -> DataFrame:
+    """Keys whose states don't add up to those of ``truth``, with both counts (0 where a key is missing).
+
+    All sums, maxima and counts are compared, and in exact mode how often each value occurs. So equal states
+    finalize to equal figures.
+    """
+    values = [] if mode == S.SKETCH else ["measure", "value"]
+    columns = S.scalar_columns(spec) + ["n"] * bool(values)
+    sides = [df.select(*spec.keys, *values, *columns, F.lit(side).alias("_side")) for side, df in enumerate((states, truth))]
+    merged = sides[0].unionByName(sides[1]).groupBy(*spec.keys, *values).agg(*[
+        (F.max if c.endswith("_max") else F.sum)(F.when(F.col("_side") == side, F.col(c))).alias(f"{c}_{side}")
+        for c in columns for side in (0, 1)])
+    unlike = F.lit(False)
+    for c in columns:
+        unlike = unlike | ~F.col(f"{c}_0").eqNullSafe(F.col(f"{c}_1"))
+    return (merged.groupBy(*spec.keys).agg(F.bool_or(unlike).alias("_unlike"), F.coalesce(F.sum("count_0"), F.lit(0)).alias("stored_count"),
+                                           F.coalesce(F.sum("count_1"), F.lit(0)).alias("raw_count"))
+            .where("_unlike").drop("_unlike"))
+
+
 def rollup(logs: DataFrame, name: str, mode: str = S.EXACT, k: int = S.DEFAULT_SKETCH_K) -> DataFrame:
     """Finalized rollup ``name`` ('5m', '1h', '5m_per_op', '1h_per_op') of raw rows."""
     spec = ROLLUPS_BY_NAME[name]

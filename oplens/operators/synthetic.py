@@ -104,9 +104,12 @@ def indexed_catalog(catalog: DataFrame) -> DataFrame:
 
 def generate_logs(spark: SparkSession, catalog: DataFrame, rows: int = 1000, projects: int = 2,
                   rows_per_second: int = 2, start: str = "2040-01-01 09:51:49", seed: int = 0,
-                  partitions: int | None = None) -> DataFrame:
+                  partitions: int | None = None, with_draws: bool = False) -> DataFrame:
     """``rows`` synthetic log rows in the 25-column schema, operations drawn from ``catalog``.
 
+    ``with_draws`` adds ``project`` and ``operation``, the places from 1 of the
+    drawn project and catalog entry in their pools.
+
     Rows are spread over ``partitions`` tasks (by default one per two
     million rows, at least the cluster's default parallelism); the catalog
     joins by a drawn index and is broadcast only if AQE measures it small.
@@ -152,4 +155,42 @@ def generate_logs(spark: SparkSession, catalog: DataFrame, rows: int = 1000, pro
     }
     drawn = ids.select("id", draw(seed, "operation", n_ops).alias("_idx"))
     joined = drawn.join(cat.select("_idx", "operation_type", "operation_name", "operation_id"), "_idx")
-    return joined.select(*[values[c].cast(LOG_TYPES[c]).alias(c) for c in LOG_COLUMNS])
+    places = [(draw(seed, "project", projects) + 1).alias("project"), (F.col("_idx") + 1).alias("operation")] if with_draws else []
+    return joined.select(*[values[c].cast(LOG_TYPES[c]).alias(c) for c in LOG_COLUMNS], *places)
+
+
+def generation_checks(catalog: DataFrame, rows: DataFrame, projects: int, operations: int) -> DataFrame:
+    """Compare a generated catalog and log table (``with_draws``) with the rules they are drawn by.
+
+    One row per rule and item: ``n`` rows looked at, the ``share`` that
+    satisfies it, the ``expected`` one, and ``ok`` if both are within six
+    standard errors. Items never drawn are listed too.
+    """
+    def null(c: str) -> Column:
+        return F.col(c).isNull()
+
+    pools = {"role": (F.lit(len(ROLES)), F.array(*map(F.lit, ROLES))),
+             **{c: (F.lit(n), F.transform(F.sequence(F.lit(1), F.lit(n)), lambda i: i.cast("string"))) for c, n in
+                (("project", projects), ("operation", operations))}}
+    parts = []
+    for table, rules in (
+            (catalog, {"null_operation_name": (null("operation_name"), 0.1), "null_operation_id": (null("operation_id"), 0.1),
+                       "null_query": (null("query_text"), 0.1), "mutation": (F.col("operation_type") == "mutation", 0.5)}),
+            (rows, {"null_client_name": (null("client_name"), 0.1), "ws": (F.col("transport") == "ws", 0.5), "error": (~null("error"), 0.1),
+                    "latency_order": (F.col("latency") <= F.col("request_read_time"), 1.0)})):
+        counted = table.agg(F.count(F.lit(1)).alias("n"), *[F.count_if(rule).alias(name) for name, (rule, _) in rules.items()])
+        parts.append(counted.select("n", F.inline(F.array(*[
+            F.struct(F.lit(name).alias("rule"), F.lit("all").alias("item"), F.lit(share).alias("expected"), F.col(name).alias("found"))
+            for name, (_, share) in rules.items()]))))
+    total = rows.agg(F.count(F.lit(1)).alias("n"))
+    for rule, (size, items) in pools.items():
+        drawn = rows.groupBy(F.col(rule).cast("string").alias("item")).agg(F.count(F.lit(1)).alias("found"))
+        pool = total.select("n", F.lit(rule).alias("rule"), F.explode(items).alias("item"), (1 / size).alias("expected"))
+        parts.append(pool.join(drawn, "item", "left").select("n", "rule", "item", "expected", F.coalesce("found", F.lit(0)).alias("found")))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    share = F.try_divide("found", "n")
+    error = F.sqrt(F.try_divide(F.col("expected") * (1 - F.col("expected")), F.col("n")))
+    return out.select("rule", "item", "n", share.alias("share"), "expected",
+                      F.coalesce(F.abs(share - F.col("expected")) <= 6 * error, F.lit(True)).alias("ok"))

@@ -46,11 +46,13 @@ ARRIVAL_BATCHES = 31                         # most batches when a table is repl
 ARRIVAL_BATCH_ROWS = 20_000                  # least rows of such a batch
 STATES_START = "2040-02-29 22:00:00"         # rollup_range_from_states
 STATES_END = "2040-03-10 05:00:00"
+RELEASE = ("2040-02-22 14:00:00", "2040-03-07 14:00:00", "2040-03-14 14:00:00")  # compare_ranges_in_sql
 PATTERN_RULES = (                            # downsample_by_patterns
     T.DownsampleRule("^(ads[.])?click_cost", "min", ((0, 3600), (86400, 60)), pattern=True),
     T.DownsampleRule("[.](latency_ms|queue_depth)", "max", ((0, 60), (86400, 300)), pattern=True),
     T.DownsampleRule(None, "max", ((0, 60), (3600, 300), (86400, 3600))),
 )
+GENERATED_PROJECTS, GENERATED_OPERATIONS = 2, 100  # generate_query_catalog_checks
 TOP_N = 10
 
 
@@ -256,6 +258,26 @@ def rollup_range_from_states(spark, data_dir):
     return out
 
 
+def compare_ranges_in_sql(spark, data_dir):
+    """Each operation's volume, errors and p99 latency before and after a release, in one client statement."""
+    store = _store(spark, "release")
+    spec = ROLLUP_1H_PER_OP
+    store.append_states(spec, R.build_states(logs(spark, data_dir), spec), "load-1")
+    store.publish_views()
+    before = spark.catalog.currentDatabase()
+    spark.sql("USE analytics")
+    try:
+        return spark.sql(f"""
+            SELECT project_id, operation_name, coalesce(b.count, 0) AS count_before, coalesce(a.count, 0) AS count_after,
+                   b.err_count / b.count AS error_rate_before, a.err_count / a.count AS error_rate_after,
+                   b.latency_p99 AS p99_before, a.latency_p99 AS p99_after
+            FROM {spec.table}_between(TIMESTAMP_NTZ'{RELEASE[0]}', TIMESTAMP_NTZ'{RELEASE[1]}') b
+            FULL JOIN {spec.table}_between(TIMESTAMP_NTZ'{RELEASE[1]}', TIMESTAMP_NTZ'{RELEASE[2]}') a
+            USING (project_id, operation_name)""")
+    finally:
+        spark.catalog.setCurrentDatabase(before)
+
+
 def hot_tenant_rollup_skew(spark, data_dir):
     """All four rollups of a log table that one tenant dominates, merged from partial states of many batches."""
     store = _store(spark, "hot-tenant")
@@ -325,6 +347,10 @@ def instance_load(spark, data_dir):
     return A.instance_load(logs(spark, data_dir))
 
 
+def concurrent_websockets(spark, data_dir):
+    return A.concurrent_websockets(logs(spark, data_dir))
+
+
 def websocket_session_summary(spark, data_dir):
     return A.websocket_session_summary(logs(spark, data_dir))
 
@@ -382,7 +408,10 @@ def logical_view(spark, data_dir):
 
 
 def latest_logs(spark, data_dir):
-    return K.latest_logs(logs(spark, data_dir), 100)
+    """The newest rows of the store, read from its latest periods."""
+    store = _store(spark, "latest")
+    store.append_raw(logs(spark, data_dir), "load-1")
+    return K.latest_logs(store.newest_first(lambda rows: rows, 100), 100)
 
 
 # ---------------------------------------------------------------------------
@@ -405,11 +434,12 @@ def project_range(spark, data_dir):
 
 
 def find_request(spark, data_dir):
-    """All rows of the hot tenant's most repeated request id."""
-    df = logs(spark, data_dir)
-    tenant = df.where(F.col("project_id") == HOT_TENANT)
-    rid = _most_frequent(tenant, "request_id")
-    return K.find_request(df, HOT_TENANT, rid if rid is not None else "")
+    """All stored rows of the hot tenant's most repeated request id."""
+    store = _store(spark, "requests")
+    store.append_raw(logs(spark, data_dir), "load-1")
+    df = store.read_raw()
+    rid = _most_frequent(df.where(F.col("project_id") == HOT_TENANT), "request_id")
+    return K.find_request(df, HOT_TENANT, rid if rid is not None else "", store.buckets).select(*LOG_COLUMNS)
 
 
 def websocket_operations(spark, data_dir):
@@ -421,9 +451,11 @@ def websocket_operations(spark, data_dir):
 
 def operation_history(spark, data_dir):
     """Latest 100 runs of the hot tenant's most frequent named operation."""
-    df = logs(spark, data_dir)
-    name = _most_frequent(df.where(F.col("project_id") == HOT_TENANT), "operation_name")
-    return K.operation_history(df, HOT_TENANT, name if name is not None else "", n=100)
+    store = _store(spark, "history")
+    store.append_raw(logs(spark, data_dir), "load-1")
+    name = _most_frequent(store.read_raw().where(F.col("project_id") == HOT_TENANT), "operation_name") or ""
+    own = (F.col("project_id") == HOT_TENANT) & (F.col("operation_name") == name)
+    return K.operation_history(store.newest_first(lambda rows: rows.where(own), 100), HOT_TENANT, name, n=100)
 
 
 # ---------------------------------------------------------------------------
@@ -539,6 +571,15 @@ def generate_logs(spark, data_dir):
                     start=start, seed=0)
 
 
+def generate_query_catalog_checks(spark, data_dir):
+    """Generate an operation catalog and as many log rows as the raw table has, and check them against the rules."""
+    from oplens.operators import synthetic
+    rows = logs(spark, data_dir).count()
+    catalog = synthetic.generate_query_catalog(spark, GENERATED_OPERATIONS)
+    drawn = synthetic.generate_logs(spark, catalog, rows=rows, projects=GENERATED_PROJECTS, with_draws=True)
+    return synthetic.generation_checks(catalog, drawn, GENERATED_PROJECTS, GENERATED_OPERATIONS)
+
+
 def downsample_by_patterns(spark, data_dir):
     """Metric points downsampled by age, with rules chosen by regular expressions on the name."""
     points = T.downsample_by_age(table(spark, data_dir, "metric_points"), DOWNSAMPLE_AS_OF, PATTERN_RULES)

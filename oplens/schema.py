@@ -88,11 +88,11 @@ class RollupSpec:
     grain_seconds: int   # bucket width
     per_operation: bool  # keyed by operation too
     ttl: str             # retention interval, counted from bucket start
+    column: str | None = None  # another raw column that it is keyed by
 
     @property
     def keys(self) -> list[str]:
-        keys = ["project_id", "time_bucket"]
-        return keys + ["operation_name"] if self.per_operation else keys
+        return ["project_id", "time_bucket", *["operation_name"] * self.per_operation, *[self.column] * (self.column is not None)]
 
     @property
     def period_unit(self) -> str:

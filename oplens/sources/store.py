@@ -36,6 +36,7 @@ import uuid
 from collections import Counter
 from collections.abc import Callable, Collection, Iterable, Sequence
 from dataclasses import dataclass, field, replace
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -277,6 +278,61 @@ class Store:
                 return recent
             take *= 2
 
+    # -- rollups of a store in use -----------------------------------------------------
+
+    def add_rollup(self, spec: RollupSpec) -> None:
+        """Keep one more rollup from the next batch on; ``fill_rollup`` adds its history."""
+        if spec not in self.rollups:
+            self.rollups = (*self.rollups, spec)
+
+    def fill_rollup(self, spec: RollupSpec, most: int | None = None) -> int:
+        """Build the states of stored batches that a rollup lacks, ``most`` of them at a time; returns how many it filled.
+
+        Each batch has its states or has none, so filling can be broken off and
+        started again while other batches arrive. A batch that is rewritten
+        meanwhile keeps the states that came with its new rows.
+        """
+        snapshot, table = self.snapshots.at(), self.state_table(spec)
+        known = {p.batch for p in snapshot.of(table)} | set(snapshot.folded.get(table, {}))
+        missing = set(sorted({p.batch for p in snapshot.of(LOG_TABLE)} - known)[:most])
+        if not missing:
+            return 0
+        parts = [p for p in snapshot.of(LOG_TABLE) if p.batch in missing]
+        rows = self._scan(LOG_TABLE, self.raw_schema(), parts, snapshot)
+        states = self._write_states(spec, R.build_states(rows, spec, self.mode, self.k, ["batch"]), None)
+        with self.snapshots.writing():
+            now = self.snapshots.at()
+            changed = {p.batch for p in set(parts) - set(now.parts)} | {p.batch for p in now.of(table)}
+            self._switch([p for p in states if p.batch not in changed], lambda *_: False)
+        return len(missing - changed)
+
+    def differences(self, spec: RollupSpec) -> DataFrame:
+        """Keys of a rollup whose figures are not those of the raw rows, with both counts."""
+        truth = R.build_states(self.read_raw(), spec, self.mode, self.k)
+        return R.differing_keys(self.read_states(spec), truth, spec, self.mode)
+
+    def repair(self, spec: RollupSpec, wrong: DataFrame) -> bool:
+        """Replace the states of the ``wrong`` keys by those of the raw rows; True if there were any.
+
+        Only partitions that hold such keys are written anew. Sound keys keep
+        their states. ``wrong`` is read several times, so it should be stored.
+        """
+        snapshot, table = self.snapshots.at(), self.state_table(spec)
+        period = C.period_of("time_bucket", spec.period_unit)
+        hit = {(str(r.period), r.bucket) for r in wrong.select(
+            period.alias("period"), C.tenant_bucket("project_id", self.state_buckets).alias("bucket")).distinct().collect()}
+        if not hit:
+            return False
+        parts = [p for p in snapshot.of(table) if (p.period, p.bucket) in hit]
+        same = reduce(lambda a, b: a & b, [F.col(f"s.{k}").eqNullSafe(F.col(f"w.{k}")) for k in spec.keys])
+        keys = wrong.select(*spec.keys).alias("w")
+        old = self._scan(table, self.state_schema(spec), parts, snapshot).drop(*[f.name for f in PARTITION_FIELDS])
+        new = R.build_states(self.read_raw(snapshot.number), spec, self.mode, self.k)
+        states = old.alias("s").join(keys, same, "left_anti").unionByName(new.alias("s").join(keys, same, "left_semi"))
+        gone = set(parts)
+        self._switch(self._write_states(spec, states, f"{FOLDED}{uuid.uuid4().hex[:8]}"), lambda _, p: p in gone, based_on=gone, folded=gone)
+        return True
+
     # -- maintenance -----------------------------------------------------------------
 
     def _tables(self) -> dict[str, tuple[RollupSpec | None, T.StructType]]:
@@ -399,6 +455,24 @@ class Store:
 
     # -- SQL surface --------------------------------------------------------------------
 
+    def _publish_functions(self, client_db: str, internal_db: str) -> None:
+        """Table functions of the hourly figures over any range of whole hours, merged from states.
+
+        SQL calls table functions by their bare name, so clients select the database first (``USE analytics``).
+        """
+        width = "date_trunc('HOUR', {0}) = {0}"
+        for spec in self.rollups:
+            if spec.grain_seconds != 3600:
+                continue
+            keys = [k for k in spec.keys if k != "time_bucket"]
+            hours = (f"(SELECT * FROM {internal_db}.{spec.table} WHERE time_bucket >= range_start AND time_bucket < range_end "
+                     f"AND assert_true({width.format('range_start')} AND {width.format('range_end')}, 'bounds must be whole hours') IS NULL)")
+            columns = ", ".join([f"`{k}` STRING" for k in keys] + [
+                f"`{a}` {'BIGINT' if a in ('count', 'err_count') or a.endswith('_max') else 'DOUBLE'}" for _, a in S.finalize_exprs(spec)])
+            figures = ", ".join([f"`{k}`" for k in keys] + [f"{e} AS `{a}`" for e, a in S.finalize_exprs(spec)])
+            self.spark.sql(f"CREATE OR REPLACE FUNCTION {client_db}.{spec.table}_between(range_start TIMESTAMP_NTZ, range_end TIMESTAMP_NTZ) "
+                           f"RETURNS TABLE ({columns}) RETURN SELECT {figures} FROM ({S.merged_sql(spec, self.mode, hours, keys, self.k, True)})")
+
     def publish_views(self, client_db: str = "analytics", internal_db: str = "analytics_internal") -> list[str]:
         """Create both namespaces and (re)publish the raw table and four rollups as views.
 
@@ -420,6 +494,7 @@ class Store:
             spark.sql(f"CREATE OR REPLACE VIEW {client_db}.{spec.table} AS "
                       + S.client_view_sql(spec, self.mode, f"{internal_db}.{spec.table}", self.k))
             names.append(f"{client_db}.{spec.table}")
+        self._publish_functions(client_db, internal_db)
         return names
 
     def _scan_sql(self, table: str, schema: T.StructType) -> str:
