@@ -4,11 +4,17 @@ Sets are compared by Jaccard similarity. Each is drawn as a sketch of least
 hashes; two sets agree at a place of the sketch with a chance equal to their
 similarity. A run splits all sets by their values at a few places chosen for
 the path so far, and splits large buckets again, so frequent shingles never
-bring many unrelated sets together. Small buckets are compared by brute force. Runs are repeated until
-similar sets meet with the chance asked for.
+bring many unrelated sets together. Small buckets are compared by brute force.
+Runs are repeated until similar sets meet with the chance asked for.
 
-What meets is joined into groups, and within a group every pair is checked on
+What meets is joined into groups, and within a group the links are checked on
 the full sets. So the result has no false links, and each pair counts once.
+
+Large groups of near copies take no more work per set than small ones, as one
+minus the similarity is a distance. In a large bucket, sets that are very near
+to its centre leave: whatever is similar to them is near enough to the centre to
+be linked with it. In a large group, sets within half the distance of a link
+from its centre are linked with each other; they are counted, not compared.
 """
 
 from __future__ import annotations
@@ -16,7 +22,8 @@ from __future__ import annotations
 import math
 import re
 from bisect import bisect_left
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import reduce
 from itertools import groupby
 
 import numpy as np
@@ -27,6 +34,7 @@ from pyspark.sql import functions as F
 from oplens.llm.components import components
 from oplens.llm.frames import stored
 from oplens.llm.hashing import Stretches
+from oplens.llm.meetings import EQUAL, GUEST, HOST, meetings
 from oplens.llm.membership import members as filter_of
 
 PLACES = 64
@@ -117,24 +125,25 @@ def candidates(sets: DataFrame, similarity: float, recall: float) -> DataFrame:
     alike = similarity - 4 * math.sqrt(similarity * (1 - similarity) / PLACES)
     runs = F.sequence(F.lit(1).cast("long"), F.lit(runs_needed(similarity, recall)).cast("long"))
     nodes = sets.select("key", "places", F.explode(runs).alias("node"))
-    found, deep = [], None
+    found = []
     for depth in range(1, DEPTH + 1):
         nodes = stored(nodes.select("key", F.explode(_children(F.col("node"), F.col("places"))).alias("node")).distinct(), "paths")
         # Buckets with the same members, as every run makes from the same few similar sets, are compared once.
-        sizes = stored(nodes.groupBy("node").agg(F.count("*").alias("n"), F.sum(F.shiftright(F.xxhash64("key"), 24)).alias("members"))
+        sizes = stored(nodes.groupBy("node").agg(F.count("*").alias("n"), F.min("key").alias("b"), F.sum(F.shiftright(F.xxhash64("key"), 24)).alias("members"))
                        .where("n > 1"), "path-sizes")
         small = sizes.where(F.col("n") <= SMALL).groupBy("n", "members").agg(F.min("node").alias("node")).select("node")
         found.append(_alike(nodes.join(small, "node").join(sets, "key"), alike))
-        large = sizes.where(F.col("n") > SMALL).select("node")
-        deep = nodes.join(large, "node")
+        large = sizes.where(F.col("n") > SMALL)
         if large.isEmpty():
             break
-        nodes = deep.join(sets, "key").select("key", "places", "node")
-    centres = deep.groupBy("node").agg(F.min("key").alias("b"))
-    links = deep.join(centres, "node").select(F.col("key").alias("a"), "b")
-    for more in found:
-        links = links.unionAll(more)
-    return links.distinct()
+        centres = large.select("node", "b").join(sets.select(F.col("key").alias("b"), F.col("places").alias("centre")), "b")
+        agree = F.aggregate(F.zip_with("places", "centre", lambda x, y: (x == y).cast("int")), F.lit(0), lambda n, x: n + x) / PLACES
+        together = stored(nodes.join(centres, "node").join(sets, "key").select("key", "node", "b", agree.alias("agree")), "centres")
+        # At the last depth, sets that are still together are taken to be alike.
+        found.append(together.where(F.col("agree") >= (alike if depth < DEPTH else 0)).select(F.col("key").alias("a"), "b"))
+        # Sets this near leave: what is similar to them agrees with the centre in more than ``alike`` of all places.
+        nodes = together.where(F.col("agree") < 1 - (similarity - alike) / 4).join(sets, "key").select("key", "places", "node")
+    return reduce(DataFrame.unionAll, found).distinct()
 
 
 def _linked(near: np.ndarray) -> np.ndarray:
@@ -189,12 +198,8 @@ def _similar(sets: list[np.ndarray], similarity: float) -> np.ndarray:
     return both >= similarity * union - 1e-6
 
 
-def _checked(docs: DataFrame, groups: DataFrame, words: int, similarity: float) -> DataFrame:
-    """Check all pairs of each group on their full sets.
-
-    ``docs`` holds row and text, ``groups`` the row that has each key's text, key, copies and group. Returns rows of key, other and links:
-    a linked set, or the key itself, and how many documents of other sets it is linked with. A key may have several rows.
-    """
+def _member_sets(docs: DataFrame, groups: DataFrame, words: int) -> DataFrame:
+    """Return key, copies, group and the full set of each row of ``groups``, from ``docs`` of row and text."""
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             batch = batch.filter(pa.array(wanted.present(batch["place"])))
@@ -205,33 +210,77 @@ def _checked(docs: DataFrame, groups: DataFrame, words: int, similarity: float)
     # Only texts that are probably in a group are read again; the filter's size is bounded.
     wanted = filter_of(groups, "row")
     full = docs.select("row", wanted.place("row").alias("place"), "text").mapInArrow(read, "row long, set binary")
-    sizes = groups.groupBy("group").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks")).where("blocks > 0")
-    blocked = groups.join(sizes, "group").withColumn("block", F.pmod(F.hash("key"), F.col("blocks")))
-    # Every two blocks of a group meet once, and each block meets itself.
-    pairs = full.join(blocked, "row").withColumn("with", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).select(
-        "key", "copies", "set", "block", "group", F.least("block", "with").alias("x"), F.greatest("block", "with").alias("y"))
-
-    def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (r for b in batches for i in range(0, b.num_rows, 256) for r in b.slice(i, 256).to_pylist())
+    return full.join(groups, "row").select("key", "copies", "group", "set")
+
+
+def _grouped(rows: DataFrame, by: list[str], work: Callable[[list[dict]], list[tuple]], schema: str) -> DataFrame:
+    """Bring the rows of each group to one task, hand them over as one list and return what ``work`` makes of it."""
+    names, kinds = zip(*[c.split() for c in schema.split(", ")])
+    types = [{"long": pa.int64(), "boolean": pa.bool_()}[k] for k in kinds]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found = (r for b in batches for i in range(0, b.num_rows, 256) for r in b.slice(i, 256).to_pylist())
         out = []
-        for (_, x, y), group in groupby(rows, lambda r: (r["group"], r["x"], r["y"])):
-            group = list({r["key"]: r for r in group}.values())  # a repeated row brings its text twice
-            near = _similar([np.frombuffer(r["set"], np.uint64) for r in group], similarity)
-            np.fill_diagonal(near, False)
-            if x != y:
-                block = np.array([r["block"] for r in group])
-                near &= block[:, None] != block[None]
-            counts = near @ np.array([r["copies"] for r in group], np.int64)
-            label = _linked(near)
-            out += [(r["key"], group[j]["key"], int(n)) for r, j, n in zip(group, label, counts) if n]
+        for _, group in groupby(found, lambda r: [r[c] for c in by]):
+            out += work(list({r["key"]: r for r in group}.values()))  # a repeated row brings its text twice
             if len(out) > 10_000:
-                yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*out)], ["key", "other", "links"])
+                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*out), types)], list(names))
                 out = []
         if out:
-            yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*out)], ["key", "other", "links"])
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*out), types)], list(names))
+
+    return rows.repartition(*by).sortWithinPartitions(*by).mapInArrow(run, schema)
+
 
-    return (pairs.repartition("group", "x", "y").sortWithinPartitions("group", "x", "y")
-            .mapInArrow(check, "key long, other long, links long"))
+def _near_centre(members: DataFrame, similarity: float) -> DataFrame:
+    """Return key and near for the members of large groups: whether half a link's distance or less parts them from the centre.
+
+    A group is dealt to several tasks; each of them also gets the centre, the member with the least key.
+    """
+    parts = members.groupBy("group").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("parts"), F.min("key").alias("centre")).where("parts > 1")
+    own = F.when(F.col("key") == F.col("centre"), F.sequence(F.lit(0), F.col("parts") - 1)).otherwise(F.array(F.pmod(F.hash("key"), F.col("parts"))))
+
+    def measure(group: list[dict]) -> list[tuple]:
+        middle = np.frombuffer(next(r["set"] for r in group if r["key"] == r["centre"]), np.uint64)
+        found = []
+        for r in group:
+            other = np.frombuffer(r["set"], np.uint64)
+            both = len(np.intersect1d(middle, other, assume_unique=True))
+            found.append((r["key"], both >= (1 + similarity) / 2 * (len(middle) + len(other) - both)))
+        return found
+
+    dealt = members.join(parts, "group").select("group", "key", "centre", "set", F.explode(own).alias("part"))
+    return _grouped(dealt, ["group", "part"], measure, "key long, near boolean").distinct()
+
+
+def _checked(docs: DataFrame, groups: DataFrame, words: int, similarity: float) -> DataFrame:
+    """Check the links within each group on their full sets.
+
+    ``docs`` holds row and text, ``groups`` the row that has each key's text, key, copies and group. Returns rows of key, other and links:
+    a linked set, or the key itself, and how many documents of other sets it is linked with. A key may have several rows.
+    """
+    members = stored(_member_sets(docs, groups, words), "member-sets")
+    near = stored(_near_centre(members, similarity), "near-centres")
+    known = stored(groups.join(near, "key", "left").select("key", "copies", "group", F.coalesce("near", F.lit(False)).alias("near")), "set-roles")
+    circles = known.where("near").groupBy("group").agg(F.sum("copies").alias("all"), F.min("key").alias("other"))
+    certain = known.where("near").join(circles, "group").select("key", "other", (F.col("all") - F.col("copies")).alias("links")).where("links > 0")
+    circle = F.xxhash64("group").alias("list")
+    lists = (known.where("NOT near").select("key", F.col("group").alias("list"), F.lit(EQUAL).alias("role"))
+             .unionAll(known.select("key", circle, F.when(F.col("near"), HOST).otherwise(GUEST).alias("role"))))
+
+    def check(group: list[dict]) -> list[tuple]:
+        linked = _similar([np.frombuffer(r["set"], np.uint64) for r in group], similarity)
+        np.fill_diagonal(linked, False)
+        role, block = (np.array([r[c] for r in group]) for c in ("role", "block"))
+        if role[0] != EQUAL:
+            linked &= role[:, None] != role[None]
+        elif group[0]["x"] != group[0]["y"]:
+            linked &= block[:, None] != block[None]
+        counts = linked @ np.array([r["copies"] for r in group], np.int64)
+        return [(r["key"], group[j]["key"], int(n)) for r, j, n in zip(group, _linked(linked), counts) if n]
+
+    rows = meetings(lists, BLOCK).join(members.select("key", "copies", "set"), "key")
+    return _grouped(rows, ["list", "x", "y"], check, "key long, other long, links long").unionAll(certain)
 
 
 def near_duplicates(docs: DataFrame, *, doc_id: str = "doc_id", text: str = "text", words: int = 5,

@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from oplens.llm.components import components
 from oplens.llm.frames import stored
+from oplens.llm.meetings import EQUAL, GUEST, HOST, meetings
 
 #: Pivots for n vectors: PER_ROOT times the root of n, so that lists stay short, but MOST_PIVOTS at most, as each task gets them all.
 PER_ROOT, MOST_PIVOTS = 8, 8192
@@ -32,7 +33,6 @@ PER_ROOT, MOST_PIVOTS = 8, 8192
 NEAREST = 10
 #: Vectors of a list that are compared with each other in one go.
 BLOCK = 500
-EQUAL, HOST, GUEST = range(3)
 
 
 def comparable(vector: str) -> Column:
@@ -88,27 +88,18 @@ def described(vectors: DataFrame, pivots: np.ndarray, similarity: float) -> Data
                                         "nearest array<int>, home int, visits array<int>")
 
 
-def _meetings(index: DataFrame) -> DataFrame:
-    """Return node, list, role, block, x and y: where each vector meets others.
+def _lists(index: DataFrame) -> DataFrame:
+    """Return key, list and role: where each vector meets others.
 
-    Vectors without a home meet as EQUALS in a list for each two of their nearest pivots. A circle is a list as well,
-    where its members, the HOSTS, meet GUESTS. Long lists are split into blocks: ``x`` and ``y`` are the two that meet.
+    Vectors without a home meet as equals in a list for each two of their nearest pivots. A circle is a list as well,
+    where its members are the hosts of their guests.
     """
     pairs = F.flatten(F.transform("nearest", lambda p: F.transform(
         F.filter("nearest", lambda q: q > p), lambda q: p.cast("long") * MOST_PIVOTS + q)))
-    circle = -1 - F.col("home").cast("long")
-    lists = (index.where("home IS NULL").select("node", F.explode(pairs).alias("list"), F.lit(EQUAL).alias("role"))
-             .unionAll(index.where("home IS NOT NULL").select("node", circle.alias("list"), F.lit(HOST).alias("role")))
-             .unionAll(index.select("node", F.explode("visits").alias("home")).select("node", circle.alias("list"), F.lit(GUEST).alias("role"))))
-    blocks = [F.ceil(F.count_if(F.col("role") == r) / BLOCK).cast("int").alias(f"blocks{r}") for r in (EQUAL, HOST, GUEST)]
-    sizes = lists.groupBy("list").agg(F.count_if(F.col("role") == EQUAL).alias("equals"), *blocks).where(
-        f"equals > 1 OR blocks{HOST} > 0 AND blocks{GUEST} > 0")
-    equal, host = F.col("role") == EQUAL, F.col("role") == HOST
-    mine = F.when(equal, F.col(f"blocks{EQUAL}")).when(host, F.col(f"blocks{HOST}")).otherwise(F.col(f"blocks{GUEST}"))
-    theirs = F.when(equal, F.col(f"blocks{EQUAL}")).when(host, F.col(f"blocks{GUEST}")).otherwise(F.col(f"blocks{HOST}"))
-    return (lists.join(sizes, "list").withColumn("block", F.pmod(F.hash("node"), mine)).withColumn("with", F.explode(F.sequence(F.lit(0), theirs - 1)))
-            .select("node", "list", "role", "block", F.when(equal, F.least("block", "with")).when(host, F.col("block")).otherwise(F.col("with")).alias("x"),
-                    F.when(equal, F.greatest("block", "with")).when(host, F.col("with")).otherwise(F.col("block")).alias("y")))
+    circle, key = -1 - F.col("home").cast("long"), F.col("node").alias("key")
+    return (index.where("home IS NULL").select(key, F.explode(pairs).alias("list"), F.lit(EQUAL).alias("role"))
+            .unionAll(index.where("home IS NOT NULL").select(key, circle.alias("list"), F.lit(HOST).alias("role")))
+            .unionAll(index.select("node", F.explode("visits").alias("home")).select(key, circle.alias("list"), F.lit(GUEST).alias("role"))))
 
 
 def _joined(a: np.ndarray, b: np.ndarray, n: int) -> np.ndarray:
@@ -204,7 +195,8 @@ def near_vectors(rows: DataFrame, *, vec_id: str = "vec_id", vector: str = "embe
     pivots = _chosen(_matrix(drawn), similarity) if count else np.empty((0, 0), np.float32)
 
     index = stored(described(distinct_rows, pivots, similarity), "pivot-index")
-    compared = _compared(_meetings(index).join(index.select("node", "copies", "vector", "nearest"), "node"), similarity)
+    members = meetings(_lists(index), BLOCK).withColumnRenamed("key", "node").join(index.select("node", "copies", "vector", "nearest"), "node")
+    compared = _compared(members, similarity)
     circles = index.where("home IS NOT NULL").groupBy("home").agg(F.sum("copies").alias("all"), F.min("node").alias("other"))
     within = index.join(circles, "home").select("node", "other", (F.col("all") - F.col("copies")).alias("links")).where("links > 0")
     found = stored(compared.unionAll(within), "vector-links")

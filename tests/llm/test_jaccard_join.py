@@ -7,6 +7,7 @@ import pytest
 
 from oplens.llm import jaccard_join as jj
 from oplens.llm.components import components
+from oplens.llm.meetings import meetings
 
 SCHEMA = "doc_id long, text string, key string, group int, places string"
 
@@ -70,6 +71,22 @@ def test_large_groups_are_checked_block_by_block(spark, monkeypatch):
     check(spark)
 
 
+def test_a_group_of_near_copies_is_counted_not_compared(spark, monkeypatch):
+    monkeypatch.setattr(jj, "BLOCK", 50)
+    compared = []
+    monkeypatch.setattr(jj, "meetings", lambda lists, size: compared.append(meetings(lists, size)) or compared[-1])
+    rng = random.Random(8)
+    words = [f"w{i}" for i in range(2000)]
+    hot = rng.choices(words, k=400)
+    rows = []
+    for n in (300, 600):
+        texts = [" ".join(hot[:i % 399] + [rng.choice(words)] + hot[i % 399 + 1:]) for i in range(n)]
+        got = jj.near_duplicates(spark.createDataFrame([(i, t, "x", 1, None) for i, t in enumerate(texts)], SCHEMA)).collect()
+        assert {(r.class_id, r.links) for r in got} == {(0, n - 1)}
+        rows.append(compared[-1].count())
+    assert rows == [0, 0]
+
+
 def test_runs_reach_the_recall_with_one_sketch_for_all():
     rng = np.random.default_rng(1)
     pairs = 200_000
