@@ -2,7 +2,9 @@
 
 Rare word n-grams of the items are the seeds: where a document holds one, the
 passage around it is aligned with the item by the Smith-Waterman method. Words
-that were replaced, left out or added only lower the score.
+that were replaced, left out or added only lower the score. All documents are
+read once to count the n-grams, and once more to look for the rare ones, so a
+phrase that everybody uses brings nothing together.
 """
 
 from __future__ import annotations
@@ -22,7 +24,7 @@ PASS_CHARS = 8_000_000
 SEED = 3
 #: The share of an item's n-grams, rarest first, that serve as seeds.
 RARE = 0.75
-HITS = "doc_id long, item int, grams array<int>, start long, words array<int>"
+HITS = "doc_id long, item int, start long, words array<int>"
 
 
 def words(text: str | None) -> list[str]:
@@ -38,35 +40,45 @@ class Items:
         self.number: dict[str, int] = {}
         self.words = [np.array([self.number.setdefault(w, len(self.number)) for w in found], np.int32) for _, found in kept]
         keys = [np.unique(self.keys(w)) for w in self.words]
-        owner = np.repeat(np.arange(len(keys)), [len(k) for k in keys])
         self.grams, which = np.unique(np.concatenate(keys) if keys else np.empty(0, np.int64), return_inverse=True)
-        order = np.argsort(which, kind="stable")
-        self.owners, self.at = owner[order], np.searchsorted(which[order], np.arange(len(self.grams) + 1))
         self.own = np.split(which, np.cumsum([len(k) for k in keys])[:-1]) if keys else []
+        self.seek(self.own)
+
+    def seek(self, seeds: list[np.ndarray]) -> None:
+        """Look for each item by these of its n-grams only."""
+        which = np.concatenate(seeds) if seeds else np.empty(0, np.int64)
+        order = np.argsort(which, kind="stable")
+        self.owners = np.repeat(np.arange(len(seeds)), [len(s) for s in seeds])[order]
+        self.at = np.searchsorted(which[order], np.arange(len(self.grams) + 1))
 
     def keys(self, numbers: np.ndarray) -> np.ndarray:
         """One number for every n-gram; -1 if one of its words is in no item."""
         runs = np.lib.stride_tricks.sliding_window_view(numbers.astype(np.int64), SEED)
         return np.where((runs >= 0).all(axis=1), runs @ (len(self.number) ** np.arange(SEED)), -1)
 
-    def hits(self, text: str | None) -> list[tuple]:
-        """Passages around n-grams of items: item, n-grams, first word and words as numbers."""
+    def found(self, text: str | None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The text's words as numbers, the places of n-grams that items hold, and which they are."""
         numbers = np.array([self.number.get(w, -1) for w in words(text)], np.int32)
         if len(numbers) < SEED or not len(self.grams):
-            return []
+            return numbers, np.empty(0, np.int64), np.empty(0, np.int64)
         keys = self.keys(numbers)
         gram = np.minimum(np.searchsorted(self.grams, keys), len(self.grams) - 1)
-        found = np.flatnonzero(self.grams[gram] == keys)
+        places = np.flatnonzero(self.grams[gram] == keys)
+        return numbers, places, gram[places]
+
+    def hits(self, text: str | None) -> list[tuple]:
+        """Passages around seeds of items: item, first word and words as numbers."""
+        numbers, found, grams = self.found(text)
         by_item: dict[int, list[int]] = {}
-        for at in found.tolist():
-            for item in self.owners[self.at[gram[at]]:self.at[gram[at] + 1]].tolist():
+        for at, gram in zip(found.tolist(), grams.tolist()):
+            for item in self.owners[self.at[gram]:self.at[gram + 1]].tolist():
                 by_item.setdefault(item, []).append(at)
         out = []
         for item, places in by_item.items():
             reach, places = len(self.words[item]), np.array(places)
             for near in np.split(places, np.flatnonzero(np.diff(places) > 2 * reach) + 1):
                 start = max(0, int(near[0]) - reach)
-                out.append((item, np.unique(gram[near]).tolist(), start, numbers[start:near[-1] + SEED + reach]))
+                out.append((item, start, numbers[start:near[-1] + SEED + reach]))
         return out
 
 
@@ -92,31 +104,42 @@ def align(item: np.ndarray, passage: np.ndarray) -> tuple[float, int, int]:
     return score / (2 * len(item)), end - back, end - 1
 
 
+def _seek_rare(docs: DataFrame, items: Items) -> None:
+    """Count in how many documents each n-gram of the items occurs, and keep the rarest of each item as seeds."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        often = np.zeros(len(items.grams), np.int64)
+        for text in (t for b in batches for i in range(0, b.num_rows, 512) for t in b["text"][i:i + 512].to_pylist()):
+            often[np.unique(items.found(text)[2])] += 1
+        some = np.flatnonzero(often)
+        yield pa.RecordBatch.from_arrays([pa.array(some), pa.array(often[some])], ["gram", "n"])
+
+    often = np.zeros(len(items.grams), np.int64)
+    for row in docs.select("text").mapInArrow(count, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n")).toLocalIterator():
+        often[row.gram] = row.n  # at most one row for each n-gram of the items of this pass
+    items.seek([own[often[own] <= np.quantile(often[own], RARE, method="higher")] for own in items.own])
+
+
 def _leaks_of(docs: DataFrame, items: Items, least: float) -> DataFrame:
+    _seek_rare(docs, items)
+
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (b.slice(i, 512) for b in batches for i in range(0, b.num_rows, 512)):
             out = [(doc_id, *hit) for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"].to_pylist())
                    for hit in items.hits(text)]
             if out:
-                kinds = [pa.int64(), pa.int32(), pa.list_(pa.int32()), pa.int64(), pa.list_(pa.int32())]
+                kinds = [pa.int64(), pa.int32(), pa.int64(), pa.list_(pa.int32())]
                 yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*out), kinds)],
-                                                 ["doc_id", "item", "grams", "start", "words"])
+                                                 ["doc_id", "item", "start", "words"])
 
     found = stored(docs.mapInArrow(search, HITS), "seed-hits")
-    # At most one row for each n-gram of the items of this pass.
-    often = np.zeros(len(items.grams), np.int64)
-    for row in found.select(F.explode("grams").alias("gram"), "doc_id").groupBy("gram").agg(
-            F.count_distinct("doc_id").alias("n")).toLocalIterator():
-        often[row.gram] = row.n
-    rare = [set(own[often[own] <= np.quantile(often[own], RARE, method="higher")].tolist()) for own in items.own]
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (b.slice(i, 512) for b in batches for i in range(0, b.num_rows, 512)):
             out = []
             for row in batch.to_pylist():
                 item, passage = items.words[row["item"]], np.array(row["words"], np.int32)
-                # Without a seed, or with too few common words for the score, there is nothing to align.
-                if rare[row["item"]].isdisjoint(row["grams"]) or np.isin(passage, item).sum() < least * len(item):
+                # With too few common words for the score, there is nothing to align.
+                if np.isin(passage, item).sum() < least * len(item):
                     continue
                 share, first, last = align(item, passage)
                 if share >= least:

@@ -36,13 +36,13 @@ def fingerprints(df: DataFrame, keys: list[str], text: str, out: str = "fingerpr
     text: their fingerprints are added. Other columns are ignored.
     """
     paragraphs = df.select(*keys, F.explode(F.split(F.coalesce(F.col(text), F.lit("")), "\n", -1)).alias("_p"))
-    whole = [F.xxhash64("_p", F.lit(i)).bitwiseAND(F.lit(LOW)).alias(f"_w{i}") for i in range(WHOLE)]
+    whole = [F.xxhash64(F.lit(i), "_p").bitwiseAND(F.lit(LOW)).alias(f"_w{i}") for i in range(WHOLE)]
     pairs = (paragraphs.select(*keys, *whole, F.regexp_extract_all("_p", F.lit(WORD_PAIRS), F.lit(1)).alias("_pairs"))
              .select(*keys, *[f"_w{i}" for i in range(WHOLE)], F.posexplode_outer("_pairs").alias("_at", "_pair")))
     hashed = pairs.select(
         *keys, "_pair",
         *[F.when(F.coalesce("_at", F.lit(0)) == 0, F.col(f"_w{i}")).otherwise(0).alias(f"_w{i}") for i in range(WHOLE)],
-        *[F.when(F.col("_pair").isNull(), 0).otherwise(F.xxhash64("_pair", F.lit(-1 - i))).alias(f"_h{i}")
+        *[F.when(F.col("_pair").isNull(), 0).otherwise(F.xxhash64(F.lit(-1 - i), "_pair")).alias(f"_h{i}")
           for i in range(PAIR_HASHES)])
     sums = ([F.count("_pair")] + [F.sum(f"_w{i}") for i in range(WHOLE)]
             + [F.sum(F.shiftright(f"_h{i}", s).bitwiseAND(F.lit(ONES))) for i in range(PAIR_HASHES) for s in range(32)])

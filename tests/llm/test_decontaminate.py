@@ -58,6 +58,26 @@ def test_copies_and_edited_copies_are_found(spark, monkeypatch):
             assert passage == corpus()[1][r.item_id].split()
 
 
+def test_against_alignment_of_every_document_with_every_item(spark):
+    docs, items, _ = corpus()
+    docs, items = docs[150:], items[:12]
+    got = {(r.doc_id, r.item_id): r.score for r in decontaminate.leaks(
+        spark.createDataFrame([(i, t, "x", 1) for i, t in enumerate(docs)], DOCS), spark.createDataFrame([*enumerate(items)], "item_id int, text string")).collect()}
+    number = {w: i for i, w in enumerate({w for t in docs + items for w in decontaminate.words(t)})}
+    docs, items = ([np.array([number[w] for w in decontaminate.words(t)]) for t in texts] for texts in (docs, items))
+    scores = {(i, j): decontaminate.align(item, doc)[0] for i, doc in enumerate(docs) for j, item in enumerate(items)}
+    assert got == {pair: score for pair, score in scores.items() if score >= 0.5}
+
+
+def test_a_common_phrase_stores_no_passages(spark, monkeypatch):
+    kept = []
+    monkeypatch.setattr(decontaminate, "stored", lambda df, name: kept.append(df.cache()) or kept[-1])
+    docs = [(i, f"a{i} b{i} as we know c{i} d{i}", "x", 1) for i in range(100)]
+    items = [(i, f"p{i} q{i} r{i} s{i} as we know t{i} u{i} v{i} w{i}") for i in range(200)]
+    found = decontaminate.leaks(spark.createDataFrame(docs, DOCS), spark.createDataFrame(items, "item_id int, text string"))
+    assert found.count() == 0 and sum(df.count() for df in kept) == 0
+
+
 def test_empty_tables(spark):
     none, items = spark.createDataFrame([], DOCS), spark.createDataFrame([], "item_id long, text string")
     some = spark.createDataFrame([(1, "a b c d", None, None)], DOCS)
