@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from itertools import chain, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -31,15 +32,21 @@ def words(text: str | None) -> list[str]:
     return re.findall(r"\w+", (text or "").lower())
 
 
+#: What follows each text.
+END = [None] * SEED
+
+
 class Items:
     """Benchmark items of one pass, their words as numbers, and where each n-gram occurs."""
 
     def __init__(self, rows: list[tuple]) -> None:
         kept = [(item_id, found) for item_id, text in rows if len(found := words(text)) >= SEED]
         self.ids = [item_id for item_id, _ in kept]
-        self.number: dict[str, int] = {}
+        self.number: dict[str | None, int] = {}
         self.words = [np.array([self.number.setdefault(w, len(self.number)) for w in found], np.int32) for _, found in kept]
+        self.size = len(self.number)
         keys = [np.unique(self.keys(w)) for w in self.words]
+        self.number[None] = -2
         self.grams, which = np.unique(np.concatenate(keys) if keys else np.empty(0, np.int64), return_inverse=True)
         self.own = np.split(which, np.cumsum([len(k) for k in keys])[:-1]) if keys else []
         self.seek(self.own)
@@ -53,22 +60,33 @@ class Items:
 
     def keys(self, numbers: np.ndarray) -> np.ndarray:
         """One number for every n-gram; -1 if one of its words is in no item."""
-        runs = np.lib.stride_tricks.sliding_window_view(numbers.astype(np.int64), SEED)
-        return np.where((runs >= 0).all(axis=1), runs @ (len(self.number) ** np.arange(SEED)), -1)
-
-    def found(self, text: str | None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The text's words as numbers, the places of n-grams that items hold, and which they are."""
-        numbers = np.array([self.number.get(w, -1) for w in words(text)], np.int32)
-        if len(numbers) < SEED or not len(self.grams):
+        keys, known = np.zeros(len(numbers) - SEED + 1, np.int64), np.ones(len(numbers) - SEED + 1, bool)
+        for i in range(SEED):
+            word = numbers[i:i + len(keys)]
+            keys = keys * self.size + word
+            known &= word >= 0
+        return np.where(known, keys, -1)
+
+    def found(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The words of texts as numbers, the places of n-grams that items hold, and which they are.
+
+        Each text is followed by SEED places of -2; words that are in no item are -1.
+        """
+        found = chain.from_iterable(chain(words(t), END) for t in texts)
+        numbers = np.fromiter(map(self.number.get, found, repeat(-1)), np.int32)
+        if not len(self.grams):
             return numbers, np.empty(0, np.int64), np.empty(0, np.int64)
         keys = self.keys(numbers)
+        places = np.flatnonzero(keys >= 0)
+        keys = keys[places]
         gram = np.minimum(np.searchsorted(self.grams, keys), len(self.grams) - 1)
-        places = np.flatnonzero(self.grams[gram] == keys)
-        return numbers, places, gram[places]
+        held = self.grams[gram] == keys
+        return numbers, places[held], gram[held]
 
     def hits(self, text: str | None) -> list[tuple]:
         """Passages around seeds of items: item, first word and words as numbers."""
-        numbers, found, grams = self.found(text)
+        numbers, found, grams = self.found([text])
+        numbers = numbers[:-SEED]
         by_item: dict[int, list[int]] = {}
         for at, gram in zip(found.tolist(), grams.tolist()):
             for item in self.owners[self.at[gram]:self.at[gram + 1]].tolist():
@@ -108,8 +126,10 @@ def _seek_rare(docs: DataFrame, items: Items) -> None:
     """Count in how many documents each n-gram of the items occurs, and keep the rarest of each item as seeds."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         often = np.zeros(len(items.grams), np.int64)
-        for text in (t for b in batches for i in range(0, b.num_rows, 512) for t in b["text"][i:i + 512].to_pylist()):
-            often[np.unique(items.found(text)[2])] += 1
+        for texts in (b["text"][i:i + 64].to_pylist() for b in batches for i in range(0, b.num_rows, 64)):
+            numbers, places, grams = items.found(texts)
+            text = np.cumsum(numbers == -2)[places]
+            often += np.bincount(np.unique(text * len(often) + grams) % max(len(often), 1), minlength=len(often))
         some = np.flatnonzero(often)
         yield pa.RecordBatch.from_arrays([pa.array(some), pa.array(often[some])], ["gram", "n"])
 
