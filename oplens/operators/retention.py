@@ -13,17 +13,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from oplens.functions import columns as C
-from oplens.schema import RAW_TTL, RollupSpec
-
-
-def expire_logs(logs: DataFrame, as_of: str, ttl: str = RAW_TTL) -> DataFrame:
-    """Raw rows still within retention at ``as_of``."""
-    return logs.where(C.is_kept("timestamp", ttl, as_of))
-
-
-def expire_rollup_states(states: DataFrame, spec: RollupSpec, as_of: str) -> DataFrame:
-    """State rows whose bucket, counted from its start, is within the rollup's TTL."""
-    return states.where(C.is_kept("time_bucket", spec.ttl, as_of))
 
 
 def oldest_kept_period(as_of: str, ttl: str, unit: str) -> Column:
