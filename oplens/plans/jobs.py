@@ -534,6 +534,21 @@ def restore_exported_logs(spark, data_dir):
     return store.read_raw().select(*LOG_COLUMNS)
 
 
+def consolidate_sources(spark, data_dir):
+    """Bring five sources into one store, each as a batch of its own; hourly figures with each source's part."""
+    from oplens.sources.csv_load import load_headed_lines, load_lines
+    store = _store(spark, "consolidated")
+    store.ingest_batch(logs(spark, data_dir), "live")
+    load_lines(store, _lines(spark, data_dir), "batch")
+    load_headed_lines(store, table(spark, data_dir, "generator_csv_lines"), "generated", spanning=False)
+    load_headed_lines(store, table(spark, data_dir, "exported_csv_lines"), "exported", required=LOG_COLUMNS, others=False)
+    store.ingest_batch(migrate_legacy_logs(spark, data_dir), "legacy")
+    sources = ["live", "batch", "generated", "exported", "legacy"]
+    held = (store.read_raw().groupBy("project_id", C.bucket_1h().alias("time_bucket"))
+            .agg(*[F.count_if(F.col("batch") == s).alias(s) for s in sources]))
+    return held.join(_hourly_figures(store), ["project_id", "time_bucket"], "full")
+
+
 # ---------------------------------------------------------------------------
 # Legacy layout and metrics
 # ---------------------------------------------------------------------------

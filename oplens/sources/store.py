@@ -7,6 +7,7 @@ Layout under ``root``::
     _snapshots/<number>.json                              which of these are live
     quarantine/batch=<id>/...                             malformed CSV lines
     load_reports/batch=<id>/...                           per-file load reports
+    held_lines/batch=<id>/...                             lines of a load that may still be corrected
 
 * ``tenant_bucket`` (a hash of ``project_id``) and ``period`` let readers of
   one tenant and time range prune whole directories. State tables are far
@@ -119,6 +120,9 @@ class Store:
     def reports_path(self) -> str:
         return f"{self.root}/load_reports"
 
+    def held_path(self, batch_id: str) -> str:
+        return f"{self.root}/held_lines/batch={batch_id}"
+
     def raw_schema(self) -> T.StructType:
         return T.StructType(list(LOG_SCHEMA.fields) + PARTITION_FIELDS)
 
@@ -228,13 +232,15 @@ class Store:
         self._append(batch_id, batches, replay, [LOG_TABLE, *map(self.state_table, self.rollups)], write)
 
     def append_quarantine(self, lines: DataFrame, batch_id: str) -> None:
-        """Keep malformed lines (with origin and reason) under their load's batch id."""
-        (lines.withColumn("batch", F.lit(batch_id)).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy("batch").parquet(self.quarantine_path))
+        """Keep malformed lines (with origin and reason) under their load's batch id, in place of earlier ones."""
+        lines.write.mode("overwrite").parquet(f"{self.quarantine_path}/batch={batch_id}")
 
     def append_report(self, report: DataFrame, batch_id: str) -> None:
-        (report.withColumn("batch", F.lit(batch_id)).coalesce(1).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy("batch").parquet(self.reports_path))
+        report.coalesce(1).write.mode("overwrite").parquet(f"{self.reports_path}/batch={batch_id}")
+
+    def hold_lines(self, lines: DataFrame, batch_id: str) -> None:
+        """Keep the parsed lines that a load has not stored, until they are corrected."""
+        lines.write.mode("overwrite").parquet(self.held_path(batch_id))
 
     # -- reading -------------------------------------------------------------------
 
