@@ -109,7 +109,10 @@ def mix(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", source: str
 
 def mixed_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", source: str = "source",
                     **options) -> DataFrame:
-    """The rows of ``docs`` as the mix takes them: each as often as its words are taken, rounded."""
+    """The rows of ``docs`` as the mix takes them: each as often as its words are taken, rounded.
+
+    Texts without words weigh nothing in the mix and are kept once.
+    """
     plan = mix(docs, doc_id, text, source, **options)
     times = F.when(F.col("size") > 0, F.round(F.col("taken") / F.col("size")).cast("int")).otherwise(1)
     copies = plan.groupBy(F.col("doc_id").alias("_id")).agg(F.max(times).alias("_times"))

@@ -25,7 +25,12 @@ def held_out(doc_id: str = "doc_id"):
 
 
 def quality_model(docs: DataFrame, labels: DataFrame) -> quality.Quality:
-    """Fit the quality classifier on the labelled documents that are not held out."""
+    """Fit the quality classifier on the labelled documents that are not held out.
+
+    Without any documents there is nothing to learn or to score, and the model is an empty one.
+    """
+    if docs.isEmpty():
+        return quality.Quality(b"", b"")
     known = labels.where(~held_out()).select("doc_id", F.col("quality").alias("label"))
     return quality.fit(docs, known)
 

@@ -10,6 +10,7 @@ reader that wants a few documents fetches only their frames.
 
 from __future__ import annotations
 
+import json
 import os
 import re
 import struct
@@ -44,18 +45,25 @@ class Encoder:
 
     Such a tokenizer splits a text into words and encodes each on its own. So
     a text can be split first, and the ids of its words be put together.
-    Texts that hold a special token or characters beyond Latin-1 are encoded whole.
+    Texts that hold a special token or characters beyond Latin-1 are encoded whole,
+    and so are all texts if the tokenizer splits or changes them in another way.
     """
 
     def __init__(self, tokenizer_file: str) -> None:
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.known: dict[str, bytes] = {}
+        settings = json.loads(self.tokenizer.to_str())
+        split = settings["pre_tokenizer"] or {}
+        self.by_words = (settings["normalizer"] is None and split.get("type") == "ByteLevel" and split["use_regex"]
+                         and not split["add_prefix_space"])
 
     def _ids(self, texts: list[str]) -> list[bytes]:
         return [struct.pack(f"<{len(e)}I", *e.ids) for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
     def __call__(self, text: str) -> bytes:
+        if not self.by_words:
+            return self._ids([text])[0]
         try:
             text.encode("latin-1")
         except UnicodeEncodeError:

@@ -23,6 +23,13 @@ def test_encoder_gives_the_tokenizers_ids(parts, joiner):
     assert list(struct.unpack(f"<{len(got) // 4}I", got)) == want
 
 
+def test_tokenizers_that_split_otherwise_encode_texts_whole():
+    path = tf.tokenizer_path("word_bpe_49k.json")
+    for text in ("Hello,  World 123's", "a\n\nB", ""):
+        want = plain(path).encode(text, add_special_tokens=False).ids
+        assert tf.encoder(path)(text) == struct.pack(f"<{len(want)}I", *want)
+
+
 def plain(path, known={}):
     if path not in known:
         known[path] = Tokenizer.from_file(path)
