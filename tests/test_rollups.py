@@ -174,3 +174,11 @@ def test_quantiles_across_value_ranges_match_sorted_values(spark):
             at = p * (len(known) - 1)
             low, high = known[int(at)], known[min(int(at) + 1, len(known) - 1)]
             assert got[g][f"q{i}"] == pytest.approx(low + (at - int(at)) * (high - low))
+
+
+def test_merging_states_broadcasts_nothing(spark, work_dir):
+    R.build_states(frame(spark, [r for b in golden_batches() for r in b]), ROLLUPS_BY_NAME["1h"]).write.parquet(work_dir)
+    merged = R.merge_states(spark.read.parquet(work_dir), ROLLUPS_BY_NAME["1h"])
+    assert merged.count() == 3
+    plan = merged._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
