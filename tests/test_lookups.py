@@ -38,6 +38,22 @@ def test_slowest_requests_prefer_newer_ones_among_equals(spark):
     assert [(r["rank"], r.latency, r.request_id) for r in top] == [(1, 9, "r0"), (2, 9, "r1")]
 
 
+def _joins(df):
+    return df._jdf.queryExecution().optimizedPlan().toString().count("Join ")
+
+
+def test_repeated_requests_are_told_apart_without_moving_whole_rows(spark):
+    at = "2040-03-01 10:00:00"
+    rows = [log_row(A, at, request_id="r1"), log_row(A, at, request_id="r1"), log_row(A, at, request_id="r1", error=""),
+            log_row(A, at + ".000001", request_id="r1"), log_row(A, at, request_id="r2", client_name="ab", operation_type="c"),
+            log_row(A, at, request_id="r2", client_name="a", operation_type="bc"), log_row(A, at, request_id="r3"),
+            log_row(B, at, request_id="r3"), log_row(None, at), log_row(None, at)]
+    found = N.duplicate_requests(frame(spark, rows))
+    assert _joins(found) == 0
+    assert {tuple(r) for r in found.collect()} == {
+        (A, "r1", 4, 3, T(at), T(at + ".000001")), (A, "r2", 2, 2, T(at), T(at)), (None, "r-1", 2, 1, T(at), T(at))}
+
+
 def test_tenant_buckets_cover_all_rows_and_stay_in_range(spark):
     got = {r.project_id: r for r in N.tenant_bucket_assignment(_logs(spark), 16).collect()}
     assert {p: r.rows for p, r in got.items()} == {A: 4, B: 1}
