@@ -54,6 +54,16 @@ def test_repeated_requests_are_told_apart_without_moving_whole_rows(spark):
         (A, "r1", 4, 3, T(at), T(at + ".000001")), (A, "r2", 2, 2, T(at), T(at)), (None, "r-1", 2, 1, T(at), T(at))}
 
 
+def test_days_are_compared_with_the_day_before_only(spark):
+    rows = [log_row(p, f"2040-03-0{day} 10:00:00", "get", latency=latency)
+            for p, day, latency in [(A, 1, 0), (A, 2, 4), (A, 3, 6), (A, 5, 8), (B, 6, 1), (None, 1, 2), (None, 2, 3)]]
+    changes = N.daily_p99_change(frame(spark, rows))
+    assert _joins(changes) == 1  # the quantiles are worked out once, not once for each side of a comparison
+    assert {(r.project_id, r.day.day, r.p99, r.prev_p99, r.ratio) for r in changes.collect()} == {
+        (A, 1, 0, None, None), (A, 2, 4, 0, None), (A, 3, 6, 4, 1.5), (A, 5, 8, None, None), (B, 6, 1, None, None),
+        (None, 1, 2, None, None), (None, 2, 3, None, None)}
+
+
 def test_tenant_buckets_cover_all_rows_and_stay_in_range(spark):
     got = {r.project_id: r for r in N.tenant_bucket_assignment(_logs(spark), 16).collect()}
     assert {p: r.rows for p, r in got.items()} == {A: 4, B: 1}
