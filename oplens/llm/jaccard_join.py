@@ -124,13 +124,16 @@ def candidates(sets: DataFrame, similarity: float, recall: float) -> DataFrame:
     """Return links (a, b) that join all sets which may be similar, from stored rows of distinct (key, places)."""
     alike = similarity - 4 * math.sqrt(similarity * (1 - similarity) / PLACES)
     runs = F.sequence(F.lit(1).cast("long"), F.lit(runs_needed(similarity, recall)).cast("long"))
-    nodes = sets.select("key", "places", F.explode(runs).alias("node"))
+    nodes = sets.select("key", F.explode(runs).alias("run"), "places").select(
+        "key", F.explode(_children(F.col("run"), F.col("places"))).alias("node"), F.lit(False).alias("linked"))
     found = []
     for depth in range(1, DEPTH + 1):
-        nodes = stored(nodes.select("key", F.explode(_children(F.col("node"), F.col("places"))).alias("node")).distinct(), "paths")
-        # Buckets with the same members, as every run makes from the same few similar sets, are compared once.
-        sizes = stored(nodes.groupBy("node").agg(F.count("*").alias("n"), F.min("key").alias("b"), F.sum(F.shiftright(F.xxhash64("key"), 24)).alias("members"))
-                       .where("n > 1"), "path-sizes")
+        nodes = stored(nodes.distinct(), "paths")
+        # Buckets with the same members, as every run makes from the same few similar sets, are compared once. Those
+        # whose members have all been linked with the centre they shared before have nothing more to find.
+        sizes = stored(nodes.groupBy("node").agg(F.count("*").alias("n"), F.min("key").alias("b"), F.bool_and("linked").alias("done"),
+                                                 F.sum(F.shiftright(F.xxhash64("key"), 24)).alias("members"))
+                       .where("n > 1 AND NOT done"), "path-sizes")
         small = sizes.where(F.col("n") <= SMALL).groupBy("n", "members").agg(F.min("node").alias("node")).select("node")
         found.append(_alike(nodes.join(small, "node").join(sets, "key"), alike))
         large = sizes.where(F.col("n") > SMALL)
@@ -138,11 +141,13 @@ def candidates(sets: DataFrame, similarity: float, recall: float) -> DataFrame:
             break
         centres = large.select("node", "b").join(sets.select(F.col("key").alias("b"), F.col("places").alias("centre")), "b")
         agree = F.aggregate(F.zip_with("places", "centre", lambda x, y: (x == y).cast("int")), F.lit(0), lambda n, x: n + x) / PLACES
-        together = stored(nodes.join(centres, "node").join(sets, "key").select("key", "node", "b", agree.alias("agree")), "centres")
+        together = stored(nodes.select("key", "node").join(centres, "node").join(sets, "key").select(
+            "key", "b", agree.alias("agree"), _children(F.col("node"), F.col("places")).alias("children")), "centres")
         # At the last depth, sets that are still together are taken to be alike.
         found.append(together.where(F.col("agree") >= (alike if depth < DEPTH else 0)).select(F.col("key").alias("a"), "b"))
         # Sets this near leave: what is similar to them agrees with the centre in more than ``alike`` of all places.
-        nodes = together.where(F.col("agree") < 1 - (similarity - alike) / 4).join(sets, "key").select("key", "places", "node")
+        nodes = together.where(F.col("agree") < 1 - (similarity - alike) / 4).select(
+            "key", F.explode("children").alias("node"), (F.col("agree") >= alike).alias("linked"))
     return reduce(DataFrame.unionAll, found).distinct()
 
 

@@ -87,6 +87,21 @@ def test_a_group_of_near_copies_is_counted_not_compared(spark, monkeypatch):
     assert rows == [0, 0]
 
 
+def test_sets_linked_with_one_centre_are_not_split_again(spark, monkeypatch):
+    split, store = [], jj.stored
+    monkeypatch.setattr(jj, "stored", lambda df, name: split.append(name) or store(df, name))
+    rng = random.Random(9)
+    texts = []
+    for _ in range(300):
+        words = [f"w{i}" for i in range(400)]
+        for at in rng.sample(range(400), 3):  # two texts share about 0.86 of their shingles
+            words[at] = f"x{rng.randrange(10 ** 9)}"
+        texts.append(" ".join(words))
+    got = jj.near_duplicates(spark.createDataFrame([(i, t, "x", 1, None) for i, t in enumerate(texts)], SCHEMA)).collect()
+    assert {r.class_id for r in got} == {0}
+    assert split.count("centres") == 1
+
+
 def test_runs_reach_the_recall_with_one_sketch_for_all():
     rng = np.random.default_rng(1)
     pairs = 200_000
