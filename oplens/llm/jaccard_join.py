@@ -13,7 +13,8 @@ the full sets. So the result has no false links, and each pair counts once.
 Large groups of near copies take no more work per set than small ones, as one
 minus the similarity is a distance. In a large bucket, sets that are very near
 to its centre leave: whatever is similar to them is near enough to the centre to
-be linked with it. In a large group, sets within half the distance of a link
+be linked with it. A bucket that mostly holds sets of one group is not split
+further: only the few others are compared with it. In a large group, sets within half the distance of a link
 from its centre are linked with each other; they are counted, not compared.
 """
 
@@ -42,6 +43,8 @@ _draw = np.random.default_rng(11)
 FACTORS, SHIFTS = (_draw.integers(0, 1 << 64, PLACES, np.uint64) | np.uint64(1) for _ in range(2))
 #: Buckets of more sets are split again, at most DEPTH times; sets still together then are taken to be alike.
 SMALL, DEPTH = 64, 6
+#: Buckets with no more sets outside their largest group of linked sets are not split, but compared in parts of PART sets.
+STRANGERS, PART = 256, 4096
 #: Sets of a group that are checked against each other in one go; larger groups are checked block by block.
 BLOCK = 1000
 
@@ -125,18 +128,22 @@ def candidates(sets: DataFrame, similarity: float, recall: float) -> DataFrame:
     alike = similarity - 4 * math.sqrt(similarity * (1 - similarity) / PLACES)
     runs = F.sequence(F.lit(1).cast("long"), F.lit(runs_needed(similarity, recall)).cast("long"))
     nodes = sets.select("key", F.explode(runs).alias("run"), "places").select(
-        "key", F.explode(_children(F.col("run"), F.col("places"))).alias("node"), F.lit(False).alias("linked"))
-    found = []
+        "key", F.explode(_children(F.col("run"), F.col("places"))).alias("node"), F.lit(None).cast("long").alias("group"))
+    found, linked = [], []
     for depth in range(1, DEPTH + 1):
         nodes = stored(nodes.distinct(), "paths")
-        # Buckets with the same members, as every run makes from the same few similar sets, are compared once. Those
-        # whose members have all been linked with the centre they shared before have nothing more to find.
-        sizes = stored(nodes.groupBy("node").agg(F.count("*").alias("n"), F.min("key").alias("b"), F.bool_and("linked").alias("done"),
-                                                 F.sum(F.shiftright(F.xxhash64("key"), 24)).alias("members"))
-                       .where("n > 1 AND NOT done"), "path-sizes")
-        small = sizes.where(F.col("n") <= SMALL).groupBy("n", "members").agg(F.min("node").alias("node")).select("node")
+        # Sets of a group have been joined by links already. All that a bucket can still find are links of the strangers,
+        # the sets outside its largest group. Few of them are compared with the whole bucket, however large it is.
+        groups = nodes.groupBy("node", "group").agg(F.count("*").alias("n"), F.min("key").alias("b"), F.sum(F.shiftright(F.xxhash64("key"), 24)).alias("members"))
+        known = F.when(F.col("group").isNotNull(), F.struct("n", "group"))
+        sizes = stored(groups.groupBy("node").agg(F.sum("n").alias("n"), F.min("b").alias("b"), F.sum("members").alias("members"), F.max(known).alias("top"))
+                       .select("node", "n", "b", "members", "top.group", (F.col("n") - F.coalesce("top.n", F.lit(0))).alias("strangers"))
+                       .where("n > 1 AND strangers > 0"), "path-sizes")
+        few = (F.col("n") <= SMALL) | F.col("group").isNotNull() & (F.col("strangers") <= STRANGERS)
+        # Buckets with the same members, as every run makes from the same few similar sets, are compared once.
+        small = sizes.where(few).groupBy("n", "members").agg(F.min_by(F.struct("node", F.col("group").alias("top")), "node").alias("one")).select("one.*", "n")
         found.append(_alike(nodes.join(small, "node").join(sets, "key"), alike))
-        large = sizes.where(F.col("n") > SMALL)
+        large = sizes.where(~few)
         if large.isEmpty():
             break
         centres = large.select("node", "b").join(sets.select(F.col("key").alias("b"), F.col("places").alias("centre")), "b")
@@ -144,11 +151,13 @@ def candidates(sets: DataFrame, similarity: float, recall: float) -> DataFrame:
         together = stored(nodes.select("key", "node").join(centres, "node").join(sets, "key").select(
             "key", "b", agree.alias("agree"), _children(F.col("node"), F.col("places")).alias("children")), "centres")
         # At the last depth, sets that are still together are taken to be alike.
-        found.append(together.where(F.col("agree") >= (alike if depth < DEPTH else 0)).select(F.col("key").alias("a"), "b"))
-        # Sets this near leave: what is similar to them agrees with the centre in more than ``alike`` of all places.
-        nodes = together.where(F.col("agree") < 1 - (similarity - alike) / 4).select(
-            "key", F.explode("children").alias("node"), (F.col("agree") >= alike).alias("linked"))
-    return reduce(DataFrame.unionAll, found).distinct()
+        linked.append(together.where(F.col("agree") >= (alike if depth < DEPTH else 0)).select(F.col("key").alias("a"), "b"))
+        if depth < DEPTH:
+            groups = components(reduce(DataFrame.unionAll, linked)).select(F.col("node").alias("key"), F.col("component").alias("group"))
+            # Sets this near leave: what is similar to them agrees with the centre in more than ``alike`` of all places.
+            nodes = together.where(F.col("agree") < 1 - (similarity - alike) / 4).join(groups, "key", "left").select(
+                "key", F.explode("children").alias("node"), "group")
+    return reduce(DataFrame.unionAll, found + linked).distinct()
 
 
 def _linked(near: np.ndarray) -> np.ndarray:
@@ -164,24 +173,35 @@ def _linked(near: np.ndarray) -> np.ndarray:
 
 
 def _alike(members: DataFrame, least: float) -> DataFrame:
-    """Compare the sketches in each bucket of (node, key, places); link sets that agree in ``least`` of all places."""
+    """Compare the sketches in each bucket of (node, n, top, key, group, places); link sets that agree in ``least`` of all places.
+
+    Sets of the group ``top`` are linked already, so they are only compared with the others. A bucket is dealt to several
+    tasks if its ``n`` sets are many; each of them gets all the others.
+    """
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = ((n, k, p) for b in batches for i in range(0, b.num_rows, 1024) for n, k, p in zip(
-            b["node"][i:i + 1024].to_pylist(), b["key"][i:i + 1024].to_pylist(),
+        rows = ((n, part, k, s, p) for b in batches for i in range(0, b.num_rows, 1024) for n, part, k, s, p in zip(
+            *(b[c][i:i + 1024].to_pylist() for c in ("node", "part", "key", "stranger")),
             b["places"][i:i + 1024].flatten().to_numpy().reshape(-1, PLACES)))
         out = []
-        for _, group in groupby(rows, lambda r: r[0]):
-            _, keys, places = zip(*group)
-            places = np.stack(places)
-            near = (places[:, None] == places[None]).mean(axis=2) >= least
-            out += [(keys[i], keys[j]) for i, j in enumerate(_linked(near)) if i != j]
+        for _, group in groupby(rows, lambda r: r[:2]):
+            _, _, keys, strange, places = zip(*group)
+            places, strange = np.stack(places), np.array(strange)
+            other, joined = np.flatnonzero(strange), np.flatnonzero(~strange)
+            near = (places[other, None] == places[None]).mean(axis=2) >= least
+            out += [(keys[other[i]], keys[other[j]]) for i, j in enumerate(_linked(near[:, other])) if i != j]
+            if len(joined):
+                near = near[:, joined]
+                out += [(keys[other[i]], keys[joined[near[i].argmax()]]) for i in np.flatnonzero(near.any(axis=1))]
             if len(out) > 10_000:
                 yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*out)], ["a", "b"])
                 out = []
         if out:
             yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*out)], ["a", "b"])
 
-    return members.select("node", "key", "places").repartition("node").sortWithinPartitions("node").mapInArrow(compare, "a long, b long")
+    stranger, parts = ~F.coalesce(F.col("group") == F.col("top"), F.lit(False)), F.ceil(F.col("n") / PART).cast("int")
+    part = F.when(stranger, F.sequence(F.lit(0), parts - 1)).otherwise(F.array(F.pmod(F.hash("key"), parts)))
+    dealt = members.select("node", "key", stranger.alias("stranger"), "places", F.explode(part).alias("part"))
+    return dealt.repartition("node", "part").sortWithinPartitions("node", "part").mapInArrow(compare, "a long, b long")
 
 
 def _similar(sets: list[np.ndarray], similarity: float) -> np.ndarray:

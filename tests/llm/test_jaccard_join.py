@@ -102,6 +102,29 @@ def test_sets_linked_with_one_centre_are_not_split_again(spark, monkeypatch):
     assert split.count("centres") == 1
 
 
+def test_a_loose_group_is_split_once_and_then_compared_with_strangers(spark, monkeypatch):
+    monkeypatch.setattr(jj, "PART", 100)
+    rows, store = [], jj.stored
+
+    def counted(df, name):
+        out = store(df, name)
+        rows.extend([out.count()] * (name == "centres"))
+        return out
+
+    monkeypatch.setattr(jj, "stored", counted)
+    rng = random.Random(12)
+    hot = [f"w{i}" for i in range(300)]
+    texts = []
+    for i in range(600):  # from near copies to texts that share a third of their shingles
+        words = list(hot)
+        for at in rng.sample(range(300), i % 40):
+            words[at] = f"x{rng.randrange(10 ** 9)}"
+        texts.append(" ".join(words))
+    got = jj.near_duplicates(spark.createDataFrame([(i, t, "x", 1, None) for i, t in enumerate(texts)], SCHEMA)).collect()
+    assert [(r.class_id, r.links) for r in sorted(got)] == plain(texts)
+    assert sum(rows[1:]) < rows[0] / 4
+
+
 def test_runs_reach_the_recall_with_one_sketch_for_all():
     rng = np.random.default_rng(1)
     pairs = 200_000
