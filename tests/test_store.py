@@ -218,3 +218,21 @@ def test_rewritten_batch_leaves_only_the_new_rows(spark, work_dir):
 def test_views_of_an_empty_store(spark, work_dir):
     Store(spark, work_dir).publish_views("none", "none_internal")
     assert spark.table("none.operation_logs_1h_agg").count() == 0
+
+
+@pytest.mark.parametrize("mode", ["exact", "sketch"])
+def test_compaction_shuffles_states_once(spark, work_dir, monkeypatch, mode):
+    from pyspark.sql.readwriter import DataFrameWriter
+    store = Store(spark, work_dir, buckets=4, state_buckets=2, mode=mode)
+    for i, b in enumerate(golden_batches()):
+        store.ingest_batch(frame(spark, b), f"load-{i}")
+    before, plans, write = sorted(map(tuple, store.rollup(ROLLUP_1H).collect())), [], DataFrameWriter.parquet
+
+    def noted(self, *args, **kwargs):
+        plans.append(self._df._jdf.queryExecution().executedPlan().toString())
+        return write(self, *args, **kwargs)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", noted)
+    assert store.compact(ROLLUP_1H)
+    assert [p.count("Exchange ") for p in plans] == [1]
+    assert sorted(map(tuple, store.rollup(ROLLUP_1H).collect())) == before
